@@ -63,14 +63,15 @@ def rows_at_newest(
     otherwise the match is a shuffle semi join.
     """
     keys = [*by, generation]
+    order = [quote(c) for c in df.columns]
     pinned = pin_small(newest.select(*[quote(k) for k in keys]), limit)
     if pinned is None:
-        return df.join(newest.select(*[quote(k) for k in keys]), keys, "left_semi")
+        return df.join(newest.select(*[quote(k) for k in keys]), keys, "left_semi").select(*order)
     values = sorted({r[generation] for r in pinned.collect()})
     if not values:
         return df.limit(0)
     pruned = df.where(exact_col(df, generation).isin(values))
-    return pruned.join(F.broadcast(pinned), keys, "left_semi")
+    return pruned.join(F.broadcast(pinned), keys, "left_semi").select(*order)
 
 
 def latest_snapshot(

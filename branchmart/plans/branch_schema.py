@@ -60,7 +60,7 @@ def staged_columns(columns: DataFrame, deny: Iterable[str] = LOADER_COLUMNS, tag
 def _first_message(cond, message) -> F.Column:
     """The message of the lowest position where ``cond`` holds (NULL if none)."""
     picked = F.collect_list(F.when(cond, F.struct(F.col("position").alias("p"), message.alias("m"))))
-    return F.sort_array(picked)[0]["m"]
+    return F.get(F.sort_array(picked), 0)["m"]
 
 
 def validate_branch_schemas(

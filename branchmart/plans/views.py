@@ -88,6 +88,16 @@ def staging_select(
     )
 
 
+def publish_staging_view(
+    spark: SparkSession, branch: Branch, namespace: str = "analytics", **options
+) -> str:
+    """Publish one office's staging view; returns its qualified name."""
+    sql = staging_select(spark, branch, **options)
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quote(namespace)}")
+    spark.sql(f"CREATE OR REPLACE VIEW {quote(namespace)}.{quote(branch.view_name)} AS {sql}")
+    return f"{namespace}.{branch.view_name}"
+
+
 def publish_views(
     spark: SparkSession,
     branches: Sequence[Branch],

@@ -72,6 +72,14 @@ def register_external_table(
     return qualified
 
 
+def table_location(spark: SparkSession, qualified: str) -> str:
+    """The storage location of a catalog table."""
+    for row in spark.sql(f"DESCRIBE TABLE EXTENDED {qualified}").collect():
+        if row["col_name"] == "Location":
+            return row["data_type"]
+    raise ValueError(f"{qualified} has no location")
+
+
 def read_jdbc(
     spark: SparkSession,
     url: str,

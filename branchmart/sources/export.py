@@ -23,15 +23,17 @@ from branchmart.sources.catalog import register_external_table
 def export_mart(spark: SparkSession, mart: DataFrame, table: str, location: str, tag: str = TAG) -> str:
     """Write ``mart`` to ``table`` (at ``location``), partitioned by the office tag.
 
-    An existing export is replaced as a whole (static overwrite), whatever the
-    session's partition overwrite mode.
+    An existing export is replaced as a whole (static overwrite); a session
+    set to dynamic partition overwrite is refused, since offices that have
+    left the mart would keep their old partitions.
     """
+    if spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static").lower() != "static":
+        raise RuntimeError("a full export needs spark.sql.sources.partitionOverwriteMode=static")
     register_external_table(spark, table, location, mart.schema, partitioned_by=(tag,))
     order = spark.table(table).columns
     (
         mart.select(*[quote(c) for c in order])
-        .write.option("partitionOverwriteMode", "static")
-        .insertInto(table, overwrite=True)
+        .write.insertInto(table, overwrite=True)
     )
     return table
 

@@ -7,11 +7,13 @@ Earlier generations are never touched.
 
 Restarts: a batch has an id. Before any data is written the generation
 chosen for each office is recorded in a small ledger; a rerun of the same
-batch reuses those numbers. Rows are written with dynamic partition
-overwrite, which replaces exactly the ``(office, new generation)``
-partitions, so a rerun after a stop at any point rewrites the same
-partitions instead of adding a second copy. After the write the ledger marks
-the offices as landed and later reruns skip them.
+batch reuses those numbers. Rows are written to the table's folder with
+dynamic partition overwrite, which replaces exactly the ``(office, new
+generation)`` partitions, so a rerun after a stop at any point rewrites the
+same partitions instead of adding a second copy. Only when the write has
+committed are the new partitions added to the catalog, in one statement:
+readers never see a half-written generation. The ledger then marks the
+offices as landed and later reruns skip them.
 """
 
 from __future__ import annotations
@@ -27,7 +29,7 @@ from pyspark.sql.utils import AnalysisException
 from branchmart.functions.columns import EXTRACTED_AT, GENERATION, META, RAW_ID, quote
 from branchmart.operators.joins import BROADCAST_ROW_LIMIT, pin_small
 from branchmart.operators.snapshot import OFFICE
-from branchmart.sources.catalog import register_external_table
+from branchmart.sources.catalog import register_external_table, table_location
 from branchmart.sources.schemas import REGISTRY_RAW
 
 RAW_PARTITIONS = (OFFICE, GENERATION)
@@ -119,6 +121,9 @@ def land_generation(
     known = {r[OFFICE]: (r["last_gen"], r["last_at"]) for r in pinned_current.collect()}
 
     pending = sorted(o for o in wanted if o not in landed)
+    for office in pending:
+        if not office.replace("_", "").isalnum():
+            raise ValueError(f"office code {office!r} must be letters, digits or _")
     new_plan = []
     for office in pending:
         if office not in planned:
@@ -143,12 +148,17 @@ def land_generation(
                 META: F.lit(meta),
             }
         )
-        order = raw.columns
         (
-            rows.select(*[quote(c) for c in order])
-            .write.option("partitionOverwriteMode", "dynamic")
-            .insertInto(raw_table, overwrite=True)
+            rows.select(*[quote(c) for c in raw.columns])
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(*RAW_PARTITIONS)
+            .parquet(table_location(spark, raw_table))
+        )
+        specs = " ".join(
+            f"PARTITION ({quote(OFFICE)} = '{o}', {quote(GENERATION)} = {planned[o]})" for o in pending
         )
+        spark.sql(f"ALTER TABLE {raw_table} ADD IF NOT EXISTS {specs}")
         _record(spark, ledger, batch_id, [(o, planned[o], "landed", wanted[o]) for o in pending])
 
     all_pairs = spark.createDataFrame(
