@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from branchmart.functions.columns import LOADER_COLUMNS, TAG
 from branchmart.functions.types import integer_width, source_family
+from branchmart.operators.joins import pin_small
 
 REFERENCE_OFFICE = "A1"
 
@@ -140,10 +141,17 @@ def mart_schema(
     deny: Iterable[str] = LOADER_COLUMNS,
     tag: str = TAG,
 ) -> DataFrame:
-    """Mart columns: the reference office's names, integer types widened over passing offices."""
+    """Mart columns: the reference office's names, integer types widened over passing offices.
+
+    The passing offices (one row each) are resolved first and applied as a
+    literal filter, which keeps the plan free of a join back onto its own input.
+    """
     report = validate_branch_schemas(columns, reference, deny=deny, tag=tag)
-    passing = report.where(F.col("status") != "error").select("office")
-    staged = staged_columns(columns, deny, tag).join(passing, ["office"], "left_semi")
+    pinned = pin_small(report.where(F.col("status") != "error").select("office"))
+    if pinned is None:
+        raise BranchSchemaError("too many offices in the catalog listing")
+    passing = [r["office"] for r in pinned.collect()]
+    staged = staged_columns(columns, deny, tag).where(F.col("office").isin(passing))
     ref = staged.where(F.col("office") == reference).select(
         "position",
         F.col("column_name").alias("ref_name"),
