@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 # Whitespace in the Unicode sense (White_Space property), so non-breaking and
 # ideographic spaces count as blanks too.
-_BLANK = r"(?U)^\s*$"
+_BLANK = r"(?U)\A\s*\z"
 # The all-zero placeholder some offices type when the identity number is unknown.
-_ZEROS = r"^0+$"
+# \A and \z anchor at the very ends: Java's $ would also match before a final
+# line break, counting "000\n" as a placeholder.
+_ZEROS = r"\A0+\z"
 
 
 def is_blank(col: Column) -> Column:

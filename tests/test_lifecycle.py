@@ -152,13 +152,19 @@ def test_streaming_mart_matches_batch_and_survives_restart(spark, scratch):
     source = f"{scratch}/source"
     mart = StreamingMart(spark, f"{scratch}/state", f"{scratch}/mart")
     every = []
+    frames = []
     for i, rows in enumerate(batches):
         offset = len(every)
         every.extend(rows)
-        raw_rows(spark, rows).withColumn("_airbyte_raw_id", F.concat(F.lit(f"b{offset}-"), "_airbyte_raw_id")).coalesce(1).write.mode("append").parquet(source)
+        frame = raw_rows(spark, rows).withColumn("_airbyte_raw_id", F.concat(F.lit(f"b{offset}-"), "_airbyte_raw_id"))
+        frames.append(frame)
+        frame.coalesce(1).write.mode("append").parquet(source)
         start_streaming_mart(spark, source, mart, f"{scratch}/checkpoint").awaitTermination()
         expected = bag(consolidate(raw_rows(spark, every)).collect())
         assert bag(mart.read_output().collect()) == expected, f"after batch {i}"
-    mart.process(spark.read.schema(REGISTRY_RAW).parquet(source), 999)
-    mart.process(spark.read.schema(REGISTRY_RAW).parquet(source), 999)
-    assert bag(mart.read_output().collect()) == bag(consolidate(raw_rows(spark, every)).collect()) + bag([])
+    # One file per start, so the stream numbered the batches 0, 1, 2, 3. A replay
+    # of a committed batch (same id, same rows) must leave the result unchanged.
+    last = len(batches) - 1
+    mart.process(frames[last], last)
+    mart.process(frames[last], last)
+    assert bag(mart.read_output().collect()) == bag(consolidate(raw_rows(spark, every)).collect())
