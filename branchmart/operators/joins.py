@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # One row of a per-office table is a code, a generation and a few numbers,
-# well under 100 bytes, so this bound keeps a broadcast below ~100 MB.
-BROADCAST_ROW_LIMIT = 1_000_000
+# well under 100 bytes, so this bound keeps a broadcast below ~10 MB and the
+# rows the driver holds while checking it to a few tens of MB.
+BROADCAST_ROW_LIMIT = 100_000
 
 
 def pin_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame | None:

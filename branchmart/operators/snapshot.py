@@ -13,15 +13,17 @@ snapshot. Rules kept throughout:
 Physical plan: the maxima are a grouped aggregate over two narrow columns
 (partial aggregation on the executors, one tiny exchange). The resulting
 table has one row per office; after a size check it is broadcast and its
-generation numbers are pushed into the payload scan as a filter, so files
-and row groups of older loads are skipped and no payload row is shuffled.
+(office, generation) pairs are pushed into the payload scan as a literal
+filter, so partitions, files and row groups of older loads are skipped and
+no payload row is shuffled.
 """
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from branchmart.functions.columns import EXTRACTED_AT, GENERATION, RAW_ID, exact_col, quote
@@ -29,6 +31,9 @@ from branchmart.operators.joins import BROADCAST_ROW_LIMIT, pin_small
 
 OFFICE = "office"
 
+# Largest number of (office, generation) pairs spelled out as a literal scan filter.
+LITERAL_FILTER_LIMIT = 1_000
+
 
 def max_generation(
     df: DataFrame, by: Sequence[str] = (OFFICE,), generation: str = GENERATION
@@ -67,13 +72,33 @@ def rows_at_newest(
     pinned = pin_small(newest.select(*[quote(k) for k in keys]), limit)
     if pinned is None:
         return df.join(newest.select(*[quote(k) for k in keys]), keys, "left_semi").select(*order)
-    values = sorted({r[generation] for r in pinned.collect()})
-    if not values:
-        return df.limit(0)
-    pruned = df.where(exact_col(df, generation).isin(values))
+    pairs = [tuple(r) for r in pinned.collect()]
+    pruned = df.where(literal_filter(df, keys, pairs))
     return pruned.join(F.broadcast(pinned), keys, "left_semi").select(*order)
 
 
+def literal_filter(df: DataFrame, keys: Sequence[str], tuples: Sequence[tuple]) -> Column:
+    """A scan filter, made of literals, that keeps the rows whose ``keys`` are in ``tuples``.
+
+    Up to :data:`LITERAL_FILTER_LIMIT` tuples it is exact: an OR of per-tuple
+    equalities, so a table partitioned by office and generation is pruned to
+    the listed partitions and Parquet skips row groups by their statistics.
+    Beyond that, only the distinct values of the last key are listed (when
+    few enough), and the join that follows decides exactly. No tuple at all
+    gives a filter that is always false.
+    """
+    if not tuples:
+        return F.lit(False)
+    cols = [exact_col(df, k) for k in keys]
+    if len(tuples) <= LITERAL_FILTER_LIMIT:
+        terms = [
+            functools.reduce(lambda a, b: a & b, [c == F.lit(v) for c, v in zip(cols, t)]) for t in tuples
+        ]
+        return functools.reduce(lambda a, b: a | b, terms)
+    last = sorted({t[-1] for t in tuples})
+    return cols[-1].isin(last) if len(last) <= LITERAL_FILTER_LIMIT else F.lit(True)
+
+
 def latest_snapshot(
     df: DataFrame,
     by: Sequence[str] = (OFFICE,),
@@ -205,8 +230,8 @@ def generation_changes(
         exact_col(df, office).alias(office), exact_col(df, generation).alias(generation), exact_col(df, key).alias("_key")
     )
     if pinned is not None:
-        values = sorted({r[generation] for r in pinned.select(generation).collect()})
-        keyed = keyed.where(F.col(generation).isin(values)) if values else keyed.limit(0)
+        pairs = [(r[office], r[generation]) for r in pinned.collect()]
+        keyed = keyed.where(literal_filter(keyed, [office, generation], pairs))
     membership = (
         keyed.join(right, [office, generation], "inner")
         .groupBy(office, "_key")

@@ -34,6 +34,8 @@ from branchmart.operators.joins import BROADCAST_ROW_LIMIT
 from branchmart.operators.union import check_union
 
 _CODE = re.compile(r"^[A-Za-z0-9_]+$")
+# Smallest bigint, written so Spark parses it as a bigint literal.
+_LOWEST_BIGINT = "CAST(-9223372036854775808 AS BIGINT)"
 
 
 @dataclass(frozen=True)
@@ -161,8 +163,14 @@ def consolidated_select(
     if any(c.lower() == tag_column.lower() for c in payload):
         raise ColumnResolutionError(f"payload already has a column named {tag_column!r}")
     ref = _table_ref(table)
+    gen = quote(generation)
+    # The HAVING bound holds for every non-null generation, so it changes no
+    # result; it marks the per-office table as a filter, which is what lets
+    # Spark prune a raw table partitioned by office and generation at run time
+    # (dynamic partition pruning) down to the offices' newest loads.
     newest = (
-        f"SELECT {quote(office)}, max({quote(generation)}) AS last_gen FROM {ref} GROUP BY {quote(office)}"
+        f"SELECT {quote(office)}, max({gen}) AS last_gen FROM {ref} GROUP BY {quote(office)} "
+        f"HAVING max({gen}) >= {_LOWEST_BIGINT}"
     )
     offices = spark.sql(newest).limit(broadcast_limit + 1).count()
     hint = "/*+ BROADCAST(newest) */ " if offices <= broadcast_limit else ""
