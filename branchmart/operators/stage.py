@@ -36,6 +36,7 @@ from branchmart.functions.columns import (
 )
 from branchmart.operators.snapshot import OFFICE, latest_snapshot
 from branchmart.operators.union import union_all
+from branchmart.plans.branch_schema import BranchSchemaError, require_valid_branches, validate_branch_schemas
 
 
 def stage_branch(
@@ -58,8 +59,27 @@ def consolidate_branches(
     generation: str = GENERATION,
     deny: Iterable[str] = LOADER_COLUMNS,
     by_name: bool = False,
+    listing: DataFrame | None = None,
+    listing_key: str = "K",
 ) -> DataFrame:
-    """Mart over one raw table per office, given as ``(code, DataFrame)`` in mart order."""
+    """Mart over one raw table per office, given as ``(code, DataFrame)`` in mart order.
+
+    ``listing`` is the source catalog's column list of the offices' raw tables
+    (``office, ordinal, column_name, data_type, ...``), where the key column is
+    spelled ``listing_key``. When given, it is validated against the first
+    office's list and any office with status ``error`` stops the whole run
+    before a staging plan is built.
+    """
+    if listing is not None and branches:
+        codes = [code.upper() for code, _ in branches]
+        report = validate_branch_schemas(
+            listing.where(F.upper(F.col("office")).isin(codes)), reference=codes[0], key=listing_key
+        )
+        require_valid_branches(report)
+        listed = {r[0].upper() for r in listing.select("office").distinct().collect()}
+        unlisted = [c for c in codes if c not in listed]
+        if unlisted:
+            raise BranchSchemaError(f"offices missing from the column listing: {unlisted}")
     staged = [(code, stage_branch(df, code, key, generation, deny)) for code, df in branches]
     return union_all(staged, by_name=by_name)
 
