@@ -144,7 +144,10 @@ def mart_schema(
     """Mart columns: the reference office's names, integer types widened over passing offices.
 
     The passing offices (one row each) are resolved first and applied as a
-    literal filter, which keeps the plan free of a join back onto its own input.
+    literal filter, which keeps the plan free of a join back onto its own input:
+    a semi join there would be pushed into both arms of the union inside
+    :func:`staged_columns`, and Spark 4.1 then keeps the tag row of only one
+    office.
     """
     report = validate_branch_schemas(columns, reference, deny=deny, tag=tag)
     pinned = pin_small(report.where(F.col("status") != "error").select("office"))

@@ -131,3 +131,10 @@ def test_per_office_mart_checks_the_listing_first(spark):
         consolidate_branches([("A1", a1), ("Z9", c3)], key="K", listing=listing(spark))
     out = consolidate_branches([("A1", a1), ("A2", c3)], key="K", listing=listing(spark))
     assert bag(out.collect()) == bag([("a", "x", "A1"), ("b", "y", "A2")])
+
+
+def test_mart_schema_over_a_parquet_listing_keeps_the_tag(spark, scratch):
+    listing(spark).write.parquet(f"{scratch}/listing")
+    stored = spark.read.schema(BRANCH_COLUMNS).parquet(f"{scratch}/listing")
+    got = [tuple(r) for r in mart_schema(stored).orderBy("position").collect()]
+    assert got[-1] == (7, "kantor_id", "text") and len(got) == 7
