@@ -117,6 +117,38 @@ FROM offices o LEFT JOIN flags f ON o.office = f.office
 GROUP BY o.office
 """
 
+NEWEST_LOAD_ACCOUNTING_SQL = """
+WITH newest AS (
+  SELECT office, max(_airbyte_generation_id) AS g FROM registry_raw GROUP BY office
+)
+SELECT n.office, n.g AS last_gen, count(r.office) AS newest_rows, count(r.k) AS kept_rows,
+       count(r.office) - count(r.k) AS dropped_rows
+FROM newest n
+LEFT JOIN registry_raw r ON r.office = n.office AND r._airbyte_generation_id = n.g
+WHERE n.g IS NOT NULL
+GROUP BY n.office, n.g
+"""
+
+LANDING_CHANGES_SQL = """
+WITH newest AS (
+  SELECT office, max(_airbyte_generation_id) AS g FROM registry_raw GROUP BY office
+), old_keys AS (
+  SELECT DISTINCT r.office, r.k FROM registry_raw r JOIN newest n
+    ON r.office = n.office AND r._airbyte_generation_id = n.g
+  WHERE r.k IS NOT NULL
+), new_keys AS (
+  SELECT DISTINCT office, k FROM registry_landing WHERE k IS NOT NULL
+), batch AS (SELECT DISTINCT office FROM registry_landing)
+SELECT b.office,
+  (SELECT count(*) FROM new_keys x WHERE x.office = b.office
+     AND NOT EXISTS (SELECT 1 FROM old_keys y WHERE y.office = x.office AND y.k = x.k)) AS added,
+  (SELECT count(*) FROM old_keys y WHERE y.office = b.office
+     AND NOT EXISTS (SELECT 1 FROM new_keys x WHERE x.office = y.office AND x.k = y.k)) AS removed,
+  (SELECT count(*) FROM new_keys x JOIN old_keys y ON x.office = y.office AND x.k = y.k
+     WHERE x.office = b.office) AS kept
+FROM batch b
+"""
+
 
 def source_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every raw row, all generations, read with the declared schema and column order."""
@@ -182,3 +214,13 @@ def generation_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 def generation_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per office: keys added, removed and kept by the newest generation."""
     return ops.generation_changes(read(spark, tables_dir, RAW))
+
+
+def newest_load_accounting(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per office: the newest load's rows, those the mart keeps and those it drops."""
+    return ops.newest_load_accounting(read(spark, tables_dir, RAW))
+
+
+def landing_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per office of the next landing batch: keys it would add, remove and keep."""
+    return ops.landing_changes(read(spark, tables_dir, RAW), read(spark, tables_dir, "registry_landing"))

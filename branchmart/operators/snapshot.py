@@ -252,3 +252,82 @@ def generation_changes(
         F.coalesce("kept", F.lit(0)).cast("long").alias("kept"),
     )
 
+
+
+def newest_load_accounting(
+    df: DataFrame,
+    key: str = "k",
+    office: str = OFFICE,
+    generation: str = GENERATION,
+    limit: int = BROADCAST_ROW_LIMIT,
+) -> DataFrame:
+    """Per office with a non-null generation: its newest load split into kept and dropped rows.
+
+    ``newest_rows`` = rows of the newest generation, ``kept_rows`` = those with
+    a key (what the mart holds), ``dropped_rows`` = those without (what the
+    review table holds); kept plus dropped is always the newest load's size.
+    One grouped aggregate over the newest load's rows, read with the literal
+    pair filter, then a join with the one-row-per-office maxima.
+    """
+    pairs = _newest_pairs(df, (office,), generation)
+    current = rows_at_newest(df, pairs, (office,), generation, limit)
+    k = exact_col(current, key)
+    counts = current.groupBy(exact_col(current, office).alias(office)).agg(
+        F.count(F.lit(1)).alias("newest_rows"),
+        F.count(k).alias("kept_rows"),
+    )
+    return pairs.join(counts, [office], "left").select(
+        office,
+        F.col(quote(generation)).alias("last_gen"),
+        F.coalesce("newest_rows", F.lit(0)).cast("long").alias("newest_rows"),
+        F.coalesce("kept_rows", F.lit(0)).cast("long").alias("kept_rows"),
+        (F.coalesce("newest_rows", F.lit(0)) - F.coalesce("kept_rows", F.lit(0))).cast("long").alias("dropped_rows"),
+    )
+
+
+def landing_changes(
+    raw: DataFrame,
+    landing: DataFrame,
+    key: str = "k",
+    office: str = OFFICE,
+    generation: str = GENERATION,
+    limit: int = BROADCAST_ROW_LIMIT,
+) -> DataFrame:
+    """Per office of a landing batch: keys it would add, remove and keep against the current snapshot.
+
+    Key sets are the distinct non-null keys, exact as stored, of the landing
+    rows and of the office's newest generation. Only offices of the batch
+    matter, so the raw side is cut to them before its newest load is read. Both
+    sides are reduced to one row per (office, key) with map-side partial
+    aggregation before they meet, so a hot placeholder key never lands whole
+    on one task.
+    """
+    batch = landing.select(exact_col(landing, office).alias(office)).distinct()
+    pinned = pin_small(batch, limit)
+    if pinned is None:
+        raise ValueError(f"a landing batch may hold at most {limit} offices")
+    codes = sorted(r[office] for r in pinned.collect())
+    scoped = raw.where(exact_col(raw, office).isin(codes))
+    current = rows_at_newest(scoped, _newest_pairs(scoped, (office,), generation), (office,), generation, limit)
+    old = current.where(exact_col(current, key).isNotNull()).select(
+        exact_col(current, office).alias(office), exact_col(current, key).alias("_key"),
+        F.lit(0).alias("_in_new"), F.lit(1).alias("_in_old"),
+    )
+    new = landing.where(exact_col(landing, key).isNotNull()).select(
+        exact_col(landing, office).alias(office), exact_col(landing, key).alias("_key"),
+        F.lit(1).alias("_in_new"), F.lit(0).alias("_in_old"),
+    )
+    membership = new.unionByName(old).groupBy(office, "_key").agg(
+        F.max("_in_new").alias("_in_new"), F.max("_in_old").alias("_in_old")
+    )
+    counts = membership.groupBy(office).agg(
+        F.sum(((F.col("_in_new") == 1) & (F.col("_in_old") == 0)).cast("long")).alias("added"),
+        F.sum(((F.col("_in_new") == 0) & (F.col("_in_old") == 1)).cast("long")).alias("removed"),
+        F.sum(((F.col("_in_new") == 1) & (F.col("_in_old") == 1)).cast("long")).alias("kept"),
+    )
+    return F.broadcast(pinned).join(counts, [office], "left").select(
+        office,
+        F.coalesce("added", F.lit(0)).cast("long").alias("added"),
+        F.coalesce("removed", F.lit(0)).cast("long").alias("removed"),
+        F.coalesce("kept", F.lit(0)).cast("long").alias("kept"),
+    )

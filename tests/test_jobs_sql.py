@@ -36,6 +36,8 @@ CASES = {
     "late_rows": (snapshots.late_rows, snapshots.LATE_REDELIVERIES_SQL),
     "generation_history": (snapshots.generation_history, snapshots.LOADS_PER_GENERATION_SQL),
     "generation_changes": (snapshots.generation_changes, snapshots.KEYS_ADDED_REMOVED_KEPT_SQL),
+    "newest_load_accounting": (snapshots.newest_load_accounting, snapshots.NEWEST_LOAD_ACCOUNTING_SQL),
+    "landing_changes": (snapshots.landing_changes, snapshots.LANDING_CHANGES_SQL),
     "staged_columns": (schema.staged_columns, schema.STAGED_COLUMNS_SQL),
     "resolve_key_column": (schema.resolve_key_column, schema.KEY_COLUMN_MATCHES_SQL),
     "landing_quality_report": (reports.landing_quality_report, reports.LANDING_KEY_QUALITY_SQL),
