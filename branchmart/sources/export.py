@@ -2,8 +2,8 @@
 
 BI tools read the export instead of the live view. A full export replaces
 the previous one completely; a refresh rewrites only the partitions of the
-selected offices, each by name, so an office that has become empty loses
-its old rows and every other office stays untouched.
+selected offices, so an office that has become empty loses its old rows and
+every other office stays untouched.
 
 The write does not repartition by office: each task writes the partitions
 its rows belong to, so one large office is spread over many tasks and files.
@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from branchmart.functions.columns import TAG, quote
-from branchmart.sources.catalog import register_external_table
+from branchmart.operators.joins import BROADCAST_ROW_LIMIT, pin_small
+from branchmart.sources.catalog import register_external_table, table_location
 
 
 def export_mart(spark: SparkSession, mart: DataFrame, table: str, location: str, tag: str = TAG) -> str:
@@ -39,24 +40,66 @@ def export_mart(spark: SparkSession, mart: DataFrame, table: str, location: str,
 
 
 def refresh_branches(
-    spark: SparkSession, table: str, mart: DataFrame, offices: Sequence[str], tag: str = TAG
+    spark: SparkSession,
+    table: str,
+    mart: DataFrame,
+    offices: Sequence[str],
+    tag: str = TAG,
+    limit: int = BROADCAST_ROW_LIMIT,
 ) -> str:
     """Rewrite the export's partitions of ``offices`` from ``mart``; others stay as they are.
 
     ``mart`` is the current mart (or any superset of the selected offices'
-    rows). Each selected partition is overwritten by name, so it ends with
-    exactly the office's current rows, none if it has none.
+    rows); its rows must not change while the refresh runs. Columns the mart
+    has and the export lacks are added to the export first, so a column added
+    to the raw rows appears with the refresh (NULL in offices not refreshed).
+
+    Three steps, whatever the number of offices: a count per selected office
+    that reads only the columns the filters need; one write of all selected
+    rows with dynamic partition overwrite, which replaces exactly the
+    partitions that receive rows; and, for each selected office that now has
+    no row, a static overwrite of its partition with nothing, so its old rows
+    go too.
     """
-    payload = [c for c in spark.table(table).columns if c != tag]
-    for code in offices:
+    codes = list(dict.fromkeys(offices))
+    for code in codes:
         if not code.replace("_", "").isalnum():
             raise ValueError(f"office code {code!r} must be letters, digits or _")
-        rows = mart.where(F.col(quote(tag)) == code).select(*[quote(c) for c in payload])
-        view = f"_refresh_{code.lower()}"
-        rows.createOrReplaceTempView(view)
+    _add_new_columns(spark, table, mart, tag)
+    fields = [f for f in spark.table(table).schema.fields if f.name != tag]
+    have = set(mart.columns)
+    columns = [
+        mart[quote(f.name)] if f.name in have else F.lit(None).cast(f.dataType).alias(f.name) for f in fields
+    ]
+    selected = mart.where(F.col(quote(tag)).isin(codes))
+    counts = pin_small(selected.groupBy(F.col(quote(tag)).alias(tag)).agg(F.count(F.lit(1)).alias("_rows")), limit)
+    if counts is None:
+        raise ValueError(f"a refresh may select at most {limit} offices")
+    present = sorted(r[tag] for r in counts.collect())
+    if present:
+        (
+            selected.select(*columns, F.col(quote(tag)))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(tag)
+            .parquet(table_location(spark, table))
+        )
+        specs = " ".join(f"PARTITION ({quote(tag)} = '{code}')" for code in present)
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {specs}")
+        spark.catalog.refreshTable(table)
+    select_list = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS {quote(f.name)}" for f in fields)
+    for code in [c for c in codes if c not in present]:
         spark.sql(
             f"INSERT OVERWRITE TABLE {table} PARTITION ({quote(tag)} = '{code}') "
-            f"SELECT {', '.join(quote(c) for c in payload)} FROM {view}"
+            f"SELECT {select_list} WHERE FALSE"
         )
-        spark.catalog.dropTempView(view)
     return table
+
+
+def _add_new_columns(spark: SparkSession, table: str, mart: DataFrame, tag: str) -> None:
+    """Add to the export the mart columns it does not have yet, in mart order."""
+    existing = set(spark.table(table).columns)
+    new = [f for f in mart.schema.fields if f.name not in existing and f.name != tag]
+    if new:
+        spec = ", ".join(f"{quote(f.name)} {f.dataType.simpleString()}" for f in new)
+        spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({spec})")

@@ -142,6 +142,20 @@ def test_export_replaces_and_refresh_rewrites_only_selected_offices(spark, scrat
     assert got == bag([("a", "A1"), ("e3", "C5")])
 
 
+def test_refresh_adds_new_raw_columns_and_onboards_offices(spark, scratch):
+    ns = namespace()
+    old = raw_rows(spark, [("A1", 1, "a", 1), ("B4", 1, "d", 1)])
+    table = export_mart(spark, consolidate(old), f"{ns}.mart", f"{scratch}/export")
+    now = raw_rows(spark, [("A1", 1, "a", 1), ("B4", 2, "d2", 3), ("C7", 0, "n", 4), ("C7", 0, None, 4)])
+    now = now.withColumn("notes", F.concat(F.lit("note "), F.col("k")))
+    assert "notes" not in spark.table(table).columns
+    refresh_branches(spark, table, consolidate(now), ["B4", "C7", "D1"])
+    after = spark.table(table)
+    assert after.columns[-2:] == ["notes", "kantor_id"]
+    got = bag(after.select("k", "notes", "kantor_id").collect())
+    assert got == bag([("a", None, "A1"), ("d2", "note d2", "B4"), ("n", "note n", "C7")])
+
+
 def test_streaming_mart_matches_batch_and_survives_restart(spark, scratch):
     batches = [
         [("A1", 1, "a", 1), ("A2", 1, "p", 1)],
