@@ -3,8 +3,9 @@
 Rows arrive in any order; late rows of an older generation can come after a
 newer one. A micro-batch (``foreachBatch``) does three things:
 
-1. record the batch's largest generation per office (NULL keys included)
-   under ``state/maxima/batch_id=N``;
+1. record each office's newest generation so far (NULL keys included) under
+   ``state/maxima/batch_id=N``: the previous batch's table merged with this
+   batch's maxima, one row per office;
 2. keep the batch's rows that can still be current (key present, generation
    at least the office's newest so far) under
    ``state/rows/office=../generation=../batch_id=N``;
@@ -13,10 +14,14 @@ newer one. A micro-batch (``foreachBatch``) does three things:
 
 Both state writes replace only the partitions of batch ``N`` (dynamic
 partition overwrite), so when Spark replays a batch after a failure or a
-restart from the checkpoint, it rewrites the same files: no row is counted
-twice. Per-office maxima are one row per office and batch; the newest of
-them is checked for size and broadcast. No payload row is shuffled: state
-rows are partitioned on write, not repartitioned.
+restart from the checkpoint, it reads the same inputs and rewrites the same
+files: no row is counted twice. Structured Streaming numbers micro-batches
+consecutively, so step 1 reads only batch ``N - 1``'s table (one row per
+office), and the work per batch does not grow with the number of batches
+run before; only when that table is missing (say, after the state folder
+was copied without it) are all earlier batches' tables merged. The
+per-office table is checked for size and broadcast. No payload row is
+shuffled: state rows are partitioned on write, not repartitioned.
 """
 
 from __future__ import annotations
@@ -76,31 +81,46 @@ class StreamingMart:
         except AnalysisException:
             return self.spark.createDataFrame([], schema)
 
-    def newest(self) -> DataFrame | None:
-        """Each office's newest generation over all batches so far, size-checked and local."""
-        maxima = self._read(self.maxima_dir, self.maxima_schema)
-        per_office = maxima.groupBy(self.office).agg(F.max("last_gen").alias("last_gen")).where(
-            F.col("last_gen").isNotNull()
-        )
-        pinned = pin_small(per_office, self.limit)
+    def _pin(self, per_office: DataFrame) -> DataFrame:
+        pinned = pin_small(per_office.where(F.col("last_gen").isNotNull()), self.limit)
         if pinned is None:
             raise ValueError(f"streaming mart supports at most {self.limit} offices")
         return pinned
 
+    def _maxima_before(self, batch_id: int) -> DataFrame:
+        """Each office's newest generation over the batches before ``batch_id``."""
+        fields = [f for f in self.maxima_schema.fields if f.name != _BATCH]
+        try:
+            return self.spark.read.schema(T.StructType(fields)).parquet(f"{self.maxima_dir}/{_BATCH}={batch_id - 1}")
+        except AnalysisException:
+            earlier = self._read(self.maxima_dir, self.maxima_schema).where(F.col(_BATCH) < batch_id)
+            return earlier.groupBy(self.office).agg(F.max("last_gen").alias("last_gen"))
+
+    def newest(self) -> DataFrame:
+        """Each office's newest generation through the last batch, size-checked and local."""
+        maxima = self._read(self.maxima_dir, self.maxima_schema)
+        last = maxima.agg(F.max(_BATCH)).collect()[0][0]
+        return self._pin(maxima.where(F.col(_BATCH) == F.lit(last)).drop(_BATCH))
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """The ``foreachBatch`` body; safe to run again for the same ``batch_id``."""
         gen = exact_col(batch, self.generation)
         valid = batch.where(gen.isNotNull())
+        this_batch = valid.groupBy(exact_col(batch, self.office).alias(self.office)).agg(F.max(gen).alias("last_gen"))
+        merged = (
+            this_batch.unionByName(self._maxima_before(batch_id))
+            .groupBy(self.office)
+            .agg(F.max("last_gen").alias("last_gen"))
+        )
+        newest = self._pin(merged)
         (
-            valid.groupBy(exact_col(batch, self.office).alias(self.office))
-            .agg(F.max(gen).alias("last_gen"))
-            .withColumn(_BATCH, F.lit(batch_id).cast("long"))
+            newest.withColumn(_BATCH, F.lit(batch_id).cast("long"))
+            .coalesce(1)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(_BATCH)
             .parquet(self.maxima_dir)
         )
-        newest = self.newest()
         keep = valid.where(exact_col(batch, self.key).isNotNull()).join(
             F.broadcast(newest), [self.office], "inner"
         )

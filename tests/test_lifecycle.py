@@ -182,3 +182,13 @@ def test_streaming_mart_matches_batch_and_survives_restart(spark, scratch):
     mart.process(frames[last], last)
     mart.process(frames[last], last)
     assert bag(mart.read_output().collect()) == bag(consolidate(raw_rows(spark, every)).collect())
+
+
+def test_streaming_mart_merges_all_earlier_maxima_after_a_gap_in_batch_ids(spark, scratch):
+    mart = StreamingMart(spark, f"{scratch}/state", f"{scratch}/mart")
+    first = raw_rows(spark, [("A1", 3, "a", 1), ("A2", 1, "p", 1)])
+    later = raw_rows(spark, [("A1", 2, "late", 2), ("A2", 1, "q", 2)])
+    mart.process(first, 0)
+    mart.process(later, 7)
+    assert bag(mart.read_output().select("k", "kantor_id").collect()) == bag([("a", "A1"), ("p", "A2"), ("q", "A2")])
+    assert {r["office"]: r["last_gen"] for r in mart.newest().collect()} == {"A1": 3, "A2": 1}
