@@ -128,8 +128,11 @@ def validate_branch_schemas(
 
 
 def require_valid_branches(report: DataFrame) -> None:
-    """Stop the run before any data job if some office has status ``error``."""
-    bad = report.where(F.col("status") == "error").select("office", "reason").limit(100).collect()
+    """Stop the run before any data job if some office has status ``error``.
+
+    The report has one row per office, so its errors are collected whole.
+    """
+    bad = report.where(F.col("status") == "error").select("office", "reason").collect()
     if bad:
         detail = "; ".join(f"{r['office']}: {r['reason']}" for r in bad)
         raise BranchSchemaError(f"offices cannot join the mart: {detail}")

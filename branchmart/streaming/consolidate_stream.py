@@ -36,7 +36,7 @@ from pyspark.sql.utils import AnalysisException
 
 from branchmart.functions.columns import GENERATION, LOADER_COLUMNS, TAG, exact_col, kept_columns, quote
 from branchmart.operators.joins import BROADCAST_ROW_LIMIT, pin_small
-from branchmart.operators.snapshot import OFFICE
+from branchmart.operators.snapshot import OFFICE, literal_filter
 from branchmart.sources.schemas import REGISTRY_RAW
 
 _BATCH = "batch_id"
@@ -142,14 +142,13 @@ class StreamingMart:
     def current(self, newest: DataFrame | None = None) -> DataFrame:
         """The mart computed from the stored state."""
         newest = self.newest() if newest is None else newest
-        values = sorted({r["last_gen"] for r in newest.collect()})
+        keys = [self.office, self.generation]
+        tuples = [(r[self.office], r["last_gen"]) for r in newest.collect()]
         stored = self._read(self.rows_dir, self.row_schema)
-        if not values:
+        if not tuples:
             return self.spark.createDataFrame([], self.mart_schema)
         pairs = newest.select(self.office, F.col("last_gen").alias(self.generation))
-        rows = stored.where(F.col(quote(self.generation)).isin(values)).join(
-            F.broadcast(pairs), [self.office, self.generation], "left_semi"
-        )
+        rows = stored.where(literal_filter(stored, keys, tuples)).join(F.broadcast(pairs), keys, "left_semi")
         return rows.select(*[quote(c) for c in self.payload], F.col(quote(self.office)).alias(self.tag))
 
     def write_mart(self, newest: DataFrame | None = None) -> None:
