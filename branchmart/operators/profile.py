@@ -4,19 +4,90 @@ All of these are grouped aggregates. Counts per key value are computed with
 map-side partial aggregation, so a hot value (such as the all-zero
 placeholder key held by a tenth of all rows) is reduced on every executor
 before the shuffle and never lands whole on one task. Joins only ever meet
-tables with one row per office.
+tables with one row per office, or the size-checked set of repeated row
+hashes that lets copy searches shuffle only candidate rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from branchmart.functions.columns import GENERATION, TAG, exact_col, quote
 from branchmart.functions.keys import is_blank, is_zero_placeholder
 from branchmart.operators.snapshot import OFFICE, generation_stats, max_generation
+from branchmart.session import checkpoint_root
+
+
+# Most row hashes a copy search broadcasts: 8 bytes each, so at most ~160 MB.
+HASH_SET_LIMIT = 20_000_000
+
+
+def hashable(col: Column, dt: T.DataType) -> Column:
+    """``col`` with -0.0 turned into 0.0 at any depth.
+
+    Grouping treats 0.0 and -0.0 as equal, but hashing does not; after this,
+    rows that group together also hash together (NaN already hashes alike).
+    """
+    if not _has_float(dt):
+        return col
+    if isinstance(dt, (T.FloatType, T.DoubleType)):
+        return F.when(col == 0, F.lit(0).cast(dt)).otherwise(col)
+    if isinstance(dt, T.StructType):
+        rebuilt = F.struct(*[hashable(col[f.name], f.dataType).alias(f.name) for f in dt.fields])
+        return F.when(col.isNull(), F.lit(None).cast(dt)).otherwise(rebuilt)
+    if isinstance(dt, T.ArrayType):
+        return F.transform(col, lambda e: hashable(e, dt.elementType))
+    if isinstance(dt, T.MapType):
+        return F.transform_values(col, lambda _, v: hashable(v, dt.valueType))
+    return col
+
+
+def _has_float(dt: T.DataType) -> bool:
+    if isinstance(dt, (T.FloatType, T.DoubleType)):
+        return True
+    if isinstance(dt, T.StructType):
+        return any(_has_float(f.dataType) for f in dt.fields)
+    if isinstance(dt, T.ArrayType):
+        return _has_float(dt.elementType)
+    if isinstance(dt, T.MapType):
+        return _has_float(dt.keyType) or _has_float(dt.valueType)
+    return False
+
+
+def rows_with_repeated_hash(df: DataFrame, limit: int = HASH_SET_LIMIT) -> DataFrame | None:
+    """The rows of ``df`` whose whole-row hash occurs more than once; ``None`` if too many.
+
+    Copies always share a hash, so these rows hold every group of copies
+    (plus, rarely, rows that only collide). Finding the repeated hashes
+    shuffles 8 bytes per row instead of the row. That set is checkpointed to
+    the session's shared checkpoint folder, so it is computed once and
+    survives the loss of an executor; it is counted, and broadcast only when
+    it has at most ``limit`` hashes. Past that ``None`` is returned and the
+    caller groups every row.
+    """
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+    row_hash = F.xxhash64(*[hashable(df[quote(f.name)], f.dataType) for f in df.schema.fields])
+    repeated = (
+        df.select(row_hash.alias("_row_hash"))
+        .groupBy("_row_hash")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") >= 2)
+        .select("_row_hash")
+        .checkpoint()
+    )
+    if repeated.count() > limit:
+        return None
+    return (
+        df.withColumn("_row_hash", row_hash)
+        .join(F.broadcast(repeated), ["_row_hash"], "left_semi")
+        .drop("_row_hash")
+    )
 
 
 def _flag(cond) -> F.Column:
@@ -45,14 +116,21 @@ def approx_distinct_keys(mart: DataFrame, key: str = "k", tag: str = TAG, rsd: f
     )
 
 
-def repeated_rows(df: DataFrame, count_column: str = "copies") -> DataFrame:
+def repeated_rows(df: DataFrame, count_column: str = "copies", hash_limit: int = HASH_SET_LIMIT) -> DataFrame:
     """Distinct rows occurring two or more times, with their number of occurrences.
 
     Rows are equal when every column is equal, NULL equal to NULL, arrays and
-    structs element by element.
+    structs element by element. Only rows whose row hash repeats can be copies,
+    so when those hashes are few enough to broadcast, only those rows are
+    grouped on their full width (see :func:`rows_with_repeated_hash`).
     """
-    cols = [df[quote(c)] for c in df.columns]
-    return df.groupBy(*cols).agg(F.count(F.lit(1)).alias(count_column)).where(F.col(count_column) >= 2)
+    candidates = rows_with_repeated_hash(df, hash_limit)
+    source = df if candidates is None else candidates
+    return (
+        source.groupBy(*[source[quote(c)] for c in df.columns])
+        .agg(F.count(F.lit(1)).alias(count_column))
+        .where(F.col(count_column) >= 2)
+    )
 
 
 def repeated_keys(mart: DataFrame, key: str = "k", tag: str = TAG) -> DataFrame:
@@ -101,8 +179,9 @@ def landing_quality(landing: DataFrame, office: str = OFFICE, key: str = "k") ->
     """Per office: rows, NULL / blank / all-zero keys, and rows that are exact copies.
 
     ``copy_rows`` is rows minus distinct rows, where rows compare on every
-    column with NULL equal to NULL. The distinct count groups on the whole
-    row, which spreads even a hot office evenly over the shuffle.
+    column with NULL equal to NULL: the sum, over groups of equal rows, of the
+    group size minus one. Groups are found by :func:`repeated_rows`, so only
+    rows whose row hash repeats are shuffled on their full width.
     """
     k = exact_col(landing, key)
     counts = landing.groupBy(exact_col(landing, office).alias(office)).agg(
@@ -111,16 +190,14 @@ def landing_quality(landing: DataFrame, office: str = OFFICE, key: str = "k") ->
         _flag(is_blank(k)).alias("blank_keys"),
         _flag(is_zero_placeholder(k)).alias("zero_keys"),
     )
-    whole = [landing[quote(c)] for c in landing.columns]
-    distinct = (
-        landing.groupBy(*whole)
-        .agg(F.count(F.lit(1)).alias("_n"))
+    copies = (
+        repeated_rows(landing, "_n")
         .groupBy(F.col(quote(office)).alias(office))
-        .agg(F.count(F.lit(1)).alias("_distinct"))
+        .agg(F.sum(F.col("_n") - 1).alias("_copies"))
     )
-    return counts.join(distinct, [office], "left").select(
+    return counts.join(copies, [office], "left").select(
         office, "rows", "null_keys", "blank_keys", "zero_keys",
-        (F.col("rows") - F.coalesce("_distinct", F.lit(0))).cast("long").alias("copy_rows"),
+        F.coalesce("_copies", F.lit(0)).cast("long").alias("copy_rows"),
     )
 
 
