@@ -155,9 +155,17 @@ def source_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read(spark, tables_dir, RAW)
 
 
-def max_generation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each office's newest generation (NULL when all its generations are NULL)."""
-    return ops.max_generation(read(spark, tables_dir, RAW))
+def max_generation(spark: SparkSession, tables_dir: str, office: str | None = None) -> DataFrame:
+    """Each office's newest generation (NULL when all its generations are NULL).
+
+    With ``office`` the result is exactly one row for that office, ``last_gen``
+    NULL when it has no rows.
+    """
+    raw = read(spark, tables_dir, RAW)
+    if office is None:
+        return ops.max_generation(raw)
+    one = ops.max_generation(raw.where(F.col("office") == office), by=())
+    return one.select(F.lit(office).alias("office"), "last_gen")
 
 
 def latest_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ import os
 import duckdb
 import pytest
 
-from branchmart.jobs import mart, reports, schema
+from branchmart.jobs import mart, reports, schema, snapshots
 from branchmart.sources.schemas import REGISTRY_LANDING
 from conftest import bag
 
@@ -78,3 +78,10 @@ def test_listing_statuses_on_the_registry(spark, data_root):
         "C3": "error",
         "C7": "error",
     }
+
+
+def test_max_generation_for_one_office_is_one_row(spark, tables_dir):
+    raw_file = f"{tables_dir}/registry_raw.parquet"
+    want = duck_rows(f"SELECT max(_airbyte_generation_id) FROM read_parquet('{raw_file}') WHERE office = 'C5'")[0][0]
+    assert [tuple(r) for r in snapshots.max_generation(spark, tables_dir, "C5").collect()] == [("C5", want)]
+    assert [tuple(r) for r in snapshots.max_generation(spark, tables_dir, "Z9").collect()] == [("Z9", None)]
