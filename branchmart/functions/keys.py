@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 # Whitespace in the Unicode sense (White_Space property), so non-breaking and
 # ideographic spaces count as blanks too.

@@ -129,8 +129,8 @@ def rows_at_generation(
     """All rows of one office at one generation.
 
     Without an explicit generation, take the office's second-largest distinct
-    generation, or its largest when it has only one (the snapshot a reviewer
-    compares the current one against). Both are scalar subqueries over the
+    generation, or its largest when it has only one (the previous snapshot, to
+    compare the current one against). Both are scalar subqueries over the
     office's narrow columns, so the final scan gets two literal filters.
     """
     one = df.where(exact_col(df, office_column) == F.lit(office))
