@@ -41,9 +41,12 @@ def join_small(
 ) -> DataFrame:
     """Join ``left`` to a table expected to be small, broadcasting it only when checked.
 
-    Keys are matched with ``=``, so NULL keys never match.
+    Keys are matched with ``=``, so NULL keys never match. Semi and anti joins
+    keep ``left``'s column order (a join on named keys would move them first).
     """
     pinned = pin_small(right, limit)
-    if pinned is None:
-        return left.join(right, list(keys), how)
-    return left.join(F.broadcast(pinned), list(keys), how)
+    side = right if pinned is None else F.broadcast(pinned)
+    joined = left.join(side, list(keys), how)
+    if how.replace("_", "").lower() in ("leftsemi", "semi", "leftanti", "anti"):
+        return joined.select(*[F.col("`" + c.replace("`", "``") + "`") for c in left.columns])
+    return joined

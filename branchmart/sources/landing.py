@@ -165,7 +165,9 @@ def land_generation(
         [(o, planned.get(o, states.get((o, "landed")))) for o in sorted(wanted)],
         f"{OFFICE} string, {GENERATION} bigint",
     )
-    return read_raw(spark, raw_table).join(F.broadcast(all_pairs), [OFFICE, GENERATION], "left_semi")
+    stored = read_raw(spark, raw_table)
+    landed = stored.join(F.broadcast(all_pairs), [OFFICE, GENERATION], "left_semi")
+    return landed.select(*[quote(c) for c in stored.columns])
 
 
 def gained_rows(raw_after: DataFrame, before: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:

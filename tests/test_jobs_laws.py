@@ -10,7 +10,7 @@ import duckdb
 import pytest
 
 from branchmart.jobs import mart, reports, schema, snapshots
-from branchmart.sources.schemas import REGISTRY_LANDING
+from branchmart.sources.schemas import REGISTRY_LANDING, REGISTRY_RAW
 from conftest import bag
 
 
@@ -49,7 +49,9 @@ def test_landing_appends_one_new_generation_per_office(spark, tables_dir):
     before = dict(duck_rows(f"SELECT office, max(_airbyte_generation_id) FROM read_parquet('{raw_file}') GROUP BY office"))
     latest_at = duck_rows(f"SELECT max(_airbyte_extracted_at) FROM read_parquet('{raw_file}')")[0][0]
     old_ids = {r[0] for r in duck_rows(f"SELECT _airbyte_raw_id FROM read_parquet('{raw_file}')")}
-    landed = mart.land_generation(spark, tables_dir).collect()
+    landed_frame = mart.land_generation(spark, tables_dir)
+    assert landed_frame.columns == [f.name for f in REGISTRY_RAW.fields]
+    landed = landed_frame.collect()
 
     payload = [f.name for f in REGISTRY_LANDING.fields]
     want = bag(duck_rows(f"SELECT {', '.join(payload)} FROM read_parquet('{tables_dir}/registry_landing.parquet')"))

@@ -107,3 +107,14 @@ def test_rows_at_generation_defaults_to_the_load_before_newest(spark):
     only = raw_frame(spark, [("A2", 0, "a"), ("A2", 0, "b")])
     assert sorted(r["K"] for r in rows_at_generation(only, "A2").collect()) == ["a", "b"]
     assert rows_at_generation(raw, "Z9").count() == 0
+
+
+def test_join_small_semi_keeps_left_order_with_and_without_broadcast(spark):
+    from branchmart.operators.joins import join_small
+
+    raw = raw_frame(spark, [("A1", 1, "a"), ("A1", 2, "b"), ("A2", 1, "c"), ("A2", None, "d")])
+    newest = max_generation(raw).withColumnRenamed("last_gen", "_airbyte_generation_id")
+    for limit in (100, 0):
+        out = join_small(raw, newest, ["office", "_airbyte_generation_id"], limit=limit)
+        assert out.columns == raw.columns
+        assert sorted(r["K"] for r in out.collect()) == ["b", "c"]
