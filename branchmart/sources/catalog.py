@@ -12,6 +12,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from branchmart.functions.columns import quote
 from branchmart.sources.schemas import DECLARED
@@ -72,6 +73,15 @@ def register_external_table(
     return qualified
 
 
+def holds_files(spark: SparkSession, location: str) -> bool:
+    """Whether ``location`` holds any visible file (a missing folder holds none)."""
+    try:
+        listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(location)
+        return listing.select("path").limit(1).count() > 0
+    except AnalysisException:
+        return False
+
+
 def table_location(spark: SparkSession, qualified: str) -> str:
     """The storage location of a catalog table."""
     for row in spark.sql(f"DESCRIBE TABLE EXTENDED {qualified}").collect():

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from branchmart.functions.columns import TAG, quote
 from branchmart.operators.joins import BROADCAST_ROW_LIMIT, pin_small
-from branchmart.sources.catalog import register_external_table, table_location
+from branchmart.sources.catalog import holds_files, register_external_table, table_location
 
 
 def export_mart(spark: SparkSession, mart: DataFrame, table: str, location: str, tag: str = TAG) -> str:
@@ -26,10 +26,14 @@ def export_mart(spark: SparkSession, mart: DataFrame, table: str, location: str,
 
     An existing export is replaced as a whole (static overwrite); a session
     set to dynamic partition overwrite is refused, since offices that have
-    left the mart would keep their old partitions.
+    left the mart would keep their old partitions. A first export refuses a
+    location that already holds files, so it never replaces data it did not
+    write.
     """
     if spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static").lower() != "static":
         raise RuntimeError("a full export needs spark.sql.sources.partitionOverwriteMode=static")
+    if not spark.catalog.tableExists(table) and holds_files(spark, location):
+        raise RuntimeError(f"{location} already holds files that no export of {table} wrote; choose an empty location")
     register_external_table(spark, table, location, mart.schema, partitioned_by=(tag,))
     order = spark.table(table).columns
     (

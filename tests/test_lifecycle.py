@@ -142,6 +142,13 @@ def test_export_replaces_and_refresh_rewrites_only_selected_offices(spark, scrat
     assert got == bag([("a", "A1"), ("e3", "C5")])
 
 
+def test_first_export_refuses_a_folder_holding_other_files(spark, scratch):
+    spark.createDataFrame([(1,)], "x int").write.parquet(f"{scratch}/taken")
+    with pytest.raises(RuntimeError, match="already holds files"):
+        export_mart(spark, consolidate(raw_rows(spark, BASE)), f"{namespace()}.mart", f"{scratch}/taken")
+    assert spark.read.parquet(f"{scratch}/taken").count() == 1
+
+
 def test_refresh_adds_new_raw_columns_and_onboards_offices(spark, scratch):
     ns = namespace()
     old = raw_rows(spark, [("A1", 1, "a", 1), ("B4", 1, "d", 1)])
