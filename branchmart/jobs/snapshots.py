@@ -201,11 +201,12 @@ def dropped_null_key_rows(spark: SparkSession, tables_dir: str, review_location:
     """Newest-generation rows with a NULL key: what the mart drops, kept for review.
 
     The rows are written as a Parquet review table (by default in a new
-    folder under the session's checkpoint root) and read back from it.
+    folder under the session's checkpoint root) and read back from it. A given
+    ``review_location`` must not exist yet: nothing there is replaced.
     """
     rows = ops.newest_rows_with_null_key(read(spark, tables_dir, RAW))
     location = review_location or f"{run_folder(spark, 'review')}/dropped_null_key_rows"
-    rows.write.mode("overwrite").parquet(location)
+    rows.write.mode("errorifexists").parquet(location)
     return spark.read.schema(rows.schema).parquet(location)
 
 
