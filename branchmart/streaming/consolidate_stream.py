@@ -37,13 +37,18 @@ from pyspark.sql.utils import AnalysisException
 from branchmart.functions.columns import GENERATION, LOADER_COLUMNS, TAG, exact_col, kept_columns, quote
 from branchmart.operators.joins import BROADCAST_ROW_LIMIT, pin_small
 from branchmart.operators.snapshot import OFFICE, literal_filter
+from branchmart.sources.catalog import holds_files
 from branchmart.sources.schemas import REGISTRY_RAW
 
 _BATCH = "batch_id"
 
 
 class StreamingMart:
-    """State, output and per-batch logic of the streaming mart."""
+    """State, output and per-batch logic of the streaming mart.
+
+    The output folder is rewritten after every batch, so a new stream (no
+    state yet) refuses an output folder that already holds files.
+    """
 
     def __init__(
         self,
@@ -74,6 +79,8 @@ class StreamingMart:
             [fields[office], T.StructField("last_gen", T.LongType()), T.StructField(_BATCH, T.LongType())]
         )
         self.mart_schema = T.StructType([fields[c] for c in self.payload] + [T.StructField(tag, T.StringType())])
+        if holds_files(spark, output_dir) and not holds_files(spark, state_dir):
+            raise ValueError(f"{output_dir} holds files but {state_dir} has no stream state; choose an empty output")
 
     def _read(self, path: str, schema: T.StructType) -> DataFrame:
         try:

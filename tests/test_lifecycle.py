@@ -199,3 +199,9 @@ def test_streaming_mart_merges_all_earlier_maxima_after_a_gap_in_batch_ids(spark
     mart.process(later, 7)
     assert bag(mart.read_output().select("k", "kantor_id").collect()) == bag([("a", "A1"), ("p", "A2"), ("q", "A2")])
     assert {r["office"]: r["last_gen"] for r in mart.newest().collect()} == {"A1": 3, "A2": 1}
+
+
+def test_new_stream_refuses_an_output_folder_holding_files(spark, scratch):
+    spark.createDataFrame([(1,)], "x int").write.parquet(f"{scratch}/taken")
+    with pytest.raises(ValueError, match="no stream state"):
+        StreamingMart(spark, f"{scratch}/state", f"{scratch}/taken")
