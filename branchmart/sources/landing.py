@@ -112,31 +112,35 @@ def land_generation(
     landed = {o for (o, s) in states if s == "landed"}
     planned = {o: g for (o, s), g in states.items() if s == "planned"}
 
-    current = raw.groupBy(OFFICE).agg(
-        F.max(GENERATION).alias("last_gen"), F.max(EXTRACTED_AT).alias("last_at")
-    )
-    pinned_current = pin_small(current, limit)
-    if pinned_current is None:
-        raise ValueError(f"the raw table holds more than {limit} offices")
-    known = {r[OFFICE]: (r["last_gen"], r["last_at"]) for r in pinned_current.collect()}
-
     pending = sorted(o for o in wanted if o not in landed)
     for office in pending:
         if not office.replace("_", "").isalnum():
             raise ValueError(f"office code {office!r} must be letters, digits or _")
+    unplanned = [o for o in pending if o not in planned]
+    known: dict[str, int | None] = {}
+    if unplanned:
+        # Only partition columns are read, and only the batch's offices' partitions.
+        current = raw.where(F.col(OFFICE).isin(unplanned)).groupBy(OFFICE).agg(F.max(GENERATION).alias("last_gen"))
+        known = {r[OFFICE]: r["last_gen"] for r in current.collect()}
     new_plan = []
-    for office in pending:
-        if office not in planned:
-            last = known.get(office, (None, None))[0]
-            planned[office] = 0 if last is None else last + 1
-            new_plan.append((office, planned[office], "planned", None))
+    for office in unplanned:
+        last = known.get(office)
+        planned[office] = 0 if last is None else last + 1
+        new_plan.append((office, planned[office], "planned", None))
     _record(spark, ledger, batch_id, new_plan)
 
     if pending:
-        latest_at = max((at for _, at in known.values() if at is not None), default=None)
         stamp = load_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        if latest_at is not None and stamp <= latest_at:
-            stamp = latest_at + dt.timedelta(milliseconds=1)
+        at_type = raw.schema[EXTRACTED_AT].dataType
+        # Rows extracted at or after the stamp are rare; Parquet statistics let the
+        # scan skip every row group that ends before it.
+        later = (
+            raw.where(F.col(EXTRACTED_AT) >= F.lit(stamp.isoformat(sep=" ")).cast(at_type))
+            .agg(F.max(EXTRACTED_AT))
+            .first()[0]
+        )
+        if later is not None:
+            stamp = later.replace(tzinfo=None) + dt.timedelta(milliseconds=1)
         plan = spark.createDataFrame(
             [(o, planned[o]) for o in pending], f"{OFFICE} string, {GENERATION} bigint"
         )
@@ -144,7 +148,7 @@ def land_generation(
         rows = extract.join(F.broadcast(plan), [OFFICE], "inner").withColumns(
             {
                 RAW_ID: F.expr("uuid()"),
-                EXTRACTED_AT: F.lit(stamp.isoformat(sep=" ")).cast(T.TimestampNTZType()),
+                EXTRACTED_AT: F.lit(stamp.isoformat(sep=" ")).cast(at_type),
                 META: F.lit(meta),
             }
         )

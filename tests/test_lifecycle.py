@@ -205,3 +205,14 @@ def test_new_stream_refuses_an_output_folder_holding_files(spark, scratch):
     spark.createDataFrame([(1,)], "x int").write.parquet(f"{scratch}/taken")
     with pytest.raises(ValueError, match="no stream state"):
         StreamingMart(spark, f"{scratch}/state", f"{scratch}/taken")
+
+
+def test_landing_stamps_later_than_rows_extracted_in_the_future(spark, scratch):
+    ns = namespace()
+    far = 365 * 200  # made-up extraction about two hundred years ahead
+    raw = raw_rows(spark, [("A1", 1, "a", 1), ("B4", 1, "d", far)])
+    table = create_raw_table(spark, f"{ns}.raw", f"{scratch}/raw", initial=raw)
+    rows = land_generation(spark, table, landing_rows(spark, [("A1", 1, "x")]), "b1", f"{scratch}/ledger").collect()
+    latest = max(r["_airbyte_extracted_at"] for r in raw.collect())
+    assert [r["_airbyte_generation_id"] for r in rows] == [2]
+    assert rows[0]["_airbyte_extracted_at"] > latest
