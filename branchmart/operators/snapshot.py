@@ -188,20 +188,35 @@ def late_rows(
     These are late re-deliveries: a pick by extraction time would mistake
     them for current rows. ``t`` is the earliest extraction time among the
     office's rows of its newest generation.
+
+    Plan: the newest generation per office reads two narrow columns; ``t`` is
+    read from the newest loads only (literal pair filter). The history scan
+    then carries ``extracted_at > min(t)`` as a literal, so Parquet skips
+    every row group extracted before the earliest newest load began, and the
+    per-office bounds meet it in a broadcast join.
     """
-    loads = generation_stats(df, office=office, generation=generation, extracted_at=extracted_at)
-    newest = loads.where("is_latest").select(
-        F.col("office").alias(office),
-        F.col("generation").alias("_newest_gen"),
-        F.col("first_extracted_at").alias("_newest_start"),
+    pairs = _newest_pairs(df, (office,), generation)
+    current = rows_at_newest(df, pairs, (office,), generation, limit)
+    starts = current.groupBy(exact_col(current, office).alias(office)).agg(
+        F.max(exact_col(current, generation)).alias("_newest_gen"),
+        F.min(exact_col(current, extracted_at)).alias("_newest_start"),
+    )
+    pinned = pin_small(starts, limit)
+    gen, at = exact_col(df, generation), exact_col(df, extracted_at)
+    candidates = df.where(gen.isNotNull())
+    if pinned is None:
+        right = starts
+    else:
+        right = F.broadcast(pinned)
+        bounds = [r["_newest_start"] for r in pinned.collect() if r["_newest_start"] is not None]
+        if not bounds:
+            return df.where(F.lit(False)).select(exact_col(df, office), exact_col(df, raw_id), gen, at)
+        earliest = min(bounds)
+        candidates = candidates.where(at > F.lit(earliest.isoformat(sep=" ")).cast(df.schema[extracted_at].dataType))
+    joined = candidates.join(right, [office], "inner")
+    return joined.where((gen < F.col("_newest_gen")) & (at > F.col("_newest_start"))).select(
+        exact_col(df, office), exact_col(df, raw_id), gen, at
     )
-    pinned = pin_small(newest, limit)
-    right = F.broadcast(pinned) if pinned is not None else newest
-    joined = df.join(right, [office], "inner")
-    return joined.where(
-        (exact_col(df, generation) < F.col("_newest_gen"))
-        & (exact_col(df, extracted_at) > F.col("_newest_start"))
-    ).select(exact_col(df, office), exact_col(df, raw_id), exact_col(df, generation), exact_col(df, extracted_at))
 
 
 def generation_changes(
