@@ -16,9 +16,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from branchmart.functions.columns import GENERATION, TAG, exact_col, quote
+from branchmart.functions.columns import EXTRACTED_AT, GENERATION, TAG, exact_col, quote
+from branchmart.operators.joins import pin_small
 from branchmart.functions.keys import is_blank, is_zero_placeholder
-from branchmart.operators.snapshot import OFFICE, generation_stats, max_generation
+from branchmart.operators.snapshot import OFFICE, generation_stats, max_generation, rows_at_newest
 from branchmart.session import checkpoint_root
 
 
@@ -207,23 +208,34 @@ def office_freshness(
     offices: DataFrame,
     office: str = OFFICE,
     generation: str = GENERATION,
+    extracted_at: str = EXTRACTED_AT,
 ) -> DataFrame:
-    """Newest generation, its extraction time range and the newest logged success per office."""
-    loads = generation_stats(raw, office=office, generation=generation).where("is_latest")
-    current = loads.select(
-        F.col("office").alias("_o"),
-        F.col("generation").alias("last_gen"),
-        "first_extracted_at",
-        "last_extracted_at",
+    """Newest generation, its extraction time range and the newest logged success per office.
+
+    The newest generations come from two narrow columns; the extraction times
+    are read from the newest loads only (literal pair filter), not from the
+    whole history.
+    """
+    newest = pin_small(max_generation(raw, (office,), generation))
+    if newest is None:
+        raise ValueError("too many offices for a freshness report")
+    pairs = newest.where(F.col("last_gen").isNotNull()).withColumnRenamed("last_gen", generation)
+    current = rows_at_newest(raw, pairs, (office,), generation)
+    at = exact_col(current, extracted_at)
+    span = current.groupBy(exact_col(current, office).alias("_s")).agg(
+        F.min(at).alias("first_extracted_at"), F.max(at).alias("last_extracted_at")
     )
+    known = newest.select(F.col(quote(office)).alias("_o"), "last_gen")
     logged = (
         load_log.where(F.col("status") == "succeeded")
         .groupBy(F.col("office").alias("_l"))
         .agg(F.max("generation_id").alias("logged_gen"))
     )
     listed = offices.select(exact_col(offices, office).alias("office"))
-    out = listed.join(current, listed["office"] == current["_o"], "left").join(
-        logged, listed["office"] == logged["_l"], "left"
+    out = (
+        listed.join(known, listed["office"] == known["_o"], "left")
+        .join(span, listed["office"] == span["_s"], "left")
+        .join(logged, listed["office"] == logged["_l"], "left")
     )
     agrees = F.coalesce(F.col("last_gen") == F.col("logged_gen"), F.lit(False))
     return out.select(
