@@ -10,12 +10,6 @@ from pyspark.sql import functions as F
 from branchmart.operators.joins import pin_small
 from branchmart.sources.catalog import SourceGroup
 
-# Mart payload columns in raw table order, then the office tag.
-MART_COLUMNS = (
-    "k, full_name, sex, date_of_birth, rt_rw, family_card, address, village, religion, "
-    "marital_status, occupation, household_size, monthly_income, verified_at, phones, geo"
-)
-
 
 def tables(tables_dir: str) -> SourceGroup:
     """The registry tables kept under ``tables_dir``."""

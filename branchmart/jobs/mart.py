@@ -21,6 +21,7 @@ from branchmart.plans.views import (
     publish_consolidated_view,
     publish_staging_view,
     publish_views,
+    read_model,
 )
 from branchmart.jobs.common import office_codes
 from branchmart.session import run_folder
@@ -81,7 +82,7 @@ def consolidate(spark: SparkSession, tables_dir: str) -> DataFrame:
     row between executors; a newer load shows on the next read.
     """
     view = publish_consolidated_view(spark, _raw_table(spark, tables_dir), namespace="analytics", name="mart")
-    return spark.table(view)
+    return read_model(spark, view)
 
 
 def consolidate_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -96,7 +97,7 @@ def consolidate_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stage_branch(spark: SparkSession, tables_dir: str, office: str = "A1") -> DataFrame:
     """One office's staging view, published in ``analytics`` and read back."""
     view = publish_staging_view(spark, Branch(office, _raw_table(spark, tables_dir), "office"))
-    return spark.table(view)
+    return read_model(spark, view)
 
 
 def consolidate_as_of(spark: SparkSession, tables_dir: str, cutoff: str = "2026-01-01 00:00:00") -> DataFrame:
@@ -112,7 +113,7 @@ def publish_mart_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = _raw_table(spark, tables_dir)
     codes = office_codes(spark.table(table))
     mart = publish_views(spark, [Branch(c, table, "office") for c in codes], namespace="analytics")
-    return spark.table(mart)
+    return read_model(spark, mart)
 
 
 def export_mart(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
