@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import collections
+import tempfile
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from branchmart.operators.stage import consolidate, consolidate_branches
+from branchmart.sources.schemas import REGISTRY_RAW
+from branchmart.streaming.consolidate_stream import StreamingMart
 
 SCHEMA = (
     "office string, _airbyte_raw_id string, _airbyte_extracted_at timestamp_ntz, _airbyte_meta string, "
@@ -61,3 +64,28 @@ def test_older_loads_change_nothing(spark, rows, older):
     before = collections.Counter(tuple(r) for r in consolidate(frame(spark, rows)).collect())
     after = collections.Counter(tuple(r) for r in consolidate(frame(spark, rows + extra)).collect())
     assert before == after
+
+
+STREAM_ROWS = st.lists(
+    st.lists(st.tuples(OFFICES, GENERATIONS, KEYS, st.sampled_from(["p", "q"])), min_size=1, max_size=6),
+    min_size=1,
+    max_size=4,
+)
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(batches=STREAM_ROWS)
+def test_streaming_mart_equals_the_batch_mart_after_every_batch(spark, batches):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    mart = StreamingMart(spark, f"{folder}/state", f"{folder}/mart")
+    seen = []
+    payload = [f.name for f in REGISTRY_RAW.fields][7:]
+    for batch_id, rows in enumerate(batches):
+        data = [
+            (o, f"b{batch_id}-{i}", None, "{}", g, i, k, p) + (None,) * (len(payload) - 1)
+            for i, (o, g, k, p) in enumerate(rows)
+        ]
+        mart.process(spark.createDataFrame(data, REGISTRY_RAW), batch_id)
+        seen.extend(rows)
+        got = collections.Counter((r["k"], r["full_name"], r["kantor_id"]) for r in mart.read_output().collect())
+        assert got == brute_force(seen)
