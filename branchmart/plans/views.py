@@ -20,6 +20,7 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from branchmart.functions.columns import (
     GENERATION,
@@ -32,6 +33,7 @@ from branchmart.functions.columns import (
 )
 from branchmart.operators.joins import BROADCAST_ROW_LIMIT
 from branchmart.operators.union import check_union
+from branchmart.plans.branch_schema import require_valid_branches, validate_branch_schemas
 
 _CODE = re.compile(r"^[A-Za-z0-9_]+$")
 # Smallest bigint, written so Spark parses it as a bigint literal.
@@ -109,16 +111,24 @@ def publish_views(
     generation: str = GENERATION,
     deny: Iterable[str] = LOADER_COLUMNS,
     by_name: bool = False,
+    listing: DataFrame | None = None,
+    listing_key: str = "K",
 ) -> str:
     """Publish one staging view per office and the mart view over them.
 
     All staging outputs are checked for a compatible union before any view is
-    replaced, so a bad branch leaves the published views as they were.
+    replaced, so a bad branch leaves the published views as they were. With
+    ``listing`` (the source catalog's column list of the offices' raw tables,
+    key spelled ``listing_key``), it is validated first against the first
+    office and any office with status ``error`` stops the run.
     Returns the mart's qualified name.
     """
     codes = [b.code.upper() for b in branches]
     if len(set(codes)) != len(codes):
         raise ValueError(f"office codes repeat in the branch list: {codes}")
+    if listing is not None and codes:
+        scoped = listing.where(F.upper(F.col("office")).isin(codes))
+        require_valid_branches(validate_branch_schemas(scoped, reference=codes[0], key=listing_key))
     selects = [(b, staging_select(spark, b, key, generation, deny)) for b in branches]
     check_union([(b.code, spark.sql(sql)) for b, sql in selects], by_name=by_name)
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quote(namespace)}")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from branchmart.plans.branch_schema import (
     staged_columns,
     validate_branch_schemas,
 )
+from branchmart.plans.views import Branch, publish_views
+from branchmart.sources.catalog import register_external_table
 from branchmart.sources.schemas import BRANCH_COLUMNS
 from conftest import bag
 
@@ -138,3 +142,17 @@ def test_mart_schema_over_a_parquet_listing_keeps_the_tag(spark, scratch):
     stored = spark.read.schema(BRANCH_COLUMNS).parquet(f"{scratch}/listing")
     got = [tuple(r) for r in mart_schema(stored).orderBy("position").collect()]
     assert got[-1] == (7, "kantor_id", "text") and len(got) == 7
+
+
+def test_publishing_checks_the_listing_before_replacing_views(spark, scratch):
+    schema = "office string, _airbyte_raw_id string, _airbyte_extracted_at timestamp, _airbyte_meta string, _airbyte_generation_id bigint, No_ bigint, K string, full_name string"
+    rows = spark.createDataFrame([("A1", "r1", None, "{}", 1, 1, "a", "x"), ("C3", "r2", None, "{}", 1, 1, "b", "y")], schema)
+    rows.write.parquet(f"{scratch}/raw")
+    ns = f"listing_{uuid.uuid4().hex[:8]}"
+    table = register_external_table(spark, f"{ns}.raw", f"{scratch}/raw", rows.schema)
+    branches = [Branch("A1", table, "office"), Branch("C3", table, "office")]
+    with pytest.raises(BranchSchemaError, match="C3"):
+        publish_views(spark, branches, namespace=ns, key="K", listing=listing(spark))
+    assert not spark.catalog.tableExists(f"{ns}.mart_capil")
+    mart = publish_views(spark, branches[:1], namespace=ns, key="K", listing=listing(spark))
+    assert bag(spark.table(mart).collect()) == bag([("a", "x", "A1")])
