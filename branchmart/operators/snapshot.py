@@ -64,8 +64,9 @@ def rows_at_newest(
     """Rows of ``df`` whose (group, generation) is one of the pairs in ``newest``.
 
     ``newest`` holds one row per group. When it fits the broadcast limit its
-    generation values also become a scan filter (skipping older loads);
-    otherwise the match is a shuffle semi join.
+    (group, generation) pairs also become a literal scan filter (skipping
+    older loads) and it is broadcast; otherwise the match is a shuffle semi
+    join.
     """
     keys = [*by, generation]
     order = [quote(c) for c in df.columns]
@@ -94,11 +95,19 @@ def literal_filter(df: DataFrame, keys: Sequence[str], tuples: Sequence[tuple])
         terms = [
             functools.reduce(lambda a, b: a & b, [c == F.lit(v) for c, v in zip(cols, t)]) for t in tuples
         ]
-        return functools.reduce(lambda a, b: a | b, terms)
+        return _balanced_or(terms)
     last = sorted({t[-1] for t in tuples})
     return cols[-1].isin(last) if len(last) <= LITERAL_FILTER_LIMIT else F.lit(True)
 
 
+def _balanced_or(terms: list[Column]) -> Column:
+    """OR of the terms as a balanced tree, so the depth grows with log(n), not n."""
+    while len(terms) > 1:
+        paired = [terms[i] | terms[i + 1] for i in range(0, len(terms) - 1, 2)]
+        terms = paired + ([terms[-1]] if len(terms) % 2 else [])
+    return terms[0]
+
+
 def latest_snapshot(
     df: DataFrame,
     by: Sequence[str] = (OFFICE,),

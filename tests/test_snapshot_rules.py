@@ -6,7 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from branchmart.operators.joins import join_small
-from branchmart.operators.snapshot import latest_snapshot, max_generation, rows_at_generation
+from branchmart.operators.snapshot import (
+    LITERAL_FILTER_LIMIT,
+    latest_snapshot,
+    literal_filter,
+    max_generation,
+    rows_at_generation,
+)
 from branchmart.operators.stage import consolidate, consolidate_branches, stage_branch
 from branchmart.plans.views import Branch, publish_consolidated_view, publish_views
 from branchmart.sources.catalog import register_external_table
@@ -117,3 +123,14 @@ def test_join_small_semi_keeps_left_order_with_and_without_broadcast(spark):
         out = join_small(raw, newest, ["office", "_airbyte_generation_id"], limit=limit)
         assert out.columns == raw.columns
         assert sorted(r["K"] for r in out.collect()) == ["b", "c"]
+
+
+def test_literal_filter_is_exact_for_many_pairs(spark):
+    rows = [(f"O{i}", i % 7, f"k{i}") for i in range(1200)]
+    raw = raw_frame(spark, rows)
+    pairs = [(f"O{i}", i % 7) for i in range(0, 1200, 2)][: LITERAL_FILTER_LIMIT]
+    got = sorted(r["K"] for r in raw.where(literal_filter(raw, ["office", "_airbyte_generation_id"], pairs)).collect())
+    assert got == sorted(f"k{i}" for i in range(0, 1200, 2))[: LITERAL_FILTER_LIMIT]
+    wide = [(f"O{i}", i % 7) for i in range(LITERAL_FILTER_LIMIT + 1)]
+    assert raw.where(literal_filter(raw, ["office", "_airbyte_generation_id"], wide)).count() == 1200
+    assert raw.where(literal_filter(raw, ["office", "_airbyte_generation_id"], [])).count() == 0
