@@ -11,6 +11,10 @@ filter. When the raw table is partitioned by office and generation (as
 :mod:`branchmart.sources.landing` writes it) a read touches only the files of
 each office's newest load. The mart view is the bag union of the staging
 views, in the order of the branch list.
+
+For a shared raw table with many offices, :func:`publish_consolidated_view`
+publishes the mart as one statement instead: one grouped maximum and one
+broadcast semi join, which Spark also uses to prune partitions at run time.
 """
 
 from __future__ import annotations
