@@ -53,6 +53,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "repeated_keys_per_office": reports.repeated_keys_per_office,
     "keys_in_several_offices": reports.keys_in_several_offices,
     "top_keys_in_mart": reports.top_keys_in_mart,
+    "load_audit": reports.load_audit,
 }
 
 

@@ -96,6 +96,23 @@ ORDER BY rows DESC, k ASC
 LIMIT 10
 """
 
+LOAD_AUDIT_SQL = """
+WITH per_load AS (
+  SELECT office, _airbyte_generation_id AS generation, count(*) AS raw_rows
+  FROM registry_raw WHERE _airbyte_generation_id IS NOT NULL GROUP BY office, _airbyte_generation_id
+)
+SELECT coalesce(l.office, p.office) AS office,
+       coalesce(l.generation_id, p.generation) AS generation,
+       l.attempt_id, l.status, coalesce(p.raw_rows, 0) AS raw_rows,
+       CASE WHEN l.attempt_id IS NULL THEN 'unlogged'
+            WHEN l.generation_id IS NULL THEN 'no_generation'
+            WHEN l.status = 'succeeded' AND p.raw_rows IS NULL THEN 'succeeded_without_rows'
+            WHEN l.status = 'failed' AND p.raw_rows IS NOT NULL THEN 'failed_with_rows'
+            ELSE 'ok' END AS finding
+FROM load_log l FULL OUTER JOIN per_load p
+  ON l.office = p.office AND l.generation_id = p.generation
+"""
+
 
 def mart_rows_per_office(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mart rows and blank keys for every directory office (0 when none)."""
@@ -144,3 +161,8 @@ def keys_in_several_offices(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_keys_in_mart(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """The ``n`` most frequent keys of the mart, ranked."""
     return profile.top_keys(consolidate_frame(spark, tables_dir), n)
+
+
+def load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The load log reconciled with the raw table's generations, with a finding per load."""
+    return profile.load_audit(read(spark, tables_dir, RAW), read(spark, tables_dir, "load_log"))

@@ -275,3 +275,50 @@ def generation_history(raw: DataFrame, key: str = "k", office: str = OFFICE, gen
     return generation_stats(raw, key=key, office=office, generation=generation).select(
         "office", "generation", "rows", "keyed_rows", "first_extracted_at", "last_extracted_at", "is_latest"
     )
+
+
+def load_audit(
+    raw: DataFrame,
+    load_log: DataFrame,
+    office: str = OFFICE,
+    generation: str = GENERATION,
+) -> DataFrame:
+    """Reconcile the loader's log with the generations found in the raw table.
+
+    One row per logged attempt and one per raw (office, generation) that no
+    attempt names. ``raw_rows`` counts the raw rows of that generation (0 when
+    none). ``finding``: ``unlogged`` (rows but no attempt), ``no_generation``
+    (an attempt without a generation number, such as a running or cancelled
+    one), ``succeeded_without_rows``, ``failed_with_rows``, else ``ok``.
+
+    Both sides have one row per load (the raw side after partial aggregation
+    over two narrow columns), so the full outer join meets two small tables.
+    """
+    gen = exact_col(raw, generation)
+    per_load = (
+        raw.where(gen.isNotNull())
+        .groupBy(exact_col(raw, office).alias("_ro"), gen.alias("_rg"))
+        .agg(F.count(F.lit(1)).alias("_rows"))
+    )
+    log = load_log.select(
+        F.col("attempt_id"), F.col("office").alias("_lo"), F.col("generation_id").alias("_lg"), F.col("status")
+    )
+    joined = log.join(
+        per_load, (F.col("_lo") == F.col("_ro")) & (F.col("_lg") == F.col("_rg")), "full_outer"
+    )
+    rows = F.coalesce(F.col("_rows"), F.lit(0)).cast("long")
+    finding = (
+        F.when(F.col("attempt_id").isNull(), F.lit("unlogged"))
+        .when(F.col("_lg").isNull(), F.lit("no_generation"))
+        .when((F.col("status") == "succeeded") & F.col("_rows").isNull(), F.lit("succeeded_without_rows"))
+        .when((F.col("status") == "failed") & F.col("_rows").isNotNull(), F.lit("failed_with_rows"))
+        .otherwise(F.lit("ok"))
+    )
+    return joined.select(
+        F.coalesce("_lo", "_ro").alias("office"),
+        F.coalesce("_lg", "_rg").alias("generation"),
+        "attempt_id",
+        "status",
+        rows.alias("raw_rows"),
+        finding.alias("finding"),
+    )

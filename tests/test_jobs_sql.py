@@ -48,6 +48,7 @@ CASES = {
     "repeated_keys_per_office": (reports.repeated_keys_per_office, reports.REPEATED_KEYS_PER_OFFICE_SQL),
     "keys_in_several_offices": (reports.keys_in_several_offices, reports.KEYS_IN_SEVERAL_OFFICES_SQL),
     "top_keys_in_mart": (reports.top_keys_in_mart, reports.TOP_10_KEYS_SQL),
+    "load_audit": (reports.load_audit, reports.LOAD_AUDIT_SQL),
 }
 
 
