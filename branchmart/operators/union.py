@@ -15,6 +15,7 @@ import warnings
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
 from branchmart.functions.types import spark_family
 
@@ -58,13 +59,30 @@ def check_union(inputs: Sequence[tuple[str, DataFrame]], by_name: bool = False)
                 )
             if not by_name and want.name != got.name:
                 notes.append(f"{label}: position {position} is {got.name!r}, {first_label} has {want.name!r}")
+            lossy = _lossy_decimal_widening(want.dataType, got.dataType)
+            if lossy:
+                notes.append(f"{label}: column {got.name!r} at position {position}: {lossy}")
     return notes
 
 
+def _lossy_decimal_widening(a: T.DataType, b: T.DataType) -> str | None:
+    """Why widening two decimals to one type loses digits, or ``None`` if it does not.
+
+    The common type needs the larger integer part and the larger scale; past
+    38 digits Spark has to cut the scale.
+    """
+    if not (isinstance(a, T.DecimalType) and isinstance(b, T.DecimalType)):
+        return None
+    digits = max(a.precision - a.scale, b.precision - b.scale) + max(a.scale, b.scale)
+    if digits <= 38:
+        return None
+    return f"{a.simpleString()} and {b.simpleString()} need {digits} digits; widening to 38 cuts the scale"
+
+
 def union_all(inputs: Sequence[tuple[str, DataFrame]], by_name: bool = False) -> DataFrame:
     """Union every input, keeping duplicates; names and order from the first input."""
     for note in check_union(inputs, by_name):
-        warnings.warn(f"positional union mixes differently named columns: {note}", stacklevel=2)
+        warnings.warn(f"union: {note}", stacklevel=2)
     frames = [df for _, df in inputs]
     if by_name:
         return functools.reduce(lambda a, b: a.unionByName(b), frames)

@@ -93,6 +93,19 @@ def test_integers_widen(spark):
     assert sorted(r["n"] for r in out.collect()) == [1, 2**40]
 
 
+def test_decimal_widening_that_cuts_the_scale_is_reported(spark):
+    a = spark.createDataFrame([], "amount decimal(38,18)")
+    b = spark.createDataFrame([], "amount decimal(38,0)")
+    small = spark.createDataFrame([], "amount decimal(10,2)")
+    with warnings.catch_warnings(record=True) as caught:
+        warnings.simplefilter("always")
+        union_all([("A1", a), ("A2", b)])
+        union_all([("A1", small), ("A3", small)])
+    messages = [str(w.message) for w in caught]
+    assert any("A2" in m and "cuts the scale" in m for m in messages)
+    assert not any("A3" in m for m in messages)
+
+
 def test_rich_payload_types_pass_through(spark):
     schema = (
         "office string, _airbyte_raw_id string, _airbyte_extracted_at timestamp_ntz, _airbyte_meta string, "
