@@ -1,6 +1,7 @@
 """Run one job from the command line and write or show its result.
 
     python -m branchmart consolidate --tables /data/registry --output /data/out/mart
+    python -m branchmart top_keys_in_mart --tables /data/registry --param n=25
     spark-submit --py-files branchmart.zip branchmart/__main__.py office_freshness --tables /data/registry --show 20
 
 The session is taken as configured (``spark-submit`` settings, ``spark.checkpoint.dir``
@@ -11,6 +12,7 @@ yet (nothing there is replaced); without it, ``--show`` rows are printed.
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 from collections.abc import Callable
 
@@ -63,13 +65,37 @@ def parse(argv: list[str]) -> argparse.Namespace:
     parser.add_argument("--tables", required=True, help="folder holding the registry tables as Parquet")
     parser.add_argument("--output", help="write the result here as Parquet (the path must not exist)")
     parser.add_argument("--show", type=int, default=20, help="rows to print when there is no --output")
+    parser.add_argument(
+        "--param", action="append", default=[], metavar="NAME=VALUE",
+        help="a job parameter such as office=C5 or n=25 (repeatable)",
+    )
     return parser.parse_args(argv)
 
 
+def job_parameters(job: Callable[..., DataFrame], pairs: list[str]) -> dict[str, object]:
+    """``NAME=VALUE`` pairs typed like the job's defaults (int, or a tuple of comma-separated values)."""
+    signature = inspect.signature(job)
+    values: dict[str, object] = {}
+    for pair in pairs:
+        name, sep, text = pair.partition("=")
+        if not sep or name not in signature.parameters or name in ("spark", "tables_dir"):
+            raise SystemExit(f"unknown parameter {pair!r}; the job takes {list(signature.parameters)[2:]}")
+        default = signature.parameters[name].default
+        annotation = str(signature.parameters[name].annotation)
+        if isinstance(default, tuple):
+            values[name] = tuple(v for v in text.split(",") if v)
+        elif isinstance(default, int) or annotation.startswith("int"):
+            values[name] = int(text)
+        else:
+            values[name] = text
+    return values
+
+
 def run(spark: SparkSession, argv: list[str]) -> DataFrame:
     """Run the job named in ``argv``; write or show its result and return it."""
     args = parse(argv)
-    result = JOBS[args.job](spark, args.tables)
+    job = JOBS[args.job]
+    result = job(spark, args.tables, **job_parameters(job, args.param))
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
     else:

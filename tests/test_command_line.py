@@ -24,3 +24,13 @@ def test_shows_rows_and_knows_every_job(spark, data_root, capsys):
     run(spark, ["max_generation", "--tables", os.path.join(data_root, "sf0.001"), "--show", "3"])
     assert "last_gen" in capsys.readouterr().out
     assert {"consolidate", "land_generation", "top_keys_in_mart"} <= set(JOBS)
+
+
+def test_job_parameters_are_typed_like_the_defaults(spark, data_root, capsys):
+    tables = os.path.join(data_root, "sf0.001")
+    result = run(spark, ["top_keys_in_mart", "--tables", tables, "--param", "n=3", "--show", "5"])
+    assert result.count() == 3
+    office = run(spark, ["max_generation", "--tables", tables, "--param", "office=C5"])
+    assert [r["office"] for r in office.collect()] == ["C5"]
+    with pytest.raises(SystemExit, match="unknown parameter"):
+        run(spark, ["top_keys_in_mart", "--tables", tables, "--param", "limit=3"])
