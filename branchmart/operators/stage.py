@@ -34,7 +34,7 @@ from branchmart.functions.columns import (
     star_except,
     tag,
 )
-from branchmart.operators.snapshot import OFFICE, latest_snapshot
+from branchmart.operators.snapshot import OFFICE, latest_snapshot, rows_at_newest
 from branchmart.operators.union import union_all
 from branchmart.plans.branch_schema import BranchSchemaError, require_valid_branches, validate_branch_schemas
 
@@ -96,18 +96,25 @@ def consolidate(
     generation: str = GENERATION,
     deny: Iterable[str] = LOADER_COLUMNS,
     tag_column: str = TAG,
+    newest: DataFrame | None = None,
 ) -> DataFrame:
     """Every office's current valid rows from one shared raw table.
 
     Newest generation per office (before the key filter), key present, loader
     columns and the office column dropped, ``kantor_id`` = office appended.
-    Copies are kept.
+    Copies are kept. ``newest`` (office and generation columns, one row per
+    office) fixes the generations to take instead of computing them, so a
+    caller can record exactly which loads a result holds.
     """
     exact_col(raw, office)
     payload = mart_columns(raw, office, deny)
     if any(c.lower() == tag_column.lower() for c in payload):
         raise ColumnResolutionError(f"payload already has a column named {tag_column!r}")
-    current = require_not_null(latest_snapshot(raw, by=(office,), generation=generation), key)
+    if newest is None:
+        snapshot = latest_snapshot(raw, by=(office,), generation=generation)
+    else:
+        snapshot = rows_at_newest(raw, newest, (office,), generation)
+    current = require_not_null(snapshot, key)
     return current.select(*[current[quote(c)] for c in payload], current[quote(office)].alias(tag_column))
 
 

@@ -3,7 +3,9 @@
 BI tools read the export instead of the live view. A full export replaces
 the previous one completely; a refresh rewrites only the partitions of the
 selected offices, so an office that has become empty loses its old rows and
-every other office stays untouched.
+every other office stays untouched. An export made by :func:`export_snapshot`
+records which load of each office it holds, so :func:`refresh_changed_offices`
+can select by itself the offices whose newest load has changed since.
 
 The write does not repartition by office: each task writes the partitions
 its rows belong to, so one large office is spread over many tasks and files.
@@ -11,13 +13,16 @@ its rows belong to, so one large office is spread over many tasks and files.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from branchmart.functions.columns import TAG, quote
+from branchmart.functions.columns import GENERATION, TAG, exact_col, quote
 from branchmart.operators.joins import BROADCAST_ROW_LIMIT, pin_small
+from branchmart.operators.snapshot import OFFICE, max_generation, rows_at_newest
+from branchmart.operators.stage import consolidate
 from branchmart.sources.catalog import holds_files, register_external_table, table_location
 
 
@@ -107,3 +112,94 @@ def _add_new_columns(spark: SparkSession, table: str, mart: DataFrame, tag: str)
     if new:
         spec = ", ".join(f"{quote(f.name)} {f.dataType.simpleString()}" for f in new)
         spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({spec})")
+
+
+# Table property holding, per office, the generation and row count an export holds.
+LOADS_PROPERTY = "branchmart.loads"
+
+
+def newest_loads(
+    raw: DataFrame, office: str = OFFICE, generation: str = GENERATION, limit: int = BROADCAST_ROW_LIMIT
+) -> DataFrame:
+    """One row per office with a non-null generation: ``office``, generation, ``rows`` of that load.
+
+    Computed once and held locally (one row per office, size-checked). The
+    row count reads only the office and generation columns of each office's
+    newest load, so a late re-delivery into that load also counts as a change.
+    """
+    maxima = max_generation(raw, (office,), generation)
+    pairs = pin_small(maxima.where(F.col("last_gen").isNotNull()).withColumnRenamed("last_gen", generation), limit)
+    if pairs is None:
+        raise ValueError(f"more than {limit} offices")
+    current = rows_at_newest(raw, pairs, (office,), generation, limit)
+    counts = current.groupBy(exact_col(current, office).alias(office)).agg(F.count(F.lit(1)).alias("rows"))
+    loads = pairs.join(counts, [office], "left").select(office, generation, F.coalesce("rows", F.lit(0)).alias("rows"))
+    pinned = pin_small(loads, limit)
+    if pinned is None:
+        raise ValueError(f"more than {limit} offices")
+    return pinned
+
+
+def _record_loads(spark: SparkSession, table: str, loads: DataFrame, office: str, generation: str) -> None:
+    held = {r[office]: [r[generation], r["rows"]] for r in loads.collect()}
+    for code in held:
+        if not code.replace("_", "").isalnum():
+            raise ValueError(f"office code {code!r} must be letters, digits or _")
+    text = json.dumps(held, sort_keys=True, separators=(",", ":"))
+    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{LOADS_PROPERTY}' = '{text}')")
+
+
+def recorded_loads(spark: SparkSession, table: str) -> dict[str, tuple[int, int]]:
+    """The loads an export says it holds: office -> (generation, rows); empty if it says nothing."""
+    for row in spark.sql(f"SHOW TBLPROPERTIES {table}").collect():
+        if row["key"] == LOADS_PROPERTY:
+            return {o: (g, n) for o, (g, n) in json.loads(row["value"]).items()}
+    return {}
+
+
+def export_snapshot(
+    spark: SparkSession,
+    raw: DataFrame,
+    table: str,
+    location: str,
+    office: str = OFFICE,
+    generation: str = GENERATION,
+) -> str:
+    """Export the mart of ``raw`` and record which load of each office it holds.
+
+    The mart is built from the same pinned (office, generation) pairs that are
+    recorded, so a load that lands while the export runs cannot slip in
+    unrecorded.
+    """
+    loads = newest_loads(raw, office, generation)
+    mart = consolidate(raw, office=office, generation=generation, newest=loads.select(office, generation))
+    export_mart(spark, mart, table, location)
+    _record_loads(spark, table, loads, office, generation)
+    return table
+
+
+def refresh_changed_offices(
+    spark: SparkSession,
+    raw: DataFrame,
+    table: str,
+    office: str = OFFICE,
+    generation: str = GENERATION,
+) -> list[str]:
+    """Refresh only the offices whose newest load differs from what the export holds.
+
+    An office changes when its newest generation or that load's row count
+    differs from the record, when it is new, or when it has no load any more
+    (its partition is then emptied). Raw loads are taken as append-only: a
+    load's rows may grow by late re-deliveries but are never edited in place.
+    Returns the refreshed office codes.
+    """
+    held = recorded_loads(spark, table)
+    loads = newest_loads(raw, office, generation)
+    current = {r[office]: (r[generation], r["rows"]) for r in loads.collect()}
+    changed = sorted({o for o, load in current.items() if held.get(o) != load} | (set(held) - set(current)))
+    if changed:
+        scoped = loads.where(F.col(office).isin(changed)).select(office, generation)
+        mart = consolidate(raw.where(exact_col(raw, office).isin(changed)), office=office, generation=generation, newest=scoped)
+        refresh_branches(spark, table, mart, changed)
+    _record_loads(spark, table, loads, office, generation)
+    return changed

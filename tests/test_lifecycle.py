@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 from branchmart.operators.snapshot import max_generation
 from branchmart.operators.stage import consolidate
 from branchmart.plans.views import Branch, add_branch, publish_views
-from branchmart.sources.export import export_mart, refresh_branches
+from branchmart.sources.export import (
+    export_mart,
+    export_snapshot,
+    recorded_loads,
+    refresh_branches,
+    refresh_changed_offices,
+)
 from branchmart.sources.landing import (
     LEDGER,
     create_raw_table,
@@ -216,3 +222,20 @@ def test_landing_stamps_later_than_rows_extracted_in_the_future(spark, scratch):
     latest = max(r["_airbyte_extracted_at"] for r in raw.collect())
     assert [r["_airbyte_generation_id"] for r in rows] == [2]
     assert rows[0]["_airbyte_extracted_at"] > latest
+
+
+def test_refresh_rewrites_only_offices_whose_newest_load_changed(spark, scratch):
+    ns = namespace()
+    first = [("A1", 1, "a", 1), ("B4", 1, "d", 1), ("C5", 1, "e", 1), ("C5", 1, None, 1)]
+    table = export_snapshot(spark, raw_rows(spark, first), f"{ns}.mart", f"{scratch}/export")
+    assert recorded_loads(spark, table) == {"A1": (1, 1), "B4": (1, 1), "C5": (1, 2)}
+    assert refresh_changed_offices(spark, raw_rows(spark, first), table) == []
+    # A1 gets a new load, C5 a late re-delivery into its newest load, C7 its first load.
+    later = first + [("A1", 2, "a2", 5), ("C5", 1, "e-late", 6), ("C7", 0, "n", 6)]
+    raw = raw_rows(spark, later)
+    untouched = sorted(os.listdir(f"{scratch}/export/kantor_id=B4"))
+    assert refresh_changed_offices(spark, raw, table) == ["A1", "C5", "C7"]
+    assert sorted(os.listdir(f"{scratch}/export/kantor_id=B4")) == untouched
+    got = bag(spark.table(table).select("k", "kantor_id").collect())
+    assert got == bag(consolidate(raw).select("k", "kantor_id").collect())
+    assert recorded_loads(spark, table)["A1"] == (2, 1)
