@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import collections
+import datetime as dt
 import tempfile
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from branchmart.operators.snapshot import generation_changes, late_rows
 from branchmart.operators.stage import consolidate, consolidate_branches
 from branchmart.sources.schemas import REGISTRY_RAW
 from branchmart.streaming.consolidate_stream import StreamingMart
@@ -89,3 +91,43 @@ def test_streaming_mart_equals_the_batch_mart_after_every_batch(spark, batches):
         seen.extend(rows)
         got = collections.Counter((r["k"], r["full_name"], r["kantor_id"]) for r in mart.read_output().collect())
         assert got == brute_force(seen)
+
+
+TIMED_ROWS = st.lists(
+    st.tuples(OFFICES, GENERATIONS, KEYS, st.integers(min_value=0, max_value=30)), max_size=25
+)
+
+
+def timed_frame(spark, rows):
+    data = [
+        (o, f"id-{i}", dt.datetime(2025, 1, 1) + dt.timedelta(days=d), "{}", g, i, k, "p")
+        for i, (o, g, k, d) in enumerate(rows)
+    ]
+    return spark.createDataFrame(data, SCHEMA)
+
+
+@SETTINGS
+@given(rows=TIMED_ROWS)
+def test_late_rows_and_generation_changes_match_brute_force(spark, rows):
+    raw = timed_frame(spark, rows)
+    newest, start, gens = {}, {}, collections.defaultdict(set)
+    for o, g, _, _ in rows:
+        if g is not None:
+            newest[o] = max(newest.get(o, g), g)
+            gens[o].add(g)
+    for o, g, _, d in rows:
+        if g is not None and g == newest[o]:
+            start[o] = min(start.get(o, d), d)
+    want_late = collections.Counter(
+        f"id-{i}" for i, (o, g, _, d) in enumerate(rows) if g is not None and g < newest[o] and d > start[o]
+    )
+    assert collections.Counter(r["_airbyte_raw_id"] for r in late_rows(raw).collect()) == want_late
+
+    want_changes = {}
+    for o, values in gens.items():
+        ordered = sorted(values, reverse=True)
+        new = {k for oo, g, k, _ in rows if oo == o and g == ordered[0] and k is not None}
+        prev = {k for oo, g, k, _ in rows if oo == o and len(ordered) > 1 and g == ordered[1] and k is not None}
+        want_changes[o] = (len(new - prev), len(prev - new), len(new & prev))
+    got = {r["office"]: (r["added"], r["removed"], r["kept"]) for r in generation_changes(raw).collect()}
+    assert got == want_changes
