@@ -22,6 +22,13 @@ run before; only when that table is missing (say, after the state folder
 was copied without it) are all earlier batches' tables merged. The
 per-office table is checked for size and broadcast. No payload row is
 shuffled: state rows are partitioned on write, not repartitioned.
+
+Why files and not Spark's managed state (``applyInPandasWithState``): the
+state of an office is its whole current snapshot, and keyed state would hold
+it under one key, on one task. A large office (a fifth of all rows) would then
+sit in one task's memory. State files partitioned by office and generation
+spread it over as many tasks as the data needs, and superseded generations are
+pruned from every read by their partition values.
 """
 
 from __future__ import annotations
