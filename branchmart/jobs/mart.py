@@ -25,7 +25,7 @@ from branchmart.plans.views import (
 )
 from branchmart.jobs.common import office_codes
 from branchmart.session import run_folder
-from branchmart.sources.export import export_mart as write_export
+from branchmart.sources.export import export_snapshot
 from branchmart.sources.landing import create_raw_table, land_generation as land_batch, read_raw
 
 RAW = "registry_raw"
@@ -117,10 +117,14 @@ def publish_mart_view(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def export_mart(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
-    """Materialize the mart as a table partitioned by ``kantor_id`` and read it back."""
+    """Materialize the mart as a table partitioned by ``kantor_id`` and read it back.
+
+    The export records which load of each office it holds, so later refreshes
+    can rewrite only the offices whose newest load changed.
+    """
     target = location or f"{run_folder(spark, 'export')}/mart"
     namespace = run_namespace("export")
-    table = write_export(spark, consolidate_frame(spark, tables_dir), f"{namespace}.mart", target)
+    table = export_snapshot(spark, read(spark, tables_dir, RAW), f"{namespace}.mart", target)
     return spark.table(table)
 
 
