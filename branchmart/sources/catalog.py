@@ -8,6 +8,7 @@ scan is an ordinary ``spark.read`` so filters and column pruning reach it.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -90,6 +91,27 @@ def table_location(spark: SparkSession, qualified: str) -> str:
     raise ValueError(f"{qualified} has no location")
 
 
+def jdbc_settings(environ: Mapping[str, str], prefix: str) -> tuple[str, dict[str, str]]:
+    """JDBC URL and connection properties taken from environment variables.
+
+    Reads ``<prefix>HOST``, ``<prefix>PORT`` (default 5432), ``<prefix>DBNAME``,
+    ``<prefix>USER`` and ``<prefix>PASSWORD``; the prefix is the caller's
+    choice, so credentials stay out of code and job arguments. Returns the
+    PostgreSQL URL and the properties for :func:`read_jdbc`.
+    """
+    missing = [f"{prefix}{n}" for n in ("HOST", "DBNAME", "USER", "PASSWORD") if not environ.get(f"{prefix}{n}")]
+    if missing:
+        raise KeyError(f"missing connection settings: {missing}")
+    port = environ.get(f"{prefix}PORT") or "5432"
+    url = f"jdbc:postgresql://{environ[prefix + 'HOST']}:{port}/{environ[prefix + 'DBNAME']}"
+    properties = {
+        "user": environ[f"{prefix}USER"],
+        "password": environ[f"{prefix}PASSWORD"],
+        "driver": "org.postgresql.Driver",
+    }
+    return url, properties
+
+
 def read_jdbc(
     spark: SparkSession,
     url: str,
