@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from branchmart.operators.snapshot import max_generation
 from branchmart.operators.stage import consolidate
 from branchmart.plans.views import Branch, add_branch, publish_views
+from branchmart.sources.catalog import register_external_table
 from branchmart.sources.export import (
     export_mart,
     export_snapshot,
@@ -239,3 +240,16 @@ def test_refresh_rewrites_only_offices_whose_newest_load_changed(spark, scratch)
     got = bag(spark.table(table).select("k", "kantor_id").collect())
     assert got == bag(consolidate(raw).select("k", "kantor_id").collect())
     assert recorded_loads(spark, table)["A1"] == (2, 1)
+
+
+def test_views_published_by_name_align_reordered_columns(spark, scratch):
+    ns = namespace()
+    a1 = spark.createDataFrame([("r1", None, "{}", 1, "a", "islam", "farmer")], "_airbyte_raw_id string, _airbyte_extracted_at timestamp, _airbyte_meta string, _airbyte_generation_id bigint, k string, religion string, occupation string")
+    c2 = spark.createDataFrame([("r2", None, "{}", 3, "b", "teacher", "hindu")], "_airbyte_raw_id string, _airbyte_extracted_at timestamp, _airbyte_meta string, _airbyte_generation_id bigint, k string, occupation string, religion string")
+    tables = []
+    for code, df in (("A1", a1), ("C2", c2)):
+        df.write.parquet(f"{scratch}/{code}")
+        tables.append(Branch(code, register_external_table(spark, f"{ns}.raw_{code.lower()}", f"{scratch}/{code}", df.schema)))
+    mart = publish_views(spark, tables, namespace=ns, by_name=True)
+    got = {r["kantor_id"]: (r["religion"], r["occupation"]) for r in spark.table(mart).collect()}
+    assert got == {"A1": ("islam", "farmer"), "C2": ("hindu", "teacher")}
