@@ -1,0 +1 @@
+"""Snapshot, staging, union and report operators over DataFrames."""

@@ -1,0 +1 @@
+"""Published views and checks of the offices' column listings."""

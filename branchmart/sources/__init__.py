@@ -1,0 +1 @@
+"""Declared tables, landing of new loads, export and refresh."""

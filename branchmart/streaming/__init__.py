@@ -1,0 +1 @@
+"""The mart kept current while raw rows arrive as a stream."""
