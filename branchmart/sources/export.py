@@ -37,8 +37,13 @@ def export_mart(spark: SparkSession, mart: DataFrame, table: str, location: str,
     """
     if spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static").lower() != "static":
         raise RuntimeError("a full export needs spark.sql.sources.partitionOverwriteMode=static")
-    if not spark.catalog.tableExists(table) and holds_files(spark, location):
-        raise RuntimeError(f"{location} already holds files that no export of {table} wrote; choose an empty location")
+    if not spark.catalog.tableExists(table):
+        if holds_files(spark, location):
+            raise RuntimeError(f"{location} already holds files that no export of {table} wrote; choose an empty location")
+    elif _layout(spark.table(table).schema, tag) != _layout(mart.schema, tag):
+        # The mart's columns changed: define the table anew over the same
+        # location (its files are replaced by this export anyway).
+        spark.sql(f"DROP TABLE {table}")
     register_external_table(spark, table, location, mart.schema, partitioned_by=(tag,))
     order = spark.table(table).columns
     (
@@ -48,6 +53,12 @@ def export_mart(spark: SparkSession, mart: DataFrame, table: str, location: str,
     return table
 
 
+def _layout(schema, tag: str) -> list[tuple[str, str]]:
+    """Data columns then the tag, as (name, type) pairs: the order a partitioned table stores."""
+    fields = [f for f in schema.fields if f.name != tag] + [f for f in schema.fields if f.name == tag]
+    return [(f.name, f.dataType.simpleString()) for f in fields]
+
+
 def refresh_branches(
     spark: SparkSession,
     table: str,

@@ -253,3 +253,14 @@ def test_views_published_by_name_align_reordered_columns(spark, scratch):
     mart = publish_views(spark, tables, namespace=ns, by_name=True)
     got = {r["kantor_id"]: (r["religion"], r["occupation"]) for r in spark.table(mart).collect()}
     assert got == {"A1": ("islam", "farmer"), "C2": ("hindu", "teacher")}
+
+
+def test_full_export_follows_new_mart_columns(spark, scratch):
+    ns = namespace()
+    raw = raw_rows(spark, [("A1", 1, "a", 1), ("B4", 1, "d", 1)])
+    table = export_mart(spark, consolidate(raw), f"{ns}.mart", f"{scratch}/export")
+    wider = raw.withColumn("notes", F.lit("n"))
+    export_mart(spark, consolidate(wider), table, f"{scratch}/export")
+    after = spark.table(table)
+    assert after.columns == consolidate(wider).columns
+    assert bag(after.select("k", "notes", "kantor_id").collect()) == bag([("a", "n", "A1"), ("d", "n", "B4")])
