@@ -9,9 +9,12 @@ Two layouts are supported:
 
 * one raw table per office (:func:`stage_branch`, :func:`consolidate_branches`):
   the newest generation is a scalar subquery per table, pushed into its scan;
+  the offices' column listing can be checked before any plan is built;
 * one shared raw table with an ``office`` column (:func:`consolidate`): one
-  grouped maximum for all offices and one broadcast semi join, so the table
-  is scanned once and payload rows never move between executors.
+  grouped maximum over two narrow columns for all offices, then a payload
+  scan limited by literal (office, generation) pairs to each office's newest
+  load and a broadcast semi join, so payload rows never move between
+  executors.
 """
 
 from __future__ import annotations
