@@ -10,7 +10,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from branchmart.operators.snapshot import generation_changes, late_rows
+from branchmart.operators.snapshot import generation_changes, landing_changes, late_rows, newest_load_accounting
 from branchmart.operators.stage import consolidate, consolidate_branches
 from branchmart.sources.schemas import REGISTRY_RAW
 from branchmart.streaming.consolidate_stream import StreamingMart
@@ -131,3 +131,32 @@ def test_late_rows_and_generation_changes_match_brute_force(spark, rows):
         want_changes[o] = (len(new - prev), len(prev - new), len(new & prev))
     got = {r["office"]: (r["added"], r["removed"], r["kept"]) for r in generation_changes(raw).collect()}
     assert got == want_changes
+
+
+LANDING = st.lists(st.tuples(OFFICES, KEYS), max_size=15)
+
+
+@SETTINGS
+@given(rows=ROWS, landing=LANDING)
+def test_landing_changes_and_newest_load_accounting_match_brute_force(spark, rows, landing):
+    raw = frame(spark, rows)
+    newest = {}
+    for o, g, _, _ in rows:
+        if g is not None:
+            newest[o] = max(newest.get(o, g), g)
+    current = [(o, k) for o, g, k, _ in rows if g is not None and g == newest[o]]
+    want_accounting = {
+        o: (g, sum(1 for oo, _ in current if oo == o), sum(1 for oo, k in current if oo == o and k is not None))
+        for o, g in newest.items()
+    }
+    got = {r["office"]: (r["last_gen"], r["newest_rows"], r["kept_rows"]) for r in newest_load_accounting(raw).collect()}
+    assert got == want_accounting
+
+    extract = spark.createDataFrame([(o, i, k) for i, (o, k) in enumerate(landing)], "office string, no_ bigint, k string")
+    want_changes = {}
+    for o in {o for o, _ in landing}:
+        new = {k for oo, k in landing if oo == o and k is not None}
+        old = {k for oo, k in current if oo == o and k is not None}
+        want_changes[o] = (len(new - old), len(old - new), len(new & old))
+    got = {r["office"]: (r["added"], r["removed"], r["kept"]) for r in landing_changes(raw, extract).collect()}
+    assert got == want_changes
