@@ -1,0 +1,19 @@
+"""Intermediate tables of a run, written to the shared folder of the cluster."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from branchmart.session import run_folder
+
+
+def saved(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as Parquet under the session's checkpoint folder and read it back.
+
+    Cuts the lineage: a lost executor costs the tasks it was running, not the
+    steps before them, and later passes read only the columns they need.
+    """
+    spark = df.sparkSession
+    folder = f"{run_folder(spark, purpose)}/table"
+    df.write.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
