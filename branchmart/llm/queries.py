@@ -10,7 +10,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from branchmart.llm import mixing, quality_ratio, sharding, url_rules
+from branchmart.llm import (
+    decontamination,
+    licenses,
+    mixing,
+    near_dedup,
+    quality_ratio,
+    quality_vote,
+    sharding,
+    training_order,
+    url_rules,
+)
+from branchmart.session import run_folder
 
 #: Hosts and paths of the site lists; the longest that fits a URL decides.
 SITE_RULES = [
@@ -67,3 +78,36 @@ def judge_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality_ratio.judge_documents(docs, ratios).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "score"
     )
+
+
+def find_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group of near duplicates of every document, and whether it is the one to keep."""
+    return near_dedup.near_duplicates(table(spark, tables_dir, "documents"))
+
+
+def find_benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold a passage of a benchmark item, with the item."""
+    return decontamination.benchmark_passages(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
+def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document; a fifth of the ids is held out from the labels."""
+    docs = table(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    labels = table(spark, tables_dir, "labels").where(~held_out).where("quality IS NOT NULL")
+    sample = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(quality_vote.SAMPLE)
+    labelled = docs.join(F.broadcast(sample.select("doc_id", F.col("quality").alias("label"))), "doc_id")
+    scored = quality_vote.score_documents(docs, quality_vote.fit_quality(labelled))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def find_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence notices in every document, with how much of the notice is there."""
+    return licenses.scan_licenses(table(spark, tables_dir, "documents"))
+
+
+def export_training_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents as fixed-stride token shards in a shuffled order; one row per sequence."""
+    folder = f"{run_folder(spark, 'training-order')}/shards"
+    uri = folder if "://" in folder or folder.startswith("file:") else f"file://{folder}"
+    return training_order.write_training_order(table(spark, tables_dir, "documents"), uri)
