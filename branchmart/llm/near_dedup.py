@@ -214,17 +214,28 @@ def _links_past_leaders(
 ) -> DataFrame:
     """Links between members of a bucket that its leader didn't bring together.
 
-    Large buckets are dealt into blocks, and every pair of blocks is a task of
-    its own, so no task holds more than two blocks.
+    Members outside the leader's group are compared with all others, those inside
+    it only with the ones outside. Both are dealt into blocks, and every pair of
+    blocks is a task of its own, so no task holds more than two blocks.
     """
-    members = shared.where("doc_id != leader and members > 2").join(groups, F.col("doc_id") == F.col("node"), "left")
-    members = members.select("band", "doc_id", "members", F.coalesce("component", "doc_id").alias("component"))
-    split = members.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    blocks = F.ceil(F.col("members") / block).cast("int")
-    dealt = members.join(split.select("band"), "band", "left_semi").withColumns(
-        {"blocks": blocks, "block": F.pmod(F.xxhash64("doc_id"), blocks).cast("int")}
+    members = shared.where("doc_id != leader and members > 2").join(groups, F.col("doc_id") == F.col("node"), "left").drop("node")
+    leaders = groups.withColumnRenamed("component", "leader_component")
+    members = members.join(leaders, F.col("leader") == F.col("node"), "left").select(
+        "band", "doc_id", F.coalesce("component", "doc_id").alias("component"),
+        F.coalesce(F.col("component") == F.col("leader_component"), F.lit(False)).alias("inside"),
     )
-    tiles = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+    counted = members.groupBy("band").agg(
+        F.count_if(~F.col("inside")).alias("rest"), F.count_if("inside").alias("led"),
+        F.min("component").alias("low"), F.max("component").alias("high"),
+    )
+    blocks = lambda n: F.ceil(F.col(n) / block).cast("int")
+    open_bands = counted.where("rest > 0 and low != high").select("band", blocks("rest").alias("rest"), blocks("led").alias("led"))
+    number = lambda n: F.pmod(F.xxhash64("doc_id"), F.greatest(F.col(n), F.lit(1))).cast("int")
+    dealt = members.join(open_bands, "band").withColumns({
+        "block": F.when(F.col("inside"), F.col("rest") + number("led")).otherwise(number("rest")),
+        "others": F.col("rest") + F.when(F.col("inside"), F.lit(0)).otherwise(F.col("led")),
+    })
+    tiles = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("others") - 1))).select(
         "band", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "doc_id", "component"
     )
     full = tiles.join(distinct.select("doc_id", "bands", "bits"), "doc_id").join(sets, "doc_id")
