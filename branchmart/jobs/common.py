@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import uuid
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from branchmart.operators.joins import pin_small
 from branchmart.sources.catalog import SourceGroup
 
 
@@ -27,8 +27,10 @@ def run_namespace(prefix: str) -> str:
 
 
 def office_codes(df: DataFrame, column: str = "office") -> list[str]:
-    """Distinct office codes of a table, sorted; one row per office, size-checked."""
-    pinned = pin_small(df.select(F.col(column)).where(F.col(column).isNotNull()).distinct())
-    if pinned is None:
-        raise ValueError("too many offices to publish one view each")
-    return sorted(r[0] for r in pinned.collect())
+    """Distinct office codes of a table, sorted; one row per office."""
+    return sorted(r[0] for r in df.select(F.col(column)).where(F.col(column).isNotNull()).distinct().collect())
+
+
+def folder_namespace(prefix: str, tables_dir: str) -> str:
+    """The catalog namespace of one tables folder, so that folders never share names."""
+    return f"{prefix}_{zlib.crc32(tables_dir.rstrip('/').encode()):08x}"

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from branchmart.jobs.common import read, run_namespace, tables
+from branchmart.jobs.common import folder_namespace, read, run_namespace, tables
 from branchmart.operators.stage import consolidate as consolidate_rows
 from branchmart.operators.stage import consolidate_as_of as consolidate_rows_as_of
 from branchmart.plans.views import (
@@ -70,18 +70,18 @@ FROM registry_landing WHERE office = 'C7' AND k IS NOT NULL
 
 
 def _raw_table(spark: SparkSession, tables_dir: str) -> str:
-    """The registry's raw table exposed in the catalog (namespace ``raw``)."""
-    return tables(tables_dir).register(spark, RAW, namespace="raw")
+    """The registry's raw table exposed in the catalog, in a namespace of its folder."""
+    return tables(tables_dir).register(spark, RAW, namespace=folder_namespace("raw", tables_dir))
 
 
 def consolidate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The consolidated mart, published as a live view and read back by name.
 
     The view is one statement: a grouped maximum per office and a broadcast
-    semi join, so each read scans the raw table once and moves no payload
+    semi join, so a read moves no payload
     row between executors; a newer load shows on the next read.
     """
-    view = publish_consolidated_view(spark, _raw_table(spark, tables_dir), namespace="analytics", name="mart")
+    view = publish_consolidated_view(spark, _raw_table(spark, tables_dir), namespace=folder_namespace("analytics", tables_dir), name="mart")
     return read_model(spark, view)
 
 
@@ -95,8 +95,8 @@ def consolidate_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stage_branch(spark: SparkSession, tables_dir: str, office: str = "A1") -> DataFrame:
-    """One office's staging view, published in ``analytics`` and read back."""
-    view = publish_staging_view(spark, Branch(office, _raw_table(spark, tables_dir), "office"))
+    """One office's staging view, published and read back by name."""
+    view = publish_staging_view(spark, Branch(office, _raw_table(spark, tables_dir), "office"), namespace=folder_namespace("analytics", tables_dir))
     return read_model(spark, view)
 
 
@@ -112,20 +112,25 @@ def publish_mart_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     table = _raw_table(spark, tables_dir)
     codes = office_codes(spark.table(table))
-    mart = publish_views(spark, [Branch(c, table, "office") for c in codes], namespace="analytics")
+    mart = publish_views(spark, [Branch(c, table, "office") for c in codes], namespace=folder_namespace("analytics", tables_dir))
     return read_model(spark, mart)
 
 
-def export_mart(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
+def export_mart(
+    spark: SparkSession, tables_dir: str, location: str | None = None, table: str | None = None
+) -> DataFrame:
     """Materialize the mart as a table partitioned by ``kantor_id`` and read it back.
 
+    A second export to the same location replaces the first. The table's name
+    follows from the location unless one is given; without a location, every
+    run writes a new export.
+
     The export records which load of each office it holds, so later refreshes
     can rewrite only the offices whose newest load changed.
     """
     target = location or f"{run_folder(spark, 'export')}/mart"
-    namespace = run_namespace("export")
-    table = export_snapshot(spark, read(spark, tables_dir, RAW), f"{namespace}.mart", target)
-    return spark.table(table)
+    name = table or f"{folder_namespace('export', target)}.mart"
+    return spark.table(export_snapshot(spark, read(spark, tables_dir, RAW), name, target))
 
 
 def land_generation(spark: SparkSession, tables_dir: str, batch_id: str = "next-extract") -> DataFrame:
@@ -147,10 +152,12 @@ def add_branch(spark: SparkSession, tables_dir: str, office: str = "C7") -> Data
     new office's extract is landed and the office appended to the list; the
     union check runs before the views are replaced.
     """
+    codes = office_codes(read(spark, tables_dir, RAW))
+    if office in codes:
+        raise ValueError(f"office {office!r} is already loaded")
     folder = run_folder(spark, "onboard")
     namespace = run_namespace("onboard")
     table = create_raw_table(spark, f"{namespace}.registry_raw", f"{folder}/registry_raw", initial=read(spark, tables_dir, RAW))
-    codes = office_codes(read(spark, tables_dir, RAW))
     branches = [Branch(c, table, "office") for c in codes]
     publish_views(spark, branches, namespace=namespace)
     extract = read(spark, tables_dir, LANDING).where(F.col("office") == office)

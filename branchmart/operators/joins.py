@@ -1,10 +1,9 @@
-"""Joins against small, size-checked tables.
+"""Joins against per-office tables whose rows are fixed at one moment.
 
-The only tables these jobs broadcast hold one row per office (or per office
-and generation). Their size is never assumed: :func:`pin_small` computes the
-table, checks its row count against a limit and only then turns it into a
-local relation that Spark broadcasts. Past the limit the caller falls back to
-a shuffle join, where adaptive execution splits skewed key partitions.
+These tables hold one row per office (or per office and generation).
+:func:`pin_small` computes such a table once. A small one becomes a local
+relation that Spark broadcasts; a larger one is checkpointed and joined as Spark
+sees fit. Either way its rows no longer change when a new load arrives.
 """
 
 from __future__ import annotations
@@ -14,22 +13,27 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from branchmart.session import checkpoint_root
+
 # One row of a per-office table is a code, a generation and a few numbers,
 # well under 100 bytes, so this bound keeps a broadcast below ~10 MB and the
 # rows the driver holds while checking it to a few tens of MB.
 BROADCAST_ROW_LIMIT = 100_000
 
 
-def pin_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame | None:
-    """Materialize ``df`` as a local relation if it has at most ``limit`` rows.
+def pin_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Compute ``df`` now; up to ``limit`` rows it is also marked for broadcasting.
 
-    Returns ``None`` when the table is larger; then nothing is kept on the
-    driver beyond ``limit + 1`` rows.
+    At most ``limit + 1`` rows reach the driver. A larger table is written to
+    the session's shared checkpoint folder.
     """
+    spark = df.sparkSession
     rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        return None
-    return df.sparkSession.createDataFrame(rows, schema=df.schema)
+    if len(rows) <= limit:
+        return F.broadcast(spark.createDataFrame(rows, schema=df.schema))
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+    return df.checkpoint()
 
 
 def join_small(
@@ -39,14 +43,12 @@ def join_small(
     how: str = "left_semi",
     limit: int = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
-    """Join ``left`` to a table expected to be small, broadcasting it only when checked.
+    """Join ``left`` to a table expected to be small, fixed now and broadcast only when checked.
 
     Keys are matched with ``=``, so NULL keys never match. Semi and anti joins
     keep ``left``'s column order (a join on named keys would move them first).
     """
-    pinned = pin_small(right, limit)
-    side = right if pinned is None else F.broadcast(pinned)
-    joined = left.join(side, list(keys), how)
+    joined = left.join(pin_small(right, limit), list(keys), how)
     if how.replace("_", "").lower() in ("leftsemi", "semi", "leftanti", "anti"):
         return joined.select(*[F.col("`" + c.replace("`", "``") + "`") for c in left.columns])
     return joined

@@ -21,10 +21,6 @@ from branchmart.operators.snapshot import OFFICE, generation_stats, max_generati
 from branchmart.session import checkpoint_root
 
 
-# Most row hashes a copy search broadcasts: 8 bytes each, so at most ~160 MB.
-HASH_SET_LIMIT = 20_000_000
-
-
 def hashable(col: Column, dt: T.DataType) -> Column:
     """``col`` with -0.0 turned into 0.0 at any depth.
 
@@ -57,16 +53,14 @@ def _has_float(dt: T.DataType) -> bool:
     return False
 
 
-def rows_with_repeated_hash(df: DataFrame, limit: int = HASH_SET_LIMIT) -> DataFrame | None:
-    """The rows of ``df`` whose whole-row hash occurs more than once; ``None`` if too many.
+def rows_with_repeated_hash(df: DataFrame) -> DataFrame:
+    """The rows of ``df`` whose whole-row hash occurs more than once.
 
     Copies always share a hash, so these rows hold every group of copies
     (plus, rarely, rows that only collide). Finding the repeated hashes
     shuffles 8 bytes per row instead of the row. That set is checkpointed to
     the session's shared checkpoint folder, so it is computed once and
-    survives the loss of an executor; it is counted, and broadcast only when
-    it has at most ``limit`` hashes. Past that ``None`` is returned and the
-    caller groups every row.
+    survives the loss of an executor. Spark picks the join by its size.
     """
     spark = df.sparkSession
     if not spark.sparkContext.getCheckpointDir():
@@ -80,11 +74,9 @@ def rows_with_repeated_hash(df: DataFrame, limit: int = HASH_SET_LIMIT) -> DataF
         .select("_row_hash")
         .checkpoint()
     )
-    if repeated.count() > limit:
-        return None
     return (
         df.withColumn("_row_hash", row_hash)
-        .join(F.broadcast(repeated), ["_row_hash"], "left_semi")
+        .join(repeated, ["_row_hash"], "left_semi")
         .drop("_row_hash")
     )
 
@@ -115,16 +107,14 @@ def approx_distinct_keys(mart: DataFrame, key: str = "k", tag: str = TAG, rsd: f
     )
 
 
-def repeated_rows(df: DataFrame, count_column: str = "copies", hash_limit: int = HASH_SET_LIMIT) -> DataFrame:
+def repeated_rows(df: DataFrame, count_column: str = "copies") -> DataFrame:
     """Distinct rows occurring two or more times, with their number of occurrences.
 
     Rows are equal when every column is equal, NULL equal to NULL, arrays and
     structs element by element. Only rows whose row hash repeats can be copies,
-    so when those hashes are few enough to broadcast, only those rows are
-    grouped on their full width (see :func:`rows_with_repeated_hash`).
+    so only those rows are grouped on their full width (see :func:`rows_with_repeated_hash`).
     """
-    candidates = rows_with_repeated_hash(df, hash_limit)
-    source = df if candidates is None else candidates
+    source = rows_with_repeated_hash(df)
     return (
         source.groupBy(*[source[quote(c)] for c in df.columns])
         .agg(F.count(F.lit(1)).alias(count_column))
@@ -215,8 +205,6 @@ def office_freshness(
     whole history.
     """
     newest = pin_small(max_generation(raw, (office,), generation))
-    if newest is None:
-        raise ValueError("too many offices for a freshness report")
     pairs = newest.where(F.col("last_gen").isNotNull()).withColumnRenamed("last_gen", generation)
     current = rows_at_newest(raw, pairs, (office,), generation)
     at = exact_col(current, extracted_at)

@@ -63,19 +63,20 @@ def rows_at_newest(
 ) -> DataFrame:
     """Rows of ``df`` whose (group, generation) is one of the pairs in ``newest``.
 
-    ``newest`` holds one row per group. When it fits the broadcast limit its
-    (group, generation) pairs also become a literal scan filter (skipping
-    older loads) and it is broadcast; otherwise the match is a shuffle semi
-    join.
+    ``newest`` holds one row per group and is fixed when this is called, whatever
+    its size. Its pairs also become a literal scan filter that skips older
+    loads, as long as there are few enough to spell out.
     """
     keys = [*by, generation]
     order = [quote(c) for c in df.columns]
     pinned = pin_small(newest.select(*[quote(k) for k in keys]), limit)
-    if pinned is None:
-        return df.join(newest.select(*[quote(k) for k in keys]), keys, "left_semi").select(*order)
-    pairs = [tuple(r) for r in pinned.collect()]
-    pruned = df.where(literal_filter(df, keys, pairs))
-    return pruned.join(F.broadcast(pinned), keys, "left_semi").select(*order)
+    return df.where(_pair_filter(df, keys, pinned)).join(pinned, keys, "left_semi").select(*order)
+
+
+def _pair_filter(df: DataFrame, keys: Sequence[str], pinned: DataFrame) -> Column:
+    """The literal filter for the rows of ``pinned``, or none where they are too many to list."""
+    pairs = [tuple(r) for r in pinned.select(*[quote(k) for k in keys]).limit(LITERAL_FILTER_LIMIT + 1).collect()]
+    return literal_filter(df, keys, pairs) if len(pairs) <= LITERAL_FILTER_LIMIT else F.lit(True)
 
 
 def literal_filter(df: DataFrame, keys: Sequence[str], tuples: Sequence[tuple]) -> Column:
@@ -212,17 +213,11 @@ def late_rows(
     )
     pinned = pin_small(starts, limit)
     gen, at = exact_col(df, generation), exact_col(df, extracted_at)
-    candidates = df.where(gen.isNotNull())
-    if pinned is None:
-        right = starts
-    else:
-        right = F.broadcast(pinned)
-        bounds = [r["_newest_start"] for r in pinned.collect() if r["_newest_start"] is not None]
-        if not bounds:
-            return df.where(F.lit(False)).select(exact_col(df, office), exact_col(df, raw_id), gen, at)
-        earliest = min(bounds)
-        candidates = candidates.where(at > F.lit(earliest.isoformat(sep=" ")).cast(df.schema[extracted_at].dataType))
-    joined = candidates.join(right, [office], "inner")
+    earliest = pinned.agg(F.min("_newest_start")).first()[0]
+    if earliest is None:
+        return df.where(F.lit(False)).select(exact_col(df, office), exact_col(df, raw_id), gen, at)
+    since = F.lit(earliest.isoformat(sep=" ")).cast(df.schema[extracted_at].dataType)
+    joined = df.where(gen.isNotNull() & (at > since)).join(pinned, [office], "inner")
     return joined.where((gen < F.col("_newest_gen")) & (at > F.col("_newest_start"))).select(
         exact_col(df, office), exact_col(df, raw_id), gen, at
     )
@@ -248,16 +243,13 @@ def generation_changes(
     rank = F.row_number().over(Window.partitionBy(office).orderBy(F.col(generation).desc()))
     pairs = gens.withColumn("_rank", rank).where(F.col("_rank") <= 2)
     pinned = pin_small(pairs, limit)
-    right = F.broadcast(pinned) if pinned is not None else pairs
-    offices = (pinned if pinned is not None else pairs).select(office).distinct()
+    offices = pinned.select(office).distinct()
     keyed = df.where(exact_col(df, key).isNotNull()).select(
         exact_col(df, office).alias(office), exact_col(df, generation).alias(generation), exact_col(df, key).alias("_key")
     )
-    if pinned is not None:
-        pairs = [(r[office], r[generation]) for r in pinned.collect()]
-        keyed = keyed.where(literal_filter(keyed, [office, generation], pairs))
     membership = (
-        keyed.join(right, [office, generation], "inner")
+        keyed.where(_pair_filter(keyed, [office, generation], pinned))
+        .join(pinned, [office, generation], "inner")
         .groupBy(office, "_key")
         .agg(
             F.max((F.col("_rank") == 1).cast("int")).alias("_in_new"),
@@ -293,7 +285,7 @@ def newest_load_accounting(
     One grouped aggregate over the newest load's rows, read with the literal
     pair filter, then a join with the one-row-per-office maxima.
     """
-    pairs = _newest_pairs(df, (office,), generation)
+    pairs = pin_small(_newest_pairs(df, (office,), generation), limit)
     current = rows_at_newest(df, pairs, (office,), generation, limit)
     k = exact_col(current, key)
     counts = current.groupBy(exact_col(current, office).alias(office)).agg(
@@ -328,10 +320,7 @@ def landing_changes(
     """
     batch = landing.select(exact_col(landing, office).alias(office)).distinct()
     pinned = pin_small(batch, limit)
-    if pinned is None:
-        raise ValueError(f"a landing batch may hold at most {limit} offices")
-    codes = sorted(r[office] for r in pinned.collect())
-    scoped = raw.where(exact_col(raw, office).isin(codes))
+    scoped = raw.join(pinned, exact_col(raw, office) == pinned[office], "left_semi")
     current = rows_at_newest(scoped, _newest_pairs(scoped, (office,), generation), (office,), generation, limit)
     old = current.where(exact_col(current, key).isNotNull()).select(
         exact_col(current, office).alias(office), exact_col(current, key).alias("_key"),
@@ -349,7 +338,7 @@ def landing_changes(
         F.sum(((F.col("_in_new") == 0) & (F.col("_in_old") == 1)).cast("long")).alias("removed"),
         F.sum(((F.col("_in_new") == 1) & (F.col("_in_old") == 1)).cast("long")).alias("kept"),
     )
-    return F.broadcast(pinned).join(counts, [office], "left").select(
+    return pinned.join(counts, [office], "left").select(
         office,
         F.coalesce("added", F.lit(0)).cast("long").alias("added"),
         F.coalesce("removed", F.lit(0)).cast("long").alias("removed"),

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from branchmart.functions.columns import LOADER_COLUMNS, TAG
 from branchmart.functions.types import integer_width, source_family
-from branchmart.operators.joins import pin_small
 
 REFERENCE_OFFICE = "A1"
 
@@ -64,6 +63,11 @@ def _first_message(cond, message) -> F.Column:
     return F.get(F.sort_array(picked), 0)["m"]
 
 
+def _names(column: str) -> F.Column:
+    """An office's column names in table order."""
+    return F.transform(F.sort_array(F.collect_list(F.struct("position", column))), lambda c: c[column])
+
+
 def validate_branch_schemas(
     columns: DataFrame,
     reference: str = REFERENCE_OFFICE,
@@ -84,11 +88,13 @@ def validate_branch_schemas(
         "position", F.col("column_name").alias("ref_name"), F.col("family").alias("ref_family")
     )
     ref_len = ref.agg(F.count(F.lit(1))).scalar()
+    ref_names = ref.agg(_names("ref_name")).scalar()
     compared = staged.join(F.broadcast(ref), ["position"], "left")
     type_clash = F.col("ref_family").isNotNull() & (F.col("family") != F.col("ref_family"))
     name_clash = F.col("ref_name").isNotNull() & (F.col("column_name") != F.col("ref_name"))
     per_office = compared.groupBy("office").agg(
         F.count(F.lit(1)).alias("staged_len"),
+        _names("column_name").alias("names"),
         _first_message(
             type_clash,
             F.format_string(
@@ -108,13 +114,19 @@ def validate_branch_schemas(
         F.sum(F.when(F.col("column_name") == key, 1).otherwise(0)).alias("_keys"),
         F.first(F.when(F.lower("column_name") == tag.lower(), F.col("column_name")), ignorenulls=True).alias("_tag"),
     )
-    report = per_office.join(facts, ["office"]).withColumn("ref_len", ref_len)
+    report = per_office.join(facts, ["office"]).withColumns({"ref_len": ref_len, "ref_names": ref_names})
+    extra = F.get(F.array_except("names", "ref_names"), 0)
+    missing = F.get(F.array_except("ref_names", "names"), 0)
     error = (
         F.when(F.col("_keys") != 1, F.format_string("no single column named exactly '%s'", F.lit(key)))
         .when(F.col("_tag").isNotNull(), F.format_string("payload already has column '%s'", F.col("_tag")))
         .when(
             F.col("staged_len") != F.col("ref_len"),
-            F.format_string("%d staged columns, %s has %d", F.col("staged_len"), F.lit(reference), F.col("ref_len")),
+            F.format_string(
+                "column '%s' is %s; %d staged columns, %s has %d", F.coalesce(extra, missing, F.lit("?")),
+                F.when(extra.isNotNull(), F.lit("extra")).otherwise(F.lit("missing")),
+                F.col("staged_len"), F.lit(reference), F.col("ref_len"),
+            ),
         )
         .when(F.col("type_reason").isNotNull(), F.col("type_reason"))
     )
@@ -153,12 +165,10 @@ def mart_schema(
     office.
     """
     report = validate_branch_schemas(columns, reference, deny=deny, tag=tag)
-    pinned = pin_small(report.where(F.col("status") != "error").select("office"))
-    if pinned is None:
-        raise BranchSchemaError("too many offices in the catalog listing")
-    passing = [r["office"] for r in pinned.collect()]
-    staged = staged_columns(columns, deny, tag).where(F.col("office").isin(passing))
-    ref = staged.where(F.col("office") == reference).select(
+    passing = [r["office"] for r in report.where(F.col("status") != "error").select("office").collect()]
+    everything = staged_columns(columns, deny, tag)
+    staged = everything.where(F.col("office").isin(passing))
+    ref = everything.where(F.col("office") == reference).select(
         "position",
         F.col("column_name").alias("ref_name"),
         F.col("data_type").alias("ref_type"),

@@ -42,8 +42,7 @@ class SourceGroup:
         """Expose a table in the catalog as ``namespace.name`` (an external table).
 
         Views over catalog tables see new rows on every read, which temp views
-        over a path do not. An existing external table pointing elsewhere is
-        re-pointed; a managed table of the same name is left alone and is an error.
+        over a path do not. A table of that name over another location is an error.
         """
         return register_external_table(spark, f"{namespace}.{name}", self.location(name), self.schemas[name])
 
@@ -55,18 +54,17 @@ def register_external_table(
     schema: T.StructType,
     partitioned_by: tuple[str, ...] = (),
 ) -> str:
-    """Create (or re-point) an external Parquet table over ``location``."""
+    """Create an external Parquet table over ``location``; a name never changes its location."""
     namespace, _, table = qualified.rpartition(".")
     if namespace:
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quote(namespace)}")
     if spark.catalog.tableExists(qualified):
-        info = spark.sql(f"DESCRIBE TABLE EXTENDED {qualified}").collect()
-        props = {r["col_name"]: r["data_type"] for r in info}
+        props = _table_details(spark, qualified)
         if props.get("Type", "").upper() != "EXTERNAL":
             raise RuntimeError(f"{qualified} exists and is not an external table")
         if props.get("Location", "").rstrip("/").removeprefix("file:") == location.rstrip("/").removeprefix("file:"):
             return qualified
-        spark.sql(f"DROP TABLE {qualified}")
+        raise RuntimeError(f"{qualified} already stands for {props.get('Location')}")
     columns = ", ".join(f"{quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
     parts = f" PARTITIONED BY ({', '.join(quote(p) for p in partitioned_by)})" if partitioned_by else ""
     target = ".".join(quote(p) for p in qualified.split("."))
@@ -85,10 +83,17 @@ def holds_files(spark: SparkSession, location: str) -> bool:
 
 def table_location(spark: SparkSession, qualified: str) -> str:
     """The storage location of a catalog table."""
-    for row in spark.sql(f"DESCRIBE TABLE EXTENDED {qualified}").collect():
-        if row["col_name"] == "Location":
-            return row["data_type"]
-    raise ValueError(f"{qualified} has no location")
+    details = _table_details(spark, qualified)
+    if "Location" not in details:
+        raise ValueError(f"{qualified} has no location")
+    return details["Location"]
+
+
+def _table_details(spark: SparkSession, qualified: str) -> dict[str, str]:
+    """What the catalog says of a table besides its columns."""
+    rows = [(r["col_name"], r["data_type"]) for r in spark.sql(f"DESCRIBE TABLE EXTENDED {qualified}").collect()]
+    heading = max(i for i, (name, _) in enumerate(rows) if name.startswith("# Detailed"))
+    return dict(rows[heading + 1 :])
 
 
 def jdbc_settings(environ: Mapping[str, str], prefix: str) -> tuple[str, dict[str, str]]:

@@ -50,9 +50,16 @@ def export_mart(spark: SparkSession, mart: DataFrame, table: str, location: str,
         mart.select(*[quote(c) for c in order])
         .write.insertInto(table, overwrite=True)
     )
+    spark.sql(f"ALTER TABLE {table} UNSET TBLPROPERTIES IF EXISTS ('{LOADS_PROPERTY}')")
     return table
 
 
+def _check_codes(codes: Sequence[str]) -> None:
+    for code in codes:
+        if not code.replace("_", "").isalnum():
+            raise ValueError(f"office code {code!r} must be letters, digits or _")
+
+
 def _layout(schema, tag: str) -> list[tuple[str, str]]:
     """Data columns then the tag, as (name, type) pairs: the order a partitioned table stores."""
     fields = [f for f in schema.fields if f.name != tag] + [f for f in schema.fields if f.name == tag]
@@ -82,9 +89,7 @@ def refresh_branches(
     go too.
     """
     codes = list(dict.fromkeys(offices))
-    for code in codes:
-        if not code.replace("_", "").isalnum():
-            raise ValueError(f"office code {code!r} must be letters, digits or _")
+    _check_codes(codes)
     _add_new_columns(spark, table, mart, tag)
     fields = [f for f in spark.table(table).schema.fields if f.name != tag]
     have = set(mart.columns)
@@ -93,8 +98,6 @@ def refresh_branches(
     ]
     selected = mart.where(F.col(quote(tag)).isin(codes))
     counts = pin_small(selected.groupBy(F.col(quote(tag)).alias(tag)).agg(F.count(F.lit(1)).alias("_rows")), limit)
-    if counts is None:
-        raise ValueError(f"a refresh may select at most {limit} offices")
     present = sorted(r[tag] for r in counts.collect())
     if present:
         (
@@ -140,22 +143,14 @@ def newest_loads(
     """
     maxima = max_generation(raw, (office,), generation)
     pairs = pin_small(maxima.where(F.col("last_gen").isNotNull()).withColumnRenamed("last_gen", generation), limit)
-    if pairs is None:
-        raise ValueError(f"more than {limit} offices")
     current = rows_at_newest(raw, pairs, (office,), generation, limit)
     counts = current.groupBy(exact_col(current, office).alias(office)).agg(F.count(F.lit(1)).alias("rows"))
     loads = pairs.join(counts, [office], "left").select(office, generation, F.coalesce("rows", F.lit(0)).alias("rows"))
-    pinned = pin_small(loads, limit)
-    if pinned is None:
-        raise ValueError(f"more than {limit} offices")
-    return pinned
+    return pin_small(loads, limit)
 
 
 def _record_loads(spark: SparkSession, table: str, loads: DataFrame, office: str, generation: str) -> None:
     held = {r[office]: [r[generation], r["rows"]] for r in loads.collect()}
-    for code in held:
-        if not code.replace("_", "").isalnum():
-            raise ValueError(f"office code {code!r} must be letters, digits or _")
     text = json.dumps(held, sort_keys=True, separators=(",", ":"))
     spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{LOADS_PROPERTY}' = '{text}')")
 
@@ -183,6 +178,7 @@ def export_snapshot(
     unrecorded.
     """
     loads = newest_loads(raw, office, generation)
+    _check_codes([r[office] for r in loads.select(office).collect()])
     mart = consolidate(raw, office=office, generation=generation, newest=loads.select(office, generation))
     export_mart(spark, mart, table, location)
     _record_loads(spark, table, loads, office, generation)
@@ -205,6 +201,9 @@ def refresh_changed_offices(
     Returns the refreshed office codes.
     """
     held = recorded_loads(spark, table)
+    if not held:
+        # An export of unknown loads: every office it holds counts as changed.
+        held = {r[0]: (None, None) for r in spark.table(table).select(TAG).distinct().collect()}
     loads = newest_loads(raw, office, generation)
     current = {r[office]: (r[generation], r["rows"]) for r in loads.collect()}
     changed = sorted({o for o, load in current.items() if held.get(o) != load} | (set(held) - set(current)))

@@ -7,7 +7,8 @@ Earlier generations are never touched.
 
 Restarts: a batch has an id. Before any data is written the generation
 chosen for each office is recorded in a small ledger; a rerun of the same
-batch reuses those numbers. Rows are written to the table's folder with
+batch reuses those numbers,
+unless another batch has landed under them since. Rows are written to the table's folder with
 dynamic partition overwrite, which replaces exactly the ``(office, new
 generation)`` partitions, so a rerun after a stop at any point rewrites the
 same partitions instead of adding a second copy. Only when the write has
@@ -28,7 +29,7 @@ from pyspark.sql.utils import AnalysisException
 
 from branchmart.functions.columns import EXTRACTED_AT, GENERATION, META, RAW_ID, quote
 from branchmart.operators.joins import BROADCAST_ROW_LIMIT, pin_small
-from branchmart.operators.snapshot import OFFICE
+from branchmart.operators.snapshot import OFFICE, literal_filter
 from branchmart.sources.catalog import register_external_table, table_location
 from branchmart.sources.schemas import REGISTRY_RAW
 
@@ -55,14 +56,14 @@ def create_raw_table(
 ) -> str:
     """Create the partitioned raw table at ``location``; optionally import existing loads.
 
-    Importing writes each task's rows into their ``(office, generation)``
-    folders directly, without a shuffle, so a large office does not funnel
-    through one task.
+    Rows are first brought together by load, so there are few files per load;
+    adaptive execution splits large loads over several tasks.
     """
     register_external_table(spark, table, location, schema, partitioned_by=RAW_PARTITIONS)
     if initial is not None:
         order = spark.table(table).columns
-        initial.select(*[quote(c) for c in order]).write.insertInto(table)
+        rows = initial.select(*[quote(c) for c in order]).hint("rebalance", *[F.col(c) for c in RAW_PARTITIONS])
+        rows.write.insertInto(table)
     return table
 
 
@@ -104,11 +105,12 @@ def land_generation(
     history = read_ledger(spark, ledger).where(F.col("batch_id") == batch_id)
     counts = extract.groupBy(OFFICE).agg(F.count(F.lit(1)).alias("rows"))
     batch_offices = pin_small(counts, limit)
-    if batch_offices is None:
-        raise ValueError(f"a landing batch may hold at most {limit} offices")
     wanted = {r[OFFICE]: r["rows"] for r in batch_offices.collect()}
 
-    states = {(r["office"], r["state"]): r["generation"] for r in history.collect()}
+    states: dict[tuple[str, str], int] = {}
+    for r in history.collect():
+        at = (r["office"], r["state"])
+        states[at] = max(r["generation"], states.get(at, r["generation"]))
     landed = {o for (o, s) in states if s == "landed"}
     planned = {o: g for (o, s), g in states.items() if s == "planned"}
 
@@ -116,7 +118,13 @@ def land_generation(
     for office in pending:
         if not office.replace("_", "").isalnum():
             raise ValueError(f"office code {office!r} must be letters, digits or _")
-    unplanned = [o for o in pending if o not in planned]
+    # A planned generation that readers already see was either landed by this batch
+    # just before it stopped, or taken by another batch since; then a new one is planned.
+    seen = _loaded_by(raw, {o: planned[o] for o in pending if o in planned})
+    done = [o for o, batches in seen.items() if batches == {batch_id}]
+    _record(spark, ledger, batch_id, [(o, planned[o], "landed", wanted[o]) for o in done])
+    pending = [o for o in pending if o not in done]
+    unplanned = [o for o in pending if o not in planned or o in seen]
     known: dict[str, int | None] = {}
     if unplanned:
         # Only partition columns are read, and only the batch's offices' partitions.
@@ -174,6 +182,20 @@ def land_generation(
     return landed.select(*[quote(c) for c in stored.columns])
 
 
+def _loaded_by(raw: DataFrame, generations: dict[str, int]) -> dict[str, set[str]]:
+    """For the given loads that hold rows: the batches that landed them."""
+    if not generations:
+        return {}
+    keys = [OFFICE, GENERATION]
+    rows = raw.where(literal_filter(raw, keys, list(generations.items())))
+    batch = F.get_json_object(META, "$.sync_id").alias("batch")
+    found: dict[str, set[str]] = {}
+    for r in rows.select(*keys, batch).distinct().collect():
+        if generations.get(r[OFFICE]) == r[GENERATION]:
+            found.setdefault(r[OFFICE], set()).add(r["batch"])
+    return found
+
+
 def gained_rows(raw_after: DataFrame, before: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Per office: rows and distinct generations above the office's newest before a landing.
 
@@ -182,8 +204,7 @@ def gained_rows(raw_after: DataFrame, before: DataFrame, limit: int = BROADCAST_
     from it gains every row it has.
     """
     pinned = pin_small(before.select(OFFICE, "last_gen"), limit)
-    right = F.broadcast(pinned) if pinned is not None else before.select(OFFICE, "last_gen")
-    joined = raw_after.join(right, [OFFICE], "left")
+    joined = raw_after.join(pinned, [OFFICE], "left")
     gen = F.col(GENERATION)
     new = joined.where(gen.isNotNull() & (F.col("last_gen").isNull() | (gen > F.col("last_gen"))))
     return new.groupBy(OFFICE).agg(

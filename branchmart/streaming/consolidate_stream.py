@@ -96,10 +96,7 @@ class StreamingMart:
             return self.spark.createDataFrame([], schema)
 
     def _pin(self, per_office: DataFrame) -> DataFrame:
-        pinned = pin_small(per_office.where(F.col("last_gen").isNotNull()), self.limit)
-        if pinned is None:
-            raise ValueError(f"streaming mart supports at most {self.limit} offices")
-        return pinned
+        return pin_small(per_office.where(F.col("last_gen").isNotNull()), self.limit)
 
     def _maxima_before(self, batch_id: int) -> DataFrame:
         """Each office's newest generation over the batches before ``batch_id``."""

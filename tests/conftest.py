@@ -1,7 +1,3 @@
-import collections
-import datetime as dt
-import decimal
-import math
 import os
 import sys
 import tempfile
@@ -11,6 +7,7 @@ import pytest
 ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 if ROOT not in sys.path:
     sys.path.insert(0, ROOT)
+os.environ["PYTHONPATH"] = os.pathsep.join([ROOT, *filter(None, [os.environ.get("PYTHONPATH")])])
 
 
 @pytest.fixture(scope="session")
@@ -39,24 +36,3 @@ def data_root():
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
-
-
-def canon(value):
-    if value is None:
-        return None
-    if hasattr(value, "asDict"):
-        return tuple(canon(v) for v in value)
-    if isinstance(value, dict):
-        return tuple(canon(v) for v in value.values())
-    if isinstance(value, (list, tuple)):
-        return tuple(canon(v) for v in value)
-    if isinstance(value, float):
-        return None if math.isnan(value) else round(value, 9)
-    if isinstance(value, (decimal.Decimal, dt.datetime)):
-        return value
-    return value
-
-
-def bag(rows):
-    """Rows as a multiset of canonical tuples (order-free, copies counted)."""
-    return collections.Counter(tuple(canon(v) for v in row) for row in rows)

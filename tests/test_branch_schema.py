@@ -19,7 +19,7 @@ from branchmart.plans.branch_schema import (
 from branchmart.plans.views import Branch, publish_views
 from branchmart.sources.catalog import register_external_table
 from branchmart.sources.schemas import BRANCH_COLUMNS
-from conftest import bag
+from row_bags import bag
 
 BASE = [
     ("_airbyte_raw_id", "character varying"),

@@ -8,7 +8,7 @@ import pytest
 
 from branchmart.__main__ import JOBS, run
 from branchmart.jobs import mart
-from conftest import bag
+from row_bags import bag
 
 
 def test_writes_the_job_result(spark, data_root, scratch):

@@ -11,7 +11,7 @@ import pytest
 
 from branchmart.jobs import mart, reports, schema, snapshots
 from branchmart.sources.schemas import REGISTRY_LANDING, REGISTRY_RAW
-from conftest import bag
+from row_bags import bag
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])

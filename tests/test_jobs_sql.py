@@ -13,7 +13,7 @@ import duckdb
 import pytest
 
 from branchmart.jobs import mart, reports, schema, snapshots
-from conftest import bag
+from row_bags import bag
 
 TABLES = ["registry_raw", "registry_landing", "office_directory", "load_log", "branch_columns"]
 

@@ -9,7 +9,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from branchmart.operators.snapshot import max_generation
+from branchmart.operators.snapshot import latest_snapshot, max_generation
 from branchmart.operators.stage import consolidate
 from branchmart.plans.views import Branch, add_branch, publish_views
 from branchmart.sources.catalog import register_external_table
@@ -30,7 +30,7 @@ from branchmart.sources.landing import (
 )
 from branchmart.sources.schemas import REGISTRY_LANDING, REGISTRY_RAW
 from branchmart.streaming.consolidate_stream import StreamingMart, start_streaming_mart
-from conftest import bag
+from row_bags import bag
 
 PAYLOAD = [f.name for f in REGISTRY_LANDING.fields if f.name not in ("office", "no_")]
 
@@ -122,9 +122,10 @@ def test_rerun_after_a_stop_loads_each_office_once(spark, scratch):
     extract = landing_rows(spark, [("A1", 1, "x"), ("A2", 1, "y"), ("A2", 2, "y2"), ("B4", 1, "w")])
     ledger = f"{scratch}/ledger"
     land_generation(spark, table, extract.where(F.col("office") == "A1"), "b1", ledger)
-    # A stop after A2's rows were written but before the ledger marked it landed.
+    # A stop after A2's rows were added but before the ledger marked it landed: the
+    # same batch lands with a ledger that is lost, and only its plan is known.
     spark.createDataFrame([("b1", "A2", 4, "planned", None, dt.datetime(2026, 1, 1))], LEDGER).write.mode("append").parquet(ledger)
-    land_generation(spark, table, extract.where(F.col("office") == "A2"), "b2-partial", f"{scratch}/other")
+    land_generation(spark, table, extract.where(F.col("office") == "A2"), "b1", f"{scratch}/lost-ledger")
     half = read_raw(spark, table).where("office = 'A2' AND _airbyte_generation_id = 4").count()
     assert half == 2
     land_generation(spark, table, extract, "b1", ledger)
@@ -135,6 +136,38 @@ def test_rerun_after_a_stop_loads_each_office_once(spark, scratch):
     assert {r["office"]: r["count"] for r in states} == {"A1": 1, "A2": 1, "B4": 1}
 
 
+def test_rerun_keeps_what_another_batch_landed_meanwhile(spark, scratch):
+    ns = namespace()
+    table = create_raw_table(spark, f"{ns}.raw", f"{scratch}/raw", initial=raw_rows(spark, BASE))
+    ledger = f"{scratch}/ledger"
+    # The first batch stops right after it has planned generation 3.
+    spark.createDataFrame([("b1", "A1", 3, "planned", None, dt.datetime(2026, 1, 1))], LEDGER).write.parquet(ledger)
+    land_generation(spark, table, landing_rows(spark, [("A1", 1, "second")]), "b2", ledger)
+    land_generation(spark, table, landing_rows(spark, [("A1", 1, "first")]), "b1", ledger)
+    land_generation(spark, table, landing_rows(spark, [("A1", 1, "first")]), "b1", ledger)
+    new = read_raw(spark, table).where("office = 'A1' AND _airbyte_generation_id >= 3")
+    assert bag(new.select("k", "_airbyte_generation_id").collect()) == bag([("second", 3), ("first", 4)])
+
+
+def test_snapshot_is_fixed_when_built_at_every_size(spark, scratch):
+    ns = namespace()
+    table = create_raw_table(spark, f"{ns}.raw", f"{scratch}/raw", initial=raw_rows(spark, BASE))
+    small, large = (latest_snapshot(read_raw(spark, table), limit=n) for n in (1000, 0))
+    before = bag(small.select("office", "k").collect())
+    land_generation(spark, table, landing_rows(spark, [("A1", 1, "new")]), "b1", f"{scratch}/ledger")
+    assert bag(small.select("office", "k").collect()) == bag(large.select("office", "k").collect()) == before
+
+
+def test_refresh_after_a_plain_export_leaves_no_stale_office(spark, scratch):
+    ns = namespace()
+    old = raw_rows(spark, [("A1", 1, "old", 1), ("B4", 1, "gone", 1)])
+    now = raw_rows(spark, [("A1", 1, "old", 1), ("A1", 2, "new", 1)])
+    table = export_snapshot(spark, now, f"{ns}.mart", f"{scratch}/export")
+    export_mart(spark, consolidate(old), table, f"{scratch}/export")
+    assert refresh_changed_offices(spark, now, table) == ["A1", "B4"]
+    assert bag(spark.table(table).select("k").collect()) == bag([("new",)])
+
+
 def test_export_replaces_and_refresh_rewrites_only_selected_offices(spark, scratch):
     ns = namespace()
     old = raw_rows(spark, [("A1", 1, "a", 1), ("B4", 1, "d", 1), ("C5", 1, "e", 1)])

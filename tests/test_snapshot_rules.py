@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from branchmart.operators.snapshot import (
 from branchmart.operators.stage import consolidate, consolidate_branches, stage_branch
 from branchmart.plans.views import Branch, publish_consolidated_view, publish_views
 from branchmart.sources.catalog import register_external_table
-from conftest import bag
+from row_bags import bag
 
 SCHEMA = "office string, _airbyte_raw_id string, _airbyte_extracted_at timestamp_ntz, _airbyte_meta string, _airbyte_generation_id bigint, No_ bigint, K string, segment string"
 
@@ -65,12 +67,13 @@ def test_view_forms(spark, scratch, case):
     rows, expected = CASES[case]
     raw = raw_frame(spark, rows)
     raw.write.parquet(f"{scratch}/raw")
-    table = register_external_table(spark, "rules.raw", f"{scratch}/raw", raw.schema)
-    single = publish_consolidated_view(spark, table, namespace="rules", name="mart_one", key="K")
+    namespace = f"rules_{uuid.uuid4().hex[:8]}"
+    table = register_external_table(spark, f"{namespace}.raw", f"{scratch}/raw", raw.schema)
+    single = publish_consolidated_view(spark, table, namespace=namespace, name="mart_one", key="K")
     assert key_bag(spark.table(single)) == bag(expected)
     if rows:
         offices = sorted({o for o, _, _ in rows})
-        mart = publish_views(spark, [Branch(o, table, "office") for o in offices], namespace="rules", key="K")
+        mart = publish_views(spark, [Branch(o, table, "office") for o in offices], namespace=namespace, key="K")
         assert key_bag(spark.table(mart)) == bag(expected)
 
 
