@@ -27,6 +27,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "stage_branch": mart.stage_branch,
     "publish_mart_view": mart.publish_mart_view,
     "export_mart": mart.export_mart,
+    "refresh_export": mart.refresh_export,
     "land_generation": mart.land_generation,
     "add_branch": mart.add_branch,
     "source_scan": snapshots.source_scan,

@@ -25,7 +25,8 @@ from branchmart.plans.views import (
 )
 from branchmart.jobs.common import office_codes
 from branchmart.session import run_folder
-from branchmart.sources.export import export_snapshot
+from branchmart.sources.catalog import table_location
+from branchmart.sources.export import export_snapshot, refresh_branches, refresh_changed_offices
 from branchmart.sources.landing import create_raw_table, land_generation as land_batch, read_raw
 
 RAW = "registry_raw"
@@ -133,12 +134,32 @@ def export_mart(
     return spark.table(export_snapshot(spark, read(spark, tables_dir, RAW), name, target))
 
 
-def land_generation(spark: SparkSession, tables_dir: str, batch_id: str = "next-extract") -> DataFrame:
+def refresh_export(spark: SparkSession, tables_dir: str, table: str, offices: tuple[str, ...] = ()) -> DataFrame:
+    """Refresh an existing export, by name, from the current raw rows; return the export.
+
+    Only the given offices are rewritten or, without any, those whose newest
+    load differs from the one the export holds.
+    """
+    raw = read(spark, tables_dir, RAW)
+    if offices:
+        refresh_branches(spark, table, consolidate_rows(raw.where(F.col("office").isin(list(offices)))), offices)
+    else:
+        refresh_changed_offices(spark, raw, table)
+    return spark.table(table)
+
+
+def land_generation(
+    spark: SparkSession, tables_dir: str, batch_id: str = "next-extract", raw_table: str | None = None
+) -> DataFrame:
     """Land every office's next sheet extract as one new generation; return the new rows.
 
-    The registry's raw loads are first imported into a partitioned raw table
-    of this run (by office and generation); the landing then appends to it.
+    With ``raw_table``, the rows are added to that partitioned raw table, and the
+    record of landed batches is kept beside its folder. Without it, the
+    registry's raw loads are first imported into a raw table of this run.
     """
+    if raw_table:
+        ledger = f"{table_location(spark, raw_table).rstrip('/')}-ledger"
+        return land_batch(spark, raw_table, read(spark, tables_dir, LANDING), batch_id, ledger)
     folder = run_folder(spark, "land")
     namespace = run_namespace("land")
     table = create_raw_table(spark, f"{namespace}.registry_raw", f"{folder}/registry_raw", initial=read(spark, tables_dir, RAW))

@@ -8,16 +8,19 @@ with them.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from branchmart.functions.columns import require_not_null as keep_present
 from branchmart.functions.columns import star_except as drop_loader_columns
 from branchmart.functions.columns import tag
-from branchmart.jobs.common import read
+from branchmart.jobs.common import folder_namespace, read
 from branchmart.operators import snapshot as ops
 from branchmart.operators.profile import generation_history as history
 from branchmart.session import run_folder
+from branchmart.sources.catalog import register_external_table
 
 RAW = "registry_raw"
 
@@ -200,14 +203,15 @@ def tag_branch(spark: SparkSession, tables_dir: str, office: str = "B3") -> Data
 def dropped_null_key_rows(spark: SparkSession, tables_dir: str, review_location: str | None = None) -> DataFrame:
     """Newest-generation rows with a NULL key: what the mart drops, kept for review.
 
-    The rows are written as a Parquet review table (by default in a new
-    folder under the session's checkpoint root) and read back from it. A given
-    ``review_location`` must not exist yet: nothing there is replaced.
+    Every run writes a review table of its own beside the mart's views, named in
+    the catalog (by default in a new folder under the session's checkpoint
+    root), and reads it back. A given ``review_location`` must not exist yet.
     """
     rows = ops.newest_rows_with_null_key(read(spark, tables_dir, RAW))
     location = review_location or f"{run_folder(spark, 'review')}/dropped_null_key_rows"
     rows.write.mode("errorifexists").parquet(location)
-    return spark.read.schema(rows.schema).parquet(location)
+    name = f"{folder_namespace('analytics', tables_dir)}.dropped_null_key_rows_{uuid.uuid4().hex[:10]}"
+    return spark.table(register_external_table(spark, name, location, rows.schema))
 
 
 def late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

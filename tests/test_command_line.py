@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 import pytest
 
 from branchmart.__main__ import JOBS, run
 from branchmart.jobs import mart
+from branchmart.jobs.common import read
+from branchmart.sources.landing import create_raw_table
 from row_bags import bag
 
 
@@ -34,3 +37,31 @@ def test_job_parameters_are_typed_like_the_defaults(spark, data_root, capsys):
     assert [r["office"] for r in office.collect()] == ["C5"]
     with pytest.raises(SystemExit, match="unknown parameter"):
         run(spark, ["top_keys_in_mart", "--tables", tables, "--param", "limit=3"])
+
+
+def test_landing_and_refresh_work_on_existing_tables(spark, data_root, scratch, capsys):
+    tables, name = os.path.join(data_root, "sf0.001"), f"t_{uuid.uuid4().hex[:8]}"
+    table = create_raw_table(spark, f"{name}.raw", f"{scratch}/raw", initial=read(spark, tables, "registry_raw"))
+    before = spark.table(table).where("office = 'A1'").select("_airbyte_generation_id").distinct().count()
+    for batch in ("one", "two"):
+        run(spark, ["land_generation", "--tables", tables, "--param", f"batch_id={batch}", "--param", f"raw_table={table}"])
+    after = spark.table(table).where("office = 'A1'").select("_airbyte_generation_id").distinct().count()
+    assert after == before + 2
+    export = mart.export_mart(spark, tables, f"{scratch}/export", f"{name}.mart")
+    again = mart.export_mart(spark, tables, f"{scratch}/export", f"{name}.mart")
+    assert export.count() == again.count()
+    run(spark, ["refresh_export", "--tables", tables, "--param", f"table={name}.mart", "--param", "offices=A1,B4"])
+    assert bag(spark.table(f"{name}.mart").collect()) == bag(mart.consolidate_frame(spark, tables).select(*again.columns).collect())
+
+
+def test_onboarding_a_loaded_office_changes_nothing(spark, data_root):
+    with pytest.raises(ValueError, match="already loaded"):
+        mart.add_branch(spark, os.path.join(data_root, "sf0.001"), office="A1")
+
+
+def test_a_view_keeps_its_folder_when_jobs_run_on_another(spark, data_root):
+    small, large = (os.path.join(data_root, d) for d in ("sf0.001", "sf0.01"))
+    view = mart.consolidate(spark, small)
+    rows = view.count()
+    mart.stage_branch(spark, large)
+    assert mart.consolidate(spark, large).count() > rows == mart.consolidate(spark, small).count()
