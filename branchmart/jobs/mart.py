@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from branchmart.jobs.common import folder_namespace, read, run_namespace, tables
 from branchmart.operators.stage import consolidate as consolidate_rows
 from branchmart.operators.stage import consolidate_as_of as consolidate_rows_as_of
+from branchmart.plans.branch_schema import require_valid_branches, validate_branch_schemas
 from branchmart.plans.views import (
     Branch,
     add_branch as add_to_views,
@@ -106,11 +107,15 @@ def consolidate_as_of(spark: SparkSession, tables_dir: str, cutoff: str = "2026-
     return consolidate_rows_as_of(read(spark, tables_dir, RAW), cutoff)
 
 
-def publish_mart_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+def publish_mart_view(spark: SparkSession, tables_dir: str, check_columns: bool = False) -> DataFrame:
     """Publish one staging view per office and the mart view over them; read the mart.
 
-    Offices are those present in the raw table, in code order.
+    Offices are those present in the raw table, in code order. With
+    ``check_columns`` the offices' column listings are checked first, and the
+    job stops before it reads any row if one of them cannot join the mart.
     """
+    if check_columns:
+        require_valid_branches(validate_branch_schemas(read(spark, tables_dir, "branch_columns")))
     table = _raw_table(spark, tables_dir)
     codes = office_codes(spark.table(table))
     mart = publish_views(spark, [Branch(c, table, "office") for c in codes], namespace=folder_namespace("analytics", tables_dir))

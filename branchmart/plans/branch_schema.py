@@ -144,7 +144,7 @@ def require_valid_branches(report: DataFrame) -> None:
 
     The report has one row per office, so its errors are collected whole.
     """
-    bad = report.where(F.col("status") == "error").select("office", "reason").collect()
+    bad = report.where(F.col("status") == "error").select("office", "reason").orderBy("office").collect()
     if bad:
         detail = "; ".join(f"{r['office']}: {r['reason']}" for r in bad)
         raise BranchSchemaError(f"offices cannot join the mart: {detail}")

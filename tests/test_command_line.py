@@ -10,6 +10,7 @@ import pytest
 from branchmart.__main__ import JOBS, run
 from branchmart.jobs import mart
 from branchmart.jobs.common import read
+from branchmart.plans.branch_schema import BranchSchemaError
 from branchmart.sources.landing import create_raw_table
 from row_bags import bag
 
@@ -65,3 +66,9 @@ def test_a_view_keeps_its_folder_when_jobs_run_on_another(spark, data_root):
     rows = view.count()
     mart.stage_branch(spark, large)
     assert mart.consolidate(spark, large).count() > rows == mart.consolidate(spark, small).count()
+
+
+def test_publishing_stops_on_a_bad_column_listing(spark, data_root):
+    tables = os.path.join(data_root, "sf0.001")
+    with pytest.raises(BranchSchemaError, match="B1: column '_airbyte_loaded_at' is extra.*B2: column 'notes' is extra"):
+        run(spark, ["publish_mart_view", "--tables", tables, "--param", "check_columns=1"])
