@@ -22,7 +22,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -196,6 +196,24 @@ def _loaded_by(raw: DataFrame, generations: dict[str, int]) -> dict[str, set[str
     return found
 
 
+def expire_generations(spark: SparkSession, table: str, keep: int = 2) -> DataFrame:
+    """Keep only the newest ``keep`` loads of each office in the raw table; return the table.
+
+    Older loads and rows without a generation leave the table partition by
+    partition, so no row that stays is read or written, and a stopped run is
+    finished by the next one. Their files stay for the storage's own clean-up.
+    """
+    if keep < 1:
+        raise ValueError("at least one load of each office must stay")
+    loads = spark.table(table).select(*RAW_PARTITIONS).distinct()
+    newest_first = Window.partitionBy(OFFICE).orderBy(F.col(GENERATION).desc_nulls_last())
+    old = loads.withColumn("_rank", F.row_number().over(newest_first)).where((F.col("_rank") > keep) | F.col(GENERATION).isNull())
+    for r in old.collect():
+        generation = "NULL" if r[GENERATION] is None else r[GENERATION]
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({quote(OFFICE)} = '{r[OFFICE]}', {quote(GENERATION)} = {generation})")
+    return read_raw(spark, table)
+
+
 def gained_rows(raw_after: DataFrame, before: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Per office: rows and distinct generations above the office's newest before a landing.
 

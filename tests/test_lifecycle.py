@@ -23,6 +23,7 @@ from branchmart.sources.export import (
 from branchmart.sources.landing import (
     LEDGER,
     create_raw_table,
+    expire_generations,
     gained_rows,
     land_generation,
     read_ledger,
@@ -158,6 +159,16 @@ def test_snapshot_is_fixed_when_built_at_every_size(spark, scratch):
     assert bag(small.select("office", "k").collect()) == bag(large.select("office", "k").collect()) == before
 
 
+def test_expiry_keeps_the_newest_loads_and_the_mart(spark, scratch):
+    rows = [*BASE, ("A1", 10, "e", 1), ("A1", None, "f", 1), ("B4", None, "g", 1)]
+    table = create_raw_table(spark, f"{namespace()}.raw", f"{scratch}/raw", initial=raw_rows(spark, rows))
+    mart = bag(consolidate(read_raw(spark, table)).select("k").collect())
+    for _ in range(2):
+        left = expire_generations(spark, table, keep=2)
+        assert bag(left.select("office", "k").collect()) == bag([("A1", "e"), ("A1", "b"), ("A2", "c"), ("B4", "d"), ("B4", None)])
+    assert bag(consolidate(left).select("k").collect()) == mart
+
+
 def test_refresh_after_a_plain_export_leaves_no_stale_office(spark, scratch):
     ns = namespace()
     old = raw_rows(spark, [("A1", 1, "old", 1), ("B4", 1, "gone", 1)])
