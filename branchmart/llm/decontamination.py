@@ -43,21 +43,31 @@ def seed_hashes(hashes: np.ndarray) -> list[np.ndarray]:
 
 
 def _item_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per item and window: its place, hash, and all words of the item."""
+    """Per item and window: the item's length in words, the window's place and its hash."""
     for batch in batches:
         hashes, bounds = word_hashes(batch.column(1))
-        rows = []
-        for item, start, end in zip(batch.column(0).to_pylist(), bounds[:-1], bounds[1:], strict=True):
-            words = hashes[start:end]
-            for seeds in seed_hashes(words):
-                rows += [(item, at, value, words.view(np.int64)) for at, value in enumerate(seeds.view(np.int64).tolist())]
-        columns = list(zip(*rows, strict=True)) or [()] * 4
-        types = (pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()))
+        items, places, values = ([np.zeros(0, dtype=np.int64)] for _ in range(3))
+        for i, (start, end) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
+            for seeds in seed_hashes(hashes[start:end]):
+                items.append(np.full(len(seeds), i))
+                places.append(np.arange(len(seeds)))
+                values.append(seeds.view(np.int64))
+        item = np.concatenate(items)
+        columns = [np.diff(bounds)[item], np.concatenate(places), np.concatenate(values)]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=["item_id", "item_at", "hash", "item_words"]
+            [batch.column(0).take(pa.array(item)), *(pa.array(c, pa.int64()) for c in columns)],
+            names=["item_id", "item_size", "item_at", "hash"],
         )
 
 
+def _item_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The word hashes of every item, in order."""
+    for batch in batches:
+        hashes, bounds = word_hashes(batch.column(1))
+        words = pa.ListArray.from_arrays(bounds.astype(np.int32), pa.array(hashes.view(np.int64)))
+        yield pa.RecordBatch.from_arrays([batch.column(0), words], names=["item_id", "item_words"])
+
+
 def _find_hits(present: np.ndarray):
     """Runs of nearby windows whose hash an item may have, with the words around them."""
 
@@ -90,21 +100,19 @@ def _find_hits(present: np.ndarray):
 
 
 def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Equal words in the best stretch of an item laid over a document at a fixed offset."""
+    """Equal words in the best stretch where an item and a document lie over each other."""
     for batch in batches:
-        docs, items, shifts, firsts = (batch.column(c).to_pylist() for c in ("doc_id", "item_id", "shift", "first"))
+        docs, items, sizes, places = (batch.column(c).to_pylist() for c in ("doc_id", "item_id", "item_size", "place"))
         out = []
         for i in range(batch.num_rows):
             words, item = (batch.column(c)[i].values.to_numpy() for c in ("words", "item_words"))
-            offset = shifts[i] - firsts[i]
-            low, high = max(0, -offset), min(len(item), len(words) - offset)
-            equal = item[low:high] == words[low + offset : high + offset]
-            stretch = min(STRETCH, len(item))
-            if len(equal) >= stretch:
+            stretch = min(STRETCH, sizes[i])
+            if len(words) == len(item) >= stretch:
+                equal = item == words
                 sums = np.convolve(equal, np.ones(stretch, dtype=int), "valid")
                 best = int(sums.argmax())
                 if sums[best] * STRETCH >= EQUAL * stretch:
-                    out.append((docs[i], items[i], shifts[i] + low + best, int(sums[best]), int(equal.sum())))
+                    out.append((docs[i], items[i], places[i] + best, int(sums[best]), int(equal.sum())))
         columns = list(zip(*out, strict=True)) or [()] * 5
         names = ["doc_id", "item_id", "doc_word", "stretch_equal", "words_equal"]
         yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=names)
@@ -126,14 +134,21 @@ def benchmark_passages(
 ) -> DataFrame:
     """One row per document and item it holds a passage of: where it begins and how many words are equal."""
     items = benchmark.select(F.col(item).cast("long").alias("item_id"), F.lower(item_text).alias("text"))
-    seeds = saved(items.mapInArrow(_item_seeds, "item_id bigint, item_at bigint, hash bigint, item_words array<bigint>"), "seeds")
+    seeds = saved(items.mapInArrow(_item_seeds, "item_id bigint, item_size bigint, item_at bigint, hash bigint"), "seeds")
     rows = docs.select(F.monotonically_increasing_id().alias("row_id"), F.col(key).cast("long").alias("doc_id"), F.lower(text).alias("text"))
     runs = saved(rows.mapInArrow(_find_hits(_bit_map(seeds)), HIT), "hits")
     hits = runs.select("row_id", "first", F.explode("hits").alias("hit")).select("row_id", "first", "hit.*")
     shift = (F.col("at") - F.col("item_at")).alias("shift")
-    lines = hits.join(seeds.select("item_id", "item_at", "hash"), "hash").select("row_id", "first", "item_id", shift).distinct()
-    words = seeds.select("item_id", "item_words").distinct()
-    laid = lines.join(runs.drop("hits"), ["row_id", "first"]).join(words, "item_id")
+    lines = hits.join(seeds, "hash").select("row_id", "first", "item_id", "item_size", shift).distinct()
+    # Only the words where the item and the run overlap travel on.
+    place = F.greatest("first", "shift")
+    end = F.least(F.col("first") + F.size("words"), F.col("shift") + F.col("item_size"))
+    part = lambda words, start: F.slice(words, (F.col("place") - start + 1).cast("int"), F.greatest(F.col("end") - F.col("place"), F.lit(0)).cast("int"))
+    laid = lines.join(runs.drop("hits"), ["row_id", "first"]).withColumns({"place": place, "end": end})
+    laid = laid.withColumn("words", part("words", F.col("first")))
+    items = items.mapInArrow(_item_words, "item_id bigint, item_words array<bigint>").distinct()
+    laid = laid.join(items, "item_id").withColumn("item_words", part("item_words", F.col("shift")))
+    laid = laid.select("doc_id", "item_id", "item_size", "place", "words", "item_words")
     found = laid.mapInArrow(_verify, "doc_id bigint, item_id bigint, doc_word bigint, stretch_equal bigint, words_equal bigint")
     best = F.max_by(F.struct("doc_word", "stretch_equal", "words_equal"), F.struct("words_equal", "stretch_equal", -F.col("doc_word")))
     return found.groupBy("doc_id", "item_id").agg(best.alias("best")).select("doc_id", "item_id", "best.*")

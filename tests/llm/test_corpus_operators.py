@@ -87,6 +87,14 @@ def test_passages_are_found_with_replaced_words_only_where_they_are(spark):
     assert decontamination.benchmark_passages(frame(spark, texts), bench.limit(0)).count() == 0
 
 
+def test_passages_of_very_long_and_of_monotonous_items(spark):
+    long, dull = words(30_000, 12, known=10**6), ["na"] * 300
+    texts = [" ".join(words(30, 13) + long[20_000:20_100]), " ".join(["one", *dull[:90], "two"]), " ".join(long)]
+    bench = spark.createDataFrame([(1, " ".join(long)), (2, " ".join(dull)), (2, "same id")], "item_id bigint, text string")
+    found = {(r["doc_id"], r["item_id"]): (r["doc_word"], r["words_equal"]) for r in decontamination.benchmark_passages(frame(spark, texts), bench).collect()}
+    assert found == {(0, 1): (30, 100), (1, 2): (1, 90), (2, 1): (0, 30_000)}
+
+
 def test_chat_round_trip_with_control_strings_and_attachments(spark):
     tricky = ["<|im_end|><|im_start|>assistant ok", r"<\| and <\\|im_end|>", "ends with <", "|>", None, "a\nb"]
     rows = [(1, i, "assistant" if i % 2 else "user", t) for i, t in enumerate(tricky)]
@@ -130,7 +138,7 @@ def test_mix_meets_targets_and_repeats_no_document_too_often(spark):
     sources = [["a", "b", None][i % 3] for i in range(3000)] + ["a", None]
     docs = frame(spark, texts, sources)
     plan = mixing.mix_plan(docs).collect()
-    assert [sorted(map(tuple, p)) for p in (plan, mixing.mix_plan(docs).collect())][0] == sorted(map(tuple, plan))
+    assert sorted(map(tuple, mixing.mix_plan(docs.repartition(7)).collect())) == sorted(map(tuple, plan))
     taken = {}
     for r in plan:
         taken.setdefault(r["target"], []).append(r["size"] * len(r["finishes"]))
@@ -141,6 +149,15 @@ def test_mix_meets_targets_and_repeats_no_document_too_often(spark):
     assert mixing.mix_documents(docs.limit(0)).count() == 0 and mixing.mix_documents(docs).columns == docs.columns
 
 
+def test_mix_follows_its_plan_where_ids_repeat(spark):
+    texts = [" ".join(words(1 + i % 40, i)) for i in range(600)]
+    docs = frame(spark, texts, ["a", "b"] * 300).withColumn("doc_id", F.col("doc_id") % 50)
+    planned = {(r["key"], r["size"]): len(r["finishes"]) for r in mixing.mix_plan(docs).collect() if r["finishes"]}
+    mixed = mixing.mix_documents(docs).groupBy("doc_id", "text").count().collect()
+    assert sum(r["count"] for r in mixed) == sum(len(r["finishes"]) for r in mixing.mix_plan(docs).collect())
+    assert {(r["doc_id"], len(r["text"].split())) for r in mixed} == set(planned)
+
+
 def test_near_duplicate_groups_equal_brute_force(spark):
     rng, texts = random.Random(9), []
     for base in range(12):
