@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from branchmart.llm.storage import saved
 
 RANGES = 4096
+SEED = 17
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -31,6 +32,11 @@ def word_count(text: Column | str) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def shuffled_place(key: str, seed: int) -> Column:
+    """A document's place in the shuffled order; depends on its id and text."""
+    return F.xxhash64(F.lit(seed), F.col(key), F.col("text"))
+
+
 def cycled_weights(sources: DataFrame, weights: tuple[float, ...] = (3, 1, 2)) -> DataFrame:
     """Weights given in turn to the sources in code-point order, null last."""
     turn = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
@@ -63,9 +69,9 @@ def mix_plan(
     share: float = 1.5,
     repeats: int = 2,
     key: str = "doc_id",
-    seed: int = 17,
+    seed: int = SEED,
 ) -> DataFrame:
-    """Per document: key, size, source_size, target, and the finish times of the passes it is taken in.
+    """Per document: key, shuffled place, size, source_size, target, and the finish times of the passes it is taken in.
 
     ``share`` is the budget as a multiple of all words. ``finishes`` is empty
     for documents left out and has one entry for each time the mix repeats one.
@@ -75,7 +81,7 @@ def mix_plan(
             F.col(key).alias("key"),
             F.col("source").cast("string").alias("source"),
             word_count("text").alias("size"),
-            F.xxhash64(F.lit(seed), F.col(key), F.col("text")).alias("shuffled"),
+            shuffled_place(key, seed).alias("shuffled"),
         ).withColumn("stretch", F.shiftrightunsigned("shuffled", 52).cast("int")),
         "mix-queue",
     )
@@ -129,12 +135,16 @@ def _cut(timed: DataFrame, share: float, repeats: int) -> DataFrame:
         at = F.struct(F.lit(edge["one"]).alias("one"), F.lit(edge["shuffled"]).alias("shuffled"), F.lit(edge["key"]).alias("key"))
         taken = lambda t: (in_range(t) < last) | ((in_range(t) == last) & (place(t) <= at))
     finishes = F.when(F.col("size") > 0, F.filter("finish", taken)).otherwise(F.array().cast("array<double>"))
-    return timed.select("key", "size", "source_size", "target", finishes.alias("finishes"))
+    return timed.select("key", "shuffled", "size", "source_size", "target", finishes.alias("finishes"))
 
 
-def mix_documents(docs: DataFrame, key: str = "doc_id", **options) -> DataFrame:
-    """The mix itself: documents in the order of their finish times, repeats included."""
-    plan = mix_plan(docs, key=key, **options).where(F.size("finishes") > 0)
-    turns = plan.select(F.col("key").alias("_key"), "finishes").dropDuplicates(["_key"])
-    repeated = docs.join(turns, F.col(key).eqNullSafe(F.col("_key"))).withColumn("_finish", F.explode("finishes"))
+def mix_documents(docs: DataFrame, key: str = "doc_id", seed: int = SEED, **options) -> DataFrame:
+    """The mix itself: documents in the order of their finish times, repeats included.
+
+    Rows equal in id and text are all taken as often as the one taken most.
+    """
+    plan = mix_plan(docs, key=key, seed=seed, **options).where(F.size("finishes") > 0)
+    turns = plan.groupBy(F.col("key").alias("_key"), F.col("shuffled").alias("_shuffled")).agg(F.max("finishes").alias("_finishes"))
+    same = F.col(key).eqNullSafe(F.col("_key")) & (shuffled_place(key, seed) == F.col("_shuffled"))
+    repeated = docs.join(turns, same).withColumn("_finish", F.explode("_finishes"))
     return repeated.orderBy("_finish", key).select(*docs.columns)
