@@ -18,12 +18,13 @@ marks; an empty table writes nothing.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from branchmart.llm.storage import saved
@@ -57,6 +58,23 @@ def feistel_slots(numbers: np.ndarray, n: int, key: int) -> np.ndarray:
     return slots.astype(np.int64)
 
 
+@contextmanager
+def fixed_splits(spark: SparkSession) -> Iterator[None]:
+    """Cut input files alike in all scans, however many executors are there.
+
+    By default Spark cuts small inputs by the number of cores it has just then.
+    """
+    name = "spark.sql.files.minPartitionNum"
+    before = spark.conf.get(name, None)
+    if before is None:
+        spark.conf.set(name, str(spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+
+
 def _sequences(starts: dict[int, tuple[int, int]], n: int, key: int, length: int):
     """Cut a partition's texts into sequences and give each its slot."""
 
@@ -126,7 +144,11 @@ def write_training_order(
     checksum of its tokens. A shard appears under its name only when complete, so
     a repeated task replaces a shard by an equal one.
     """
-    texts = docs.select(F.col(text).alias("text"))
+    with fixed_splits(docs.sparkSession):
+        return _write(docs.select(F.col(text).alias("text")), folder, key, length, records)
+
+
+def _write(texts: DataFrame, folder: str, key: int, length: int, records: int) -> DataFrame:
     tokens = F.sum(F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1).alias("tokens")
     counts = sorted(texts.groupBy(F.spark_partition_id().alias("partition")).agg(tokens).collect())
     starts, n = {}, 0
