@@ -18,7 +18,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from branchmart.jobs import mart, reports, schema, snapshots
+from branchmart.jobs import mart, reports, residents, schema, snapshots
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "consolidate": mart.consolidate,
@@ -30,6 +30,12 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "refresh_export": mart.refresh_export,
     "land_generation": mart.land_generation,
     "add_branch": mart.add_branch,
+    "load_and_refresh": mart.load_and_refresh,
+    "population_profile": residents.population_profile,
+    "resident_map_tiles": residents.resident_map_tiles,
+    "linked_households": residents.linked_households,
+    "resident_history": residents.resident_history,
+    "stage_listed_branches": residents.stage_listed_branches,
     "source_scan": snapshots.source_scan,
     "max_generation": snapshots.max_generation,
     "latest_snapshot": snapshots.latest_snapshot,

@@ -3,19 +3,20 @@
 The mart holds every office's current valid rows: the newest generation per
 office (taken before the key filter), rows whose ``k`` is present, loader
 columns and the sheet row number removed, and ``kantor_id`` = office code as
-the last column. Jobs that write do so into a new folder under the session's
-checkpoint root and into a catalog namespace of their own.
+the last column. Jobs that load or refresh work on existing tables, by name.
 """
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from branchmart.jobs.common import folder_namespace, read, run_namespace, tables
+from branchmart.jobs.common import folder_namespace, office_codes, read, tables
 from branchmart.operators.stage import consolidate as consolidate_rows
 from branchmart.operators.stage import consolidate_as_of as consolidate_rows_as_of
-from branchmart.plans.branch_schema import require_valid_branches, validate_branch_schemas
+from branchmart.plans.branch_schema import BranchSchemaError, require_valid_branches, validate_branch_schemas
 from branchmart.plans.views import (
     Branch,
     add_branch as add_to_views,
@@ -24,11 +25,12 @@ from branchmart.plans.views import (
     publish_views,
     read_model,
 )
-from branchmart.jobs.common import office_codes
 from branchmart.session import run_folder
 from branchmart.sources.catalog import table_location
 from branchmart.sources.export import export_snapshot, refresh_branches, refresh_changed_offices
-from branchmart.sources.landing import create_raw_table, land_generation as land_batch, read_raw
+from branchmart.sources.landing import land_generation as land_batch, read_raw
+
+log = logging.getLogger(__name__)
 
 RAW = "registry_raw"
 LANDING = "registry_landing"
@@ -153,45 +155,61 @@ def refresh_export(spark: SparkSession, tables_dir: str, table: str, offices: tu
     return spark.table(table)
 
 
-def land_generation(
-    spark: SparkSession, tables_dir: str, batch_id: str = "next-extract", raw_table: str | None = None
-) -> DataFrame:
-    """Land every office's next sheet extract as one new generation; return the new rows.
+def _ledger(spark: SparkSession, raw_table: str) -> str:
+    """The record of landed batches, kept beside the raw table's folder."""
+    return f"{table_location(spark, raw_table).rstrip('/')}-ledger"
 
-    With ``raw_table``, the rows are added to that partitioned raw table, and the
-    record of landed batches is kept beside its folder. Without it, the
-    registry's raw loads are first imported into a raw table of this run.
-    """
-    if raw_table:
-        ledger = f"{table_location(spark, raw_table).rstrip('/')}-ledger"
-        return land_batch(spark, raw_table, read(spark, tables_dir, LANDING), batch_id, ledger)
-    folder = run_folder(spark, "land")
-    namespace = run_namespace("land")
-    table = create_raw_table(spark, f"{namespace}.registry_raw", f"{folder}/registry_raw", initial=read(spark, tables_dir, RAW))
-    return land_batch(spark, table, read(spark, tables_dir, LANDING), batch_id, f"{folder}/ledger")
 
+def land_generation(spark: SparkSession, tables_dir: str, raw_table: str, batch_id: str = "next-extract") -> DataFrame:
+    """Land every office's next sheet extract in ``raw_table`` as one new generation; return the new rows."""
+    return land_batch(spark, raw_table, read(spark, tables_dir, LANDING), batch_id, _ledger(spark, raw_table))
 
-def add_branch(spark: SparkSession, tables_dir: str, office: str = "C7") -> DataFrame:
-    """Onboard an office: land its first extract, add it after the others, republish.
 
-    The views are published first for the offices already loaded, then the
-    new office's extract is landed and the office appended to the list; the
-    union check runs before the views are replaced.
+def add_branch(spark: SparkSession, tables_dir: str, raw_table: str, office: str = "C7", namespace: str = "analytics") -> DataFrame:
+    """Onboard an office: land its first extract in ``raw_table``, republish the mart with it.
+
+    An office that is already loaded is refused before anything is written. The
+    views of ``namespace`` are replaced only after the union check.
     """
-    codes = office_codes(read(spark, tables_dir, RAW))
+    codes = office_codes(read_raw(spark, raw_table))
     if office in codes:
         raise ValueError(f"office {office!r} is already loaded")
-    folder = run_folder(spark, "onboard")
-    namespace = run_namespace("onboard")
-    table = create_raw_table(spark, f"{namespace}.registry_raw", f"{folder}/registry_raw", initial=read(spark, tables_dir, RAW))
-    branches = [Branch(c, table, "office") for c in codes]
-    publish_views(spark, branches, namespace=namespace)
     extract = read(spark, tables_dir, LANDING).where(F.col("office") == office)
-    land_batch(spark, table, extract, f"onboard-{office}", f"{folder}/ledger")
-    add_to_views(spark, branches, Branch(office, table, "office"), namespace=namespace)
+    land_batch(spark, raw_table, extract, f"onboard-{office}", _ledger(spark, raw_table))
+    add_to_views(spark, [Branch(c, raw_table, "office") for c in codes], Branch(office, raw_table, "office"), namespace=namespace)
     return spark.table(f"{namespace}.mart_capil")
 
 
+def held_back_offices(extract: DataFrame, listing: DataFrame) -> DataFrame:
+    """Offices of the next extracts that must not load, with the reason."""
+    report = validate_branch_schemas(listing)
+    reason = F.when(F.col("status").isNull(), "no column listing").when(F.col("status") == "error", F.col("reason"))
+    offices = extract.select("office").distinct().join(report, "office", "left")
+    return offices.select("office", reason.alias("reason")).where("reason IS NOT NULL")
+
+
+def load_and_refresh(
+    spark: SparkSession, tables_dir: str, raw_table: str, export: str, batch_id: str = "next-extract", required: tuple[str, ...] = ()
+) -> DataFrame:
+    """The regular run: check column listings, land the next extracts, refresh their offices in the export.
+
+    Offices whose listing cannot join the mart, or that have none, are held back
+    and logged with the reason; if one of them is ``required``, the run stops
+    before it writes anything. A repeated run of a batch loads nothing twice.
+    """
+    extract = read(spark, tables_dir, LANDING)
+    held = {r["office"]: r["reason"] for r in held_back_offices(extract, read(spark, tables_dir, "branch_columns")).collect()}
+    for office, reason in sorted(held.items()):
+        log.warning("office %s is held back: %s", office, reason)
+    if stopped := sorted(set(required) & set(held)):
+        raise BranchSchemaError("; ".join(f"{office}: {held[office]}" for office in stopped))
+    offices = [office for office in office_codes(extract) if office not in held]
+    land_batch(spark, raw_table, extract.where(F.col("office").isin(offices)), batch_id, _ledger(spark, raw_table))
+    raw = read_raw(spark, raw_table).where(F.col("office").isin(offices))
+    refresh_branches(spark, export, consolidate_rows(raw), offices)
+    return spark.table(export)
+
+
 def live_mart_after_load(spark: SparkSession, raw_table: str, extract: DataFrame, namespace: str, ledger: str) -> DataFrame:
     """Publish the views over ``raw_table``, land ``extract``, then read the mart view.
 

@@ -84,10 +84,13 @@ BRANCH_COLUMNS = T.StructType(
     ]
 )
 
+BRANCH_ROWS = T.StructType([T.StructField("office", _S), T.StructField("cells", T.ArrayType(_S))])
+
 DECLARED = {
     "registry_raw": REGISTRY_RAW,
     "registry_landing": REGISTRY_LANDING,
     "office_directory": OFFICE_DIRECTORY,
     "load_log": LOAD_LOG,
     "branch_columns": BRANCH_COLUMNS,
+    "branch_rows": BRANCH_ROWS,
 }

@@ -55,9 +55,22 @@ def test_landing_and_refresh_work_on_existing_tables(spark, data_root, scratch,
     assert bag(spark.table(f"{name}.mart").collect()) == bag(mart.consolidate_frame(spark, tables).select(*again.columns).collect())
 
 
-def test_onboarding_a_loaded_office_changes_nothing(spark, data_root):
-    with pytest.raises(ValueError, match="already loaded"):
-        mart.add_branch(spark, os.path.join(data_root, "sf0.001"), office="A1")
+def test_the_regular_run_holds_offices_back_and_repeats_safely(spark, data_root, scratch):
+    tables, name = os.path.join(data_root, "sf0.001"), f"t_{uuid.uuid4().hex[:8]}"
+    table = create_raw_table(spark, f"{name}.raw", f"{scratch}/raw", initial=read(spark, tables, "registry_raw"))
+    export = f"{name}.mart"
+    before = bag(mart.export_mart(spark, tables, f"{scratch}/export", export).collect())
+    rows = spark.table(table).count()
+    with pytest.raises(BranchSchemaError, match="C3: column 'K'"):
+        mart.load_and_refresh(spark, tables, table, export, required=("A1", "C3"))
+    assert spark.table(table).count() == rows and bag(spark.table(export).collect()) == before
+    first = bag(mart.load_and_refresh(spark, tables, table, export).collect())
+    landed = spark.table(table).count()
+    assert landed > rows and first != before
+    assert bag(mart.load_and_refresh(spark, tables, table, export).collect()) == first
+    assert spark.table(table).count() == landed
+    held = ("B1", "B2", "C3")
+    assert sum(n for r, n in first.items() if r[-1] in held) == sum(n for r, n in before.items() if r[-1] in held)
 
 
 def test_a_view_keeps_its_folder_when_jobs_run_on_another(spark, data_root):

@@ -5,11 +5,14 @@ from __future__ import annotations
 import collections
 import json
 import os
+import uuid
 
 import duckdb
 import pytest
 
 from branchmart.jobs import mart, reports, schema, snapshots
+from branchmart.jobs.common import read
+from branchmart.sources.landing import create_raw_table
 from branchmart.sources.schemas import REGISTRY_LANDING, REGISTRY_RAW
 from row_bags import bag
 
@@ -44,12 +47,14 @@ def test_approx_distinct_keys_within_five_percent(spark, tables_dir):
         assert abs(got[office] - n) <= 0.05 * n, office
 
 
-def test_landing_appends_one_new_generation_per_office(spark, tables_dir):
+def test_landing_appends_one_new_generation_per_office(spark, tables_dir, scratch):
     raw_file = f"{tables_dir}/registry_raw.parquet"
     before = dict(duck_rows(f"SELECT office, max(_airbyte_generation_id) FROM read_parquet('{raw_file}') GROUP BY office"))
     latest_at = duck_rows(f"SELECT max(_airbyte_extracted_at) FROM read_parquet('{raw_file}')")[0][0]
     old_ids = {r[0] for r in duck_rows(f"SELECT _airbyte_raw_id FROM read_parquet('{raw_file}')")}
-    landed_frame = mart.land_generation(spark, tables_dir)
+    name = f"t_{uuid.uuid4().hex[:8]}.raw"
+    table = create_raw_table(spark, name, f"{scratch}/raw", initial=read(spark, tables_dir, "registry_raw"))
+    landed_frame = mart.land_generation(spark, tables_dir, table)
     assert landed_frame.columns == [f.name for f in REGISTRY_RAW.fields]
     landed = landed_frame.collect()
 

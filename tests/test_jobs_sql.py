@@ -8,11 +8,14 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 
 import duckdb
 import pytest
 
-from branchmart.jobs import mart, reports, schema, snapshots
+from branchmart.jobs import mart, reports, residents, schema, snapshots
+from branchmart.jobs.common import read
+from branchmart.sources.landing import create_raw_table
 from row_bags import bag
 
 TABLES = ["registry_raw", "registry_landing", "office_directory", "load_log", "branch_columns"]
@@ -24,7 +27,9 @@ CASES = {
     "consolidate_as_of": (mart.consolidate_as_of, mart.MART_AS_OF_2026_SQL),
     "publish_mart_view": (mart.publish_mart_view, mart.CONSOLIDATED_MART_SQL),
     "export_mart": (mart.export_mart, mart.CONSOLIDATED_MART_SQL),
-    "add_branch": (mart.add_branch, mart.MART_WITH_C7_SQL),
+    "population_profile": (residents.population_profile, residents.POPULATION_PROFILE_SQL),
+    "resident_map_tiles": (residents.resident_map_tiles, residents.RESIDENT_MAP_TILES_SQL),
+    "resident_history": (residents.resident_history, residents.RESIDENT_HISTORY_SQL),
     "source_scan": (snapshots.source_scan, snapshots.RAW_ROWS_SQL),
     "max_generation": (snapshots.max_generation, snapshots.NEWEST_GENERATION_PER_OFFICE_SQL),
     "latest_snapshot": (snapshots.latest_snapshot, snapshots.NEWEST_GENERATION_ROWS_SQL),
@@ -85,3 +90,15 @@ def test_job_matches_its_sql(spark, duck, tables_dir, name):
     want = bag(tuple(plain(v) for v in row) for row in rel.fetchall())
     missing, extra = want - got, got - want
     assert not missing and not extra, f"{sum(missing.values())} missing, {sum(extra.values())} extra"
+
+
+def test_onboarding_lands_in_the_existing_raw_table(spark, duck, tables_dir, scratch):
+    name = f"t_{uuid.uuid4().hex[:8]}"
+    table = create_raw_table(spark, f"{name}.raw", f"{scratch}/raw", initial=read(spark, tables_dir, "registry_raw"))
+    rows = spark.table(table).count()
+    got = bag(mart.add_branch(spark, tables_dir, table, namespace=name).collect())
+    assert got == bag(tuple(plain(v) for v in row) for row in duck.sql(mart.MART_WITH_C7_SQL).fetchall())
+    assert spark.table(table).where("office != 'C7'").count() == rows
+    with pytest.raises(ValueError, match="already loaded"):
+        mart.add_branch(spark, tables_dir, table, office="A1", namespace=name)
+    assert spark.table(table).where("office != 'C7'").count() == rows
