@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from branchmart.llm import (
     chat,
-    components,
     decontamination,
     licenses,
     mixing,
@@ -27,6 +26,7 @@ from branchmart.llm import (
     training_order,
     url_rules,
 )
+from branchmart.operators import components
 
 DOCS = "doc_id bigint, text string, source string, shard string, score string"
 
