@@ -33,6 +33,7 @@ pruned from every read by their partition values.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,6 +49,7 @@ from branchmart.sources.catalog import holds_files
 from branchmart.sources.schemas import REGISTRY_RAW
 
 _BATCH = "batch_id"
+_PLAIN_CODE = re.compile(r"[A-Za-z0-9_-]+")
 
 
 class StreamingMart:
@@ -91,7 +93,8 @@ class StreamingMart:
 
     def _read(self, path: str, schema: T.StructType) -> DataFrame:
         try:
-            return self.spark.read.schema(schema).parquet(path)
+            root = self.rows_dir if path.startswith(self.rows_dir) else path
+            return self.spark.read.schema(schema).option("basePath", root).parquet(path)
         except AnalysisException:
             return self.spark.createDataFrame([], schema)
 
@@ -150,14 +153,26 @@ class StreamingMart:
         )
         self.write_mart(newest)
 
+    def _stored(self, loads: list[tuple[str, int]]) -> DataFrame:
+        """Stored rows of the given loads; folders of superseded loads are not even listed.
+
+        One pattern names all folders, so an office without any (its newest load
+        has only null keys) is no error.
+        """
+        folders = ",".join(f"{self.office}={office}/{self.generation}={generation}" for office, generation in loads)
+        plain = all(_PLAIN_CODE.fullmatch(office) for office, _ in loads)
+        # Spark escapes other characters in folder names, so then it looks for the folders itself.
+        path = f"{self.rows_dir}/{{{folders}}}" if plain else self.rows_dir
+        return self._read(path, self.row_schema)
+
     def current(self, newest: DataFrame | None = None) -> DataFrame:
         """The mart computed from the stored state."""
         newest = self.newest() if newest is None else newest
         keys = [self.office, self.generation]
         tuples = [(r[self.office], r["last_gen"]) for r in newest.collect()]
-        stored = self._read(self.rows_dir, self.row_schema)
         if not tuples:
             return self.spark.createDataFrame([], self.mart_schema)
+        stored = self._stored(tuples)
         pairs = newest.select(self.office, F.col("last_gen").alias(self.generation))
         rows = stored.where(literal_filter(stored, keys, tuples)).join(F.broadcast(pairs), keys, "left_semi")
         return rows.select(*[quote(c) for c in self.payload], F.col(quote(self.office)).alias(self.tag))
@@ -183,22 +198,21 @@ def start_streaming_mart(
     source_dir: str,
     mart: StreamingMart,
     checkpoint_dir: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
     """Start the stream over Parquet files landing in ``source_dir``.
 
-    ``available_now`` processes what is there in several micro-batches and
-    stops; otherwise the query runs on ``processing_time`` triggers. A new
+    ``available_now`` processes what is there and stops, in several micro-batches
+    if ``max_files_per_trigger`` bounds their size; otherwise the query runs on ``processing_time`` triggers. A new
     start with the same ``checkpoint_dir`` resumes after the last committed
     batch.
     """
-    stream = (
-        spark.readStream.schema(mart.schema)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(source_dir)
-    )
+    reader = spark.readStream.schema(mart.schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    stream = reader.parquet(source_dir)
     writer = stream.writeStream.foreachBatch(mart.process).option("checkpointLocation", checkpoint_dir)
     if available_now:
         writer = writer.trigger(availableNow=True)

@@ -252,6 +252,15 @@ def test_streaming_mart_merges_all_earlier_maxima_after_a_gap_in_batch_ids(spark
     assert {r["office"]: r["last_gen"] for r in mart.newest().collect()} == {"A1": 3, "A2": 1}
 
 
+def test_streaming_mart_reads_only_current_state_folders(spark, scratch):
+    mart = StreamingMart(spark, f"{scratch}/state", f"{scratch}/mart")
+    for batch, rows in enumerate([[("A1", 1, "a", 1), ("B4", 1, "d", 1)], [("A1", 2, "b", 2), ("B4", 2, None, 2)]]):
+        mart.process(raw_rows(spark, rows), batch)
+    files = mart.current().inputFiles()
+    assert files and all("office=A1" in f and "generation_id=2" in f for f in files)
+    assert bag(mart.read_output().select("k").collect()) == bag([("b",)])
+
+
 def test_new_stream_refuses_an_output_folder_holding_files(spark, scratch):
     spark.createDataFrame([(1,)], "x int").write.parquet(f"{scratch}/taken")
     with pytest.raises(ValueError, match="no stream state"):
