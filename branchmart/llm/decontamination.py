@@ -31,7 +31,7 @@ SPAN = 12
 MASKS = np.array([[int(k % 3 != ignored) for k in range(SPAN)] for ignored in range(3)], dtype=np.uint64)
 #: In some stretch of 16 words of an item at least 13 must be equal.
 STRETCH, EQUAL = 16, 13
-MAP_BITS = 1 << 22
+MAP_BITS = 1 << 25
 
 HIT = "row_id bigint, doc_id bigint, first bigint, words array<bigint>, hits array<struct<at: bigint, hash: bigint>>"
 
@@ -68,13 +68,19 @@ def _item_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), words], names=["item_id", "item_words"])
 
 
+def _may_have(present: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Places of the hashes whose bit is set in the map."""
+    bit = hashes % np.uint64(MAP_BITS)
+    return np.flatnonzero(present[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1)
+
+
 def _find_hits(present: np.ndarray):
     """Runs of nearby windows whose hash an item may have, with the words around them."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             hashes, bounds = word_hashes(batch.column(2))
-            found = [(np.flatnonzero(present[s % np.uint64(MAP_BITS)]), s) for s in seed_hashes(hashes)]
+            found = [(_may_have(present, s), s) for s in seed_hashes(hashes)]
             places = np.concatenate([p for p, _ in found])
             values = np.concatenate([s[p] for p, s in found]).view(np.int64)
             row = np.searchsorted(bounds, places, side="right") - 1
@@ -119,13 +125,13 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _bit_map(seeds: DataFrame) -> np.ndarray:
-    """Which hash remainders occur; its size is fixed."""
+    """Which hash remainders occur, one bit each; its size is fixed."""
     bit = F.expr(f"pmod(hash, {MAP_BITS}) + 1")  # Spark counts bits from 1
     maps = seeds.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
-    present = np.zeros(MAP_BITS, dtype=bool)
+    present = np.zeros(MAP_BITS // 8, dtype=np.uint8)
     for bucket, bits in maps.collect():
-        first = (bucket - 1) * 32768
-        present[first : first + 32768] = np.unpackbits(np.frombuffer(bits, dtype=np.uint8), bitorder="little")
+        first = (bucket - 1) * len(bits)
+        present[first : first + len(bits)] = np.frombuffer(bits, dtype=np.uint8)
     return present
 
 
