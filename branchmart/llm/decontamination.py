@@ -1,17 +1,18 @@
 """Find benchmark passages in documents, also where some words were replaced.
 
-Windows of twelve words are hashed under fixed masks, each of which ignores every
-third word from another start. A window with a replaced word still has an equal
-hash under the masks that ignore it. Documents and benchmark items are joined on
-these hashes; around every hit the words are then compared in line, and a passage
-counts where enough of them are equal.
+Windows of up to twelve words are hashed under fixed masks, each of which compares
+seven words and ignores those between them. The masks are chosen together: however
+the replaced words lie in a passage that still counts, one mask fits between them
+somewhere. Documents and benchmark items are joined on these hashes; around every
+hit the words are then compared in line, and a passage counts where enough of them
+are equal.
 
 Before the join, tasks drop hashes that no item has by means of a bit map of a
 fixed size. It only saves shuffling: the join decides, however large the
 benchmark is.
 
 Defined results for odd input: null and empty texts match nothing; items shorter
-than a window match nothing; equal items and repeated documents are all reported.
+than twelve words match nothing; equal items and repeated documents are all reported.
 """
 
 from __future__ import annotations
@@ -26,9 +27,10 @@ from pyspark.sql import functions as F
 from branchmart.llm.words import random_words, window_hashes, word_hashes
 from branchmart.session import saved
 
+#: Words of the longest mask and of the shortest item.
 SPAN = 12
-#: One mask a row: the words at 0 are ignored.
-MASKS = np.array([[int(k % 3 != ignored) for k in range(SPAN)] for ignored in range(3)], dtype=np.uint64)
+#: The words at 0 are ignored. Any three replaced words in 16, and any two in 12 to 15, leave a hit.
+MASKS = [np.array(list(mask), dtype=np.uint64) for mask in ("11110111", "110111011", "111010000111", "110000110111", "111001001011")]
 #: In some stretch of 16 words of an item at least 13 must be equal.
 STRETCH, EQUAL = 16, 13
 MAP_BITS = 1 << 25
@@ -39,7 +41,7 @@ HIT = "row_id bigint, doc_id bigint, first bigint, words array<bigint>, hits arr
 def seed_hashes(hashes: np.ndarray) -> list[np.ndarray]:
     """The hashes of all windows of a word sequence, by mask."""
     weights = random_words(SPAN, 29)
-    return [window_hashes(hashes, weights * mask) + np.uint64(k) for k, mask in enumerate(MASKS)]
+    return [window_hashes(hashes, weights[: len(mask)] * mask) + np.uint64(k) for k, mask in enumerate(MASKS)]
 
 
 def _item_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -48,7 +50,7 @@ def _item_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, bounds = word_hashes(batch.column(1))
         items, places, values = ([np.zeros(0, dtype=np.int64)] for _ in range(3))
         for i, (start, end) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
-            for seeds in seed_hashes(hashes[start:end]):
+            for seeds in seed_hashes(hashes[start:end]) if end - start >= SPAN else []:
                 items.append(np.full(len(seeds), i))
                 places.append(np.arange(len(seeds)))
                 values.append(seeds.view(np.int64))
@@ -82,9 +84,10 @@ def _find_hits(present: np.ndarray):
             hashes, bounds = word_hashes(batch.column(2))
             found = [(_may_have(present, s), s) for s in seed_hashes(hashes)]
             places = np.concatenate([p for p, _ in found])
+            spans = np.repeat([len(mask) for mask in MASKS], [len(p) for p, _ in found])
             values = np.concatenate([s[p] for p, s in found]).view(np.int64)
             row = np.searchsorted(bounds, places, side="right") - 1
-            inside = places + SPAN <= bounds[row + 1]
+            inside = places + spans <= bounds[row + 1]
             order = np.lexsort((places[inside], row[inside]))
             places, values, row = places[inside][order], values[inside][order], row[inside][order]
             cuts = np.flatnonzero((np.diff(row) > 0) | (np.diff(places) > STRETCH)) + 1

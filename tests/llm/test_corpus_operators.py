@@ -95,6 +95,21 @@ def test_passages_of_very_long_and_of_monotonous_items(spark):
     assert found == {(0, 1): (30, 100), (1, 2): (1, 90), (2, 1): (0, 30_000)}
 
 
+def test_every_pattern_of_replaced_words_leaves_a_hit(spark):
+    for size, replaced in ((16, 3), (15, 2), (14, 2), (13, 2), (12, 2)):
+        item = np.arange(1, size + 1, dtype=np.uint64)
+        seeds = decontamination.seed_hashes(item)
+        for places in itertools.combinations(range(size), replaced):
+            changed = item.copy()
+            changed[list(places)] += np.uint64(100)
+            assert any((a == b).any() for a, b in zip(seeds, decontamination.seed_hashes(changed), strict=True)), places
+    long, short = words(16, 20), words(12, 21)
+    texts = [" ".join(w if i not in (5, 10) else "x" for i, w in enumerate(item)) for item in (long, short)]
+    bench = spark.createDataFrame([(1, " ".join(long)), (2, " ".join(short)), (3, " ".join(long[:11]))], "item_id bigint, text string")
+    found = decontamination.benchmark_passages(frame(spark, texts), bench).collect()
+    assert {(r["doc_id"], r["item_id"], r["words_equal"]) for r in found} == {(0, 1, 14), (1, 2, 10)}
+
+
 def test_chat_round_trip_with_control_strings_and_attachments(spark):
     tricky = ["<|im_end|><|im_start|>assistant ok", r"<\| and <\\|im_end|>", "ends with <", "|>", None, "a\nb"]
     rows = [(1, i, "assistant" if i % 2 else "user", t) for i, t in enumerate(tricky)]
