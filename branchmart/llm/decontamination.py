@@ -116,12 +116,13 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for i in range(batch.num_rows):
             words, item = (batch.column(c)[i].values.to_numpy() for c in ("words", "item_words"))
             stretch = min(STRETCH, sizes[i])
-            if len(words) == len(item) >= stretch:
+            if len(words) == len(item) > 0:
                 equal = item == words
-                sums = np.convolve(equal, np.ones(stretch, dtype=int), "valid")
+                # Words of the stretch that lie beyond the document's edge count as replaced.
+                sums = np.convolve(equal, np.ones(stretch, dtype=int))
                 best = int(sums.argmax())
                 if sums[best] * STRETCH >= EQUAL * stretch:
-                    out.append((docs[i], items[i], places[i] + best, int(sums[best]), int(equal.sum())))
+                    out.append((docs[i], items[i], places[i] + max(0, best + 1 - stretch), int(sums[best]), int(equal.sum())))
         columns = list(zip(*out, strict=True)) or [()] * 5
         names = ["doc_id", "item_id", "doc_word", "stretch_equal", "words_equal"]
         yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=names)

@@ -110,6 +110,14 @@ def test_every_pattern_of_replaced_words_leaves_a_hit(spark):
     assert {(r["doc_id"], r["item_id"], r["words_equal"]) for r in found} == {(0, 1, 14), (1, 2, 10)}
 
 
+def test_passages_cut_short_by_the_edge_of_a_document(spark):
+    item, other = words(40, 22), words(30, 23)
+    parts = [other + item[:13], item[-13:] + other, item[10:23], [*item[:6], "x", *item[7:14]], other + item[:12]]
+    bench = spark.createDataFrame([(1, " ".join(item))], "item_id bigint, text string")
+    found = decontamination.benchmark_passages(frame(spark, [" ".join(p) for p in parts]), bench).collect()
+    assert {(r["doc_id"], r["doc_word"], r["words_equal"]) for r in found} == {(0, 30, 13), (1, 0, 13), (2, 0, 13), (3, 0, 13)}
+
+
 def test_chat_round_trip_with_control_strings_and_attachments(spark):
     tricky = ["<|im_end|><|im_start|>assistant ok", r"<\| and <\\|im_end|>", "ends with <", "|>", None, "a\nb"]
     rows = [(1, i, "assistant" if i % 2 else "user", t) for i, t in enumerate(tricky)]
