@@ -1,27 +1,35 @@
 """Write token sequences to fixed-stride binary shards in a shuffled training order.
 
-Texts become byte-level token ids (a byte is its id, and 255, which no UTF-8 text
-holds, ends a document). The documents of an input partition are strung together
-and cut into sequences of equal length. A keyed Feistel permutation then gives
-every sequence its slot in the training order: it maps the numbers 0 to n - 1 onto
-themselves, so no slot is left out or used twice, and no list of slots is kept.
+Texts become the token ids of a byte-level BPE vocabulary, two bytes each; the first
+id after the vocabulary ends a document. The documents of an input partition are
+strung together and cut into sequences of equal length, which are saved, so that
+every text is tokenized once. A keyed Feistel permutation then gives every sequence
+its slot in the training order: it maps the numbers 0 to n - 1 onto themselves, so
+no slot is left out or used twice, and no list of slots is kept.
 
 A shard holds a fixed range of slots, and every record has the same length. A
-reader finds slot s in shard s // records at byte (s % records) * length, and so
+reader finds slot s in shard s // records at byte (s % records) * length * 2, and so
 resumes anywhere with one seek.
 
 Defined results for odd input: null and empty texts are just an end mark; repeated
 documents are written each; the last sequence of a partition is filled up with end
-marks; an empty table writes nothing.
+marks; an empty table writes nothing; white space of 10,000 characters or more is
+tokenized in pieces and still decodes to itself.
 """
 
 from __future__ import annotations
 
+import os
+import re
+from array import array
+from base64 import b64decode
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -32,8 +40,29 @@ from branchmart.session import saved
 
 LENGTH = 2048
 RECORDS = 8192
-END = 255
 ROUNDS = 4
+#: Shards are written in so many groups, which bounds the disk that shuffling takes.
+GROUPS = 3
+PATTERN = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
+BLANKS = 10_000
+LONG_BLANK = re.compile(rf"(\s{{{BLANKS}}})")
+TOKEN = np.dtype("<u2")
+
+
+@lru_cache(maxsize=1)
+def vocabulary_encoding(ranks: bytes) -> tiktoken.Encoding:
+    """The tokenizer of a rank file's content."""
+    tokens = {b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+    if len(tokens) >= 1 << 16:
+        raise ValueError(f"a vocabulary of {len(tokens)} tokens does not fit two bytes")
+    return tiktoken.Encoding("vocabulary", pat_str=PATTERN, mergeable_ranks=tokens, special_tokens={})
+
+
+def token_ids(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    """Token ids of a text; very long white space, which overruns the pattern's stack, is cut."""
+    if len(text) < BLANKS:
+        return encoding.encode_ordinary(text)
+    return [i for part in LONG_BLANK.split(text) for i in encoding.encode_ordinary(part)]
 
 
 def feistel_slots(numbers: np.ndarray, n: int, key: int) -> np.ndarray:
@@ -59,53 +88,61 @@ def feistel_slots(numbers: np.ndarray, n: int, key: int) -> np.ndarray:
 
 
 @contextmanager
-def fixed_splits(spark: SparkSession) -> Iterator[None]:
-    """Cut input files alike in all scans, however many executors are there.
-
-    By default Spark cuts small inputs by the number of cores it has just then.
-    """
-    name = "spark.sql.files.minPartitionNum"
-    before = spark.conf.get(name, None)
-    if before is None:
-        spark.conf.set(name, str(spark.sparkContext.defaultParallelism))
+def freed_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Free a job's shuffle files when it ends instead of when the driver collects garbage."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
     try:
         yield
     finally:
-        if before is None:
-            spark.conf.unset(name)
+        spark.conf.set(name, before)
 
 
-def _sequences(starts: dict[int, tuple[int, int]], n: int, key: int, length: int):
-    """Cut a partition's texts into sequences and give each its slot."""
+def _sequences(ranks: bytes, length: int):
+    """Tokenize a partition's texts and cut them into numbered sequences."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first, expected = starts.get(TaskContext.get().partitionId(), (0, 0))
-        done, rest = 0, b""
+        encoding, size = vocabulary_encoding(ranks), length * TOKEN.itemsize
+        end = array("H", [encoding.n_vocab]).tobytes()
+        partition, done, rest = TaskContext.get().partitionId(), 0, b""
 
         def emit(data: bytes) -> pa.RecordBatch:
             nonlocal done
-            count = len(data) // length
-            slots = feistel_slots(np.arange(first + done, first + done + count), n, key)
+            count = len(data) // size
+            numbers = np.arange(done, done + count)
             done += count
-            rows = pa.array([data[i * length : (i + 1) * length] for i in range(count)], pa.binary())
-            return pa.RecordBatch.from_arrays([pa.array(slots), rows], names=["slot", "tokens"])
+            rows = pa.array([data[i * size : (i + 1) * size] for i in range(count)], pa.binary())
+            return pa.RecordBatch.from_arrays(
+                [pa.array(np.full(count, partition)), pa.array(numbers), rows], names=["partition", "number", "tokens"]
+            )
 
         for batch in batches:
             for low in range(0, batch.num_rows, 256):
-                texts = batch.column(0).slice(low, 256).fill_null("").cast(pa.binary())
-                data = rest + b"".join(t.as_py() + bytes([END]) for t in texts)
-                whole = len(data) - len(data) % length
+                texts = batch.column(0).slice(low, 256).fill_null("")
+                data = rest + b"".join(array("H", token_ids(encoding, t.as_py())).tobytes() + end for t in texts)
+                whole = len(data) - len(data) % size
                 rest = data[whole:]
                 yield emit(data[:whole])
         if rest:
-            yield emit(rest.ljust(length, bytes([END])))
-        if done != expected:
-            raise RuntimeError("the input was read in other partitions than it was counted in; save it first")
+            yield emit(rest + end * ((size - len(rest)) // len(end)))
 
     return cut
 
 
-def _write_shards(folder: str, length: int, records: int):
+def _slots(starts: np.ndarray, n: int, key: int, low: int, high: int):
+    """The sequences whose slots lie from ``low`` up to ``high``."""
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            slots = feistel_slots(starts[batch.column(0).to_numpy()] + batch.column(1).to_numpy(), n, key)
+            inside = (slots >= low) & (slots < high)
+            yield pa.RecordBatch.from_arrays([pa.array(slots[inside]), batch.column(2).filter(pa.array(inside))], names=["slot", "tokens"])
+
+    return place
+
+
+def _write_shards(folder: str, size: int, records: int):
     """Write a task's sequences, sorted by slot, to one file per shard."""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,7 +164,7 @@ def _write_shards(folder: str, length: int, records: int):
                 for i in part:
                     out.write(batch.column(1)[i].as_buffer())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(slots // records), pa.array(slots % records * length), batch.column(2)],
+                [batch.column(0), pa.array(slots // records), pa.array(slots % records * size), batch.column(2)],
                 names=["slot", "shard", "byte_offset", "tokens_crc32"],
             )
         close()
@@ -136,41 +173,59 @@ def _write_shards(folder: str, length: int, records: int):
 
 
 def write_training_order(
-    docs: DataFrame, folder: str, text: str = "text", key: int = 1, length: int = LENGTH, records: int = RECORDS
+    docs: DataFrame,
+    folder: str,
+    text: str = "text",
+    key: int = 1,
+    length: int = LENGTH,
+    records: int = RECORDS,
+    vocabulary: str | None = None,
 ) -> DataFrame:
     """Write all sequences under ``folder``, a URI that every executor reaches.
 
+    ``vocabulary`` is a file of BPE ranks that the driver reads, by default
+    byte_bpe_50k.tiktoken in the folder that TOKENIZER_DIR names.
+
     Returns one row per sequence: slot, shard, byte_offset in the shard and the
     checksum of its tokens. A shard appears under its name only when complete, so
     a repeated task replaces a shard by an equal one.
     """
-    with fixed_splits(docs.sparkSession):
-        return _write(docs.select(F.col(text).alias("text")), folder, key, length, records)
-
-
-def _write(texts: DataFrame, folder: str, key: int, length: int, records: int) -> DataFrame:
-    tokens = F.sum(F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1).alias("tokens")
-    counts = sorted(texts.groupBy(F.spark_partition_id().alias("partition")).agg(tokens).collect())
-    starts, n = {}, 0
-    for partition, size in counts:
-        starts[partition] = (n, -(-size // length))
-        n += -(-size // length)
+    with open(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
+        ranks = file.read()
+    cut = docs.select(F.col(text).alias("text")).mapInArrow(_sequences(ranks, length), "partition bigint, number bigint, tokens binary")
+    sequences = saved(cut, "token-sequences", compression="zstd")
+    with freed_shuffles(docs.sparkSession):
+        return _write(sequences, folder, key, length * TOKEN.itemsize, records)
+
+
+def _write(sequences: DataFrame, folder: str, key: int, size: int, records: int) -> DataFrame:
+    counts = np.zeros(0, dtype=np.int64)
+    if found := sequences.groupBy("partition").count().collect():
+        partitions, numbers = np.array(found).T
+        counts = np.bincount(partitions, numbers).astype(np.int64)
+    starts, n = np.cumsum(counts) - counts, int(counts.sum())
     store, root = fs.FileSystem.from_uri(folder)
     store.create_dir(root)
-    sequences = texts.mapInArrow(_sequences(starts, n, key, length), "slot bigint, tokens binary")
     shards = max(1, -(-n // records))
-    ordered = sequences.repartitionById(shards, (F.col("slot") / records).cast("int")).sortWithinPartitions("slot")
-    checked = ordered.withColumn("tokens_crc32", F.crc32("tokens"))
-    schema = "slot bigint, shard bigint, byte_offset bigint, tokens_crc32 bigint"
-    return saved(checked.mapInArrow(_write_shards(folder, length, records), schema), "training-order")
+    group, written = -(-shards // GROUPS), []
+    for first in range(0, shards, group):
+        last = min(shards, first + group)
+        placed = sequences.mapInArrow(_slots(starts, n, key, first * records, last * records), "slot bigint, tokens binary")
+        shard = (F.col("slot") / records).cast("int") - first
+        ordered = placed.repartitionById(last - first, shard).sortWithinPartitions("slot")
+        checked = ordered.withColumn("tokens_crc32", F.crc32("tokens"))
+        schema = "slot bigint, shard bigint, byte_offset bigint, tokens_crc32 bigint"
+        written.append(saved(checked.mapInArrow(_write_shards(folder, size, records), schema), "training-order"))
+    return reduce(DataFrame.unionAll, written)
 
 
 def read_slots(folder: str, start: int, stop: int, length: int = LENGTH, records: int = RECORDS) -> Iterator[np.ndarray]:
     """Token ids of the slots from ``start`` up to ``stop``, read in order."""
     store, root = fs.FileSystem.from_uri(folder)
+    size = length * TOKEN.itemsize
     for shard in range(start // records, -(-stop // records)):
         low, high = max(start, shard * records), min(stop, (shard + 1) * records)
         with store.open_input_file(f"{root}/{shard:06d}.tokens") as data:
-            data.seek((low - shard * records) * length)
+            data.seek((low - shard * records) * size)
             for _ in range(low, high):
-                yield np.frombuffer(data.read(length), dtype=np.uint8)
+                yield np.frombuffer(data.read(size), dtype=TOKEN)

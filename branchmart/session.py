@@ -57,13 +57,14 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/branchmart/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def saved(df: DataFrame, purpose: str) -> DataFrame:
+def saved(df: DataFrame, purpose: str, **options: str) -> DataFrame:
     """Write ``df`` as Parquet under the session's checkpoint folder and read it back.
 
     Cuts the lineage: a lost executor costs the tasks it was running, not the
     steps before them, and later passes read only the columns they need.
+    ``options`` are those of Spark's Parquet writer.
     """
     spark = df.sparkSession
     folder = f"{run_folder(spark, purpose)}/table"
-    df.write.parquet(folder)
+    df.write.options(**options).parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)

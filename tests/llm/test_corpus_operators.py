@@ -6,6 +6,7 @@ All texts here are made up for the tests.
 from __future__ import annotations
 
 import itertools
+import os
 import random
 import re
 import zlib
@@ -257,6 +258,15 @@ def test_training_order_reads_back_every_token_once(spark, scratch):
     assert sorted(r["slot"] for r in rows) == list(range(len(rows)))
     read = list(training_order.read_slots(folder, 0, len(rows), 64, 100))
     assert [zlib.crc32(x.tobytes()) for x in read] == [r["tokens_crc32"] for r in sorted(rows, key=lambda r: r["slot"])]
-    counts = np.bincount(np.concatenate(read), minlength=256)
-    assert (counts[:255] == np.bincount(np.frombuffer("".join(t or "" for t in texts).encode(), dtype=np.uint8), minlength=256)[:255]).all()
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
+        encoding = training_order.vocabulary_encoding(file.read())
+    tokens = np.concatenate([read[slot] for slot in training_order.feistel_slots(np.arange(len(read)), len(read), 1)])
+    ends = np.flatnonzero(tokens == encoding.n_vocab)
+    decoded = [encoding.decode([t for t in part.tolist() if t != encoding.n_vocab]) for part in np.split(tokens, ends + 1)]
+    assert sorted(filter(None, decoded)) == sorted(filter(None, texts))
+    ids = [encoding.encode_ordinary(t or "") for t in texts]
+    assert len(tokens) - len(ends) == sum(map(len, ids)) and len(ends) >= len(texts)
+    assert training_order.write_training_order(docs.limit(0), f"{folder}-empty").count() == 0
+    for run in (" ", "a", "^", "\n"):
+        assert encoding.decode(training_order.token_ids(encoding, "x" + run * 1_000_000 + "y")) == "x" + run * 1_000_000 + "y"
     assert (training_order.feistel_slots(np.arange(1000), 1000, 5) != np.arange(1000)).sum() > 900
