@@ -4,13 +4,14 @@ A notice is laid over a text the way patience diff does it: words that occur onc
 in both are anchors, their longest increasing subsequence fixes the alignment,
 and the gaps between anchors are aligned the same way. The share of the notice's
 words that find a partner is its coverage, so notices with inserted, changed or
-missing words are still found.
+missing words are still found. The words that tell a licence from its neighbours,
+its name and version, must all be there: they stand in braces in the notice.
 
 Long texts are first narrowed to the places where words of the notice gather; a
 stretch with fewer of its words than the coverage asks for cannot reach it.
 
-Defined results for odd input: null and empty texts hold no notice; a notice
-repeated in one text is reported once, at its best place; repeated rows are
+Defined results for odd input: null and empty texts hold no notice; a licence
+named repeatedly in one text is reported once, at its best place; repeated rows are
 reported each.
 """
 
@@ -20,21 +21,24 @@ import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Names and texts of common licence notices.
+#: Wordings of common licence notices by licence.
 NOTICES = {
-    "MIT": "Released under the MIT License.",
-    "MIT-permission": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "BSD-redistribution": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
-    "all-rights-reserved": "All rights reserved.",
+    "MIT": ["Released under the {MIT} License."],
+    "MIT-permission": ["Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"],
+    "Apache-2.0": ["Licensed under the {Apache} License, {Version 2.0}."],
+    "GPL-3.0": ["This work is licensed under the {GNU} General {Public License}, {version 3}."],
+    "CC-BY-NC-4.0": ["Licensed under {CC BY-NC 4.0}."],
+    "BSD-redistribution": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"],
+    "all-rights-reserved": ["All rights reserved."],
 }
+#: Words that make another licence of a name when they stand inside it.
+RIVALS = {"lesser", "library", "affero"}
 COVERAGE = 0.8
 TOKEN = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
 
@@ -44,6 +48,34 @@ def tokens(text: str) -> list[str]:
     return TOKEN.findall(text.lower())
 
 
+class Notice(NamedTuple):
+    """A notice's words and, for each phrase in braces, its first and end place."""
+
+    words: list[str]
+    phrases: list[tuple[int, int]]
+
+    @classmethod
+    def parse(cls, wording: str) -> Notice:
+        words, phrases = [], []
+        for k, part in enumerate(re.split(r"[{}]", wording)):
+            first = len(words)
+            words += tokens(part)
+            if k % 2:
+                phrases.append((first, len(words)))
+        return cls(words, phrases)
+
+    def told_by(self, text: list[str], pairs: list[tuple[int, int]]) -> bool:
+        """Whether every phrase is aligned in one piece, with no rival's word between them."""
+        place = {j: i for i, j in pairs}
+        for first, end in self.phrases:
+            if any(place.get(j, -1) != place.get(first, -2) + j - first for j in range(first, end)):
+                return False
+        if not self.phrases:
+            return True
+        inside = text[place[self.phrases[0][0]] : place[self.phrases[-1][1] - 1]]
+        return not RIVALS.intersection(inside).difference(self.words)
+
+
 def align(text: list[str], notice: list[str]) -> list[tuple[int, int]]:
     """Pairs of places (in text, in notice) that hold the same word, both increasing."""
     if not text or not notice:
@@ -102,28 +134,32 @@ def dense_stretches(text: list[str], notice: list[str], coverage: float = COVERA
             yield places[first], place + 1
 
 
-def find_notices(text: str | None, notices: dict[str, list[str]], coverage: float = COVERAGE) -> list[tuple[str, float, int, int]]:
-    """Name, coverage, first and end word of every notice that the text holds."""
+def find_notices(text: str | None, notices: dict[str, list[Notice]], coverage: float = COVERAGE) -> list[tuple[str, float, int, int]]:
+    """Name, coverage, first and end word of every licence that the text names."""
     words = tokens(text or "")
     present, found = set(words), []
-    for name, notice in notices.items():
-        if sum(word in present for word in notice) < coverage * len(notice):
-            continue
+    for name, wordings in notices.items():
         best = (0.0, 0, 0)
-        for start, end in dense_stretches(words, notice, coverage):
-            pairs = align(words[start:end], notice)
-            if pairs and len(pairs) / len(notice) > best[0]:
-                best = (len(pairs) / len(notice), start + pairs[0][0], start + pairs[-1][0] + 1)
+        for notice in wordings:
+            size = len(notice.words)
+            if len(words) < coverage * size or any(notice.words[j] not in present for phrase in notice.phrases for j in range(*phrase)):
+                continue
+            if sum(word in present for word in notice.words) < coverage * size:
+                continue
+            for start, end in dense_stretches(words, notice.words, coverage):
+                pairs = align(words[start:end], notice.words)
+                if pairs and len(pairs) / size > best[0] and notice.told_by(words[start:end], pairs):
+                    best = (len(pairs) / size, start + pairs[0][0], start + pairs[-1][0] + 1)
         if best[0] >= coverage:
             found.append((name, *best))
     return found
 
 
 def scan_licenses(
-    docs: DataFrame, notices: dict[str, str] = NOTICES, key: str = "doc_id", text: str = "text", coverage: float = COVERAGE
+    docs: DataFrame, notices: dict[str, list[str]] = NOTICES, key: str = "doc_id", text: str = "text", coverage: float = COVERAGE
 ) -> DataFrame:
-    """One row per document and notice in it: license, coverage, first_word, end_word."""
-    split = {name: tokens(notice) for name, notice in notices.items()}
+    """One row per document and licence it names: license, coverage, first_word, end_word."""
+    split = {name: [Notice.parse(w) for w in wordings] for name, wordings in notices.items()}
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -157,6 +157,19 @@ def test_licence_notices_are_aligned_over_changes(spark):
     assert pairs == [(1, 0), (3, 1), (4, 3), (6, 4)]
 
 
+def test_near_misses_are_not_taken_for_another_licence():
+    notices = {name: [licenses.Notice.parse(w) for w in wordings] for name, wordings in licenses.NOTICES.items()}
+    cases = {
+        "Released under the BSD License.": "MIT",
+        "Licensed under CC BY 4.0.": "CC-BY-NC-4.0",
+        "Licensed under the Mozilla Public License, Version 2.0.": "Apache-2.0",
+        "This work is licensed under the GNU General Public License, version 2.": "GPL-3.0",
+        "This work is licensed under the GNU Lesser General Public License, version 3.": "GPL-3.0",
+    }
+    for text, wrong in cases.items():
+        assert wrong not in [name for name, *_ in licenses.find_notices(text, notices)], text
+
+
 def test_mix_meets_targets_and_repeats_no_document_too_often(spark):
     texts = [" ".join(words(1 + i % 40, i)) for i in range(3000)] + [None, ""]
     sources = [["a", "b", None][i % 3] for i in range(3000)] + ["a", None]
