@@ -27,19 +27,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Wordings of common licence notices by licence.
-NOTICES = {
-    "MIT": ["Released under the {MIT} License."],
-    "MIT-permission": ["Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"],
-    "Apache-2.0": ["Licensed under the {Apache} License, {Version 2.0}."],
-    "GPL-3.0": ["This work is licensed under the {GNU} General {Public License}, {version 3}."],
-    "CC-BY-NC-4.0": ["Licensed under {CC BY-NC 4.0}."],
-    "BSD-redistribution": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"],
-    "all-rights-reserved": ["All rights reserved."],
-}
+from branchmart.llm.license_notices import common_notices
+
 #: Words that make another licence of a name when they stand inside it.
 RIVALS = {"lesser", "library", "affero"}
 COVERAGE = 0.8
+#: Words from which on a notice counts as long.
+LONG = 200
 TOKEN = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
 
 
@@ -122,16 +116,27 @@ def _increasing(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
 
 
 def dense_stretches(text: list[str], notice: list[str], coverage: float = COVERAGE) -> Iterator[tuple[int, int]]:
-    """Stretches of the text, up to twice the notice long, with enough of its words."""
+    """Stretches of the text, up to twice the notice long, with enough of its words.
+
+    For a long notice they are half a notice longer, so that one stands for all
+    that begin in its first half notice.
+    """
     known, need = set(notice), coverage * len(notice)
+    step = len(notice) // 2 if len(notice) >= LONG else 0
+    reach = 2 * len(notice) + step
     places = [i for i, word in enumerate(text) if word in known]
-    first = 0
+    first, stretches = 0, []
     for last, place in enumerate(places):
-        while place - places[first] >= 2 * len(notice):
+        while place - places[first] >= reach:
             first += 1
-        ends = last + 1 == len(places) or places[last + 1] - places[first] >= 2 * len(notice)
+        ends = last + 1 == len(places) or places[last + 1] - places[first] >= reach
         if ends and last + 1 - first >= need:
-            yield places[first], place + 1
+            stretches.append((places[first], place + 1))
+    done = -step
+    for k, (start, end) in enumerate(stretches):
+        if k == 0 or k + 1 == len(stretches) or stretches[k + 1][0] >= done + step:
+            done = start
+            yield start, end
 
 
 def find_notices(text: str | None, notices: dict[str, list[Notice]], coverage: float = COVERAGE) -> list[tuple[str, float, int, int]]:
@@ -156,10 +161,13 @@ def find_notices(text: str | None, notices: dict[str, list[Notice]], coverage: f
 
 
 def scan_licenses(
-    docs: DataFrame, notices: dict[str, list[str]] = NOTICES, key: str = "doc_id", text: str = "text", coverage: float = COVERAGE
+    docs: DataFrame, notices: dict[str, list[str]] | None = None, key: str = "doc_id", text: str = "text", coverage: float = COVERAGE
 ) -> DataFrame:
-    """One row per document and licence it names: license, coverage, first_word, end_word."""
-    split = {name: [Notice.parse(w) for w in wordings] for name, wordings in notices.items()}
+    """One row per document and licence it names: license, coverage, first_word, end_word.
+
+    ``notices`` holds the wordings of each licence, by default those of the common ones.
+    """
+    split = {name: [Notice.parse(w) for w in wordings] for name, wordings in (notices or common_notices()).items()}
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from branchmart.llm import (
     chat,
     decontamination,
+    license_notices,
     licenses,
     mixing,
     near_dedup,
@@ -158,7 +159,7 @@ def test_licence_notices_are_aligned_over_changes(spark):
 
 
 def test_near_misses_are_not_taken_for_another_licence():
-    notices = {name: [licenses.Notice.parse(w) for w in wordings] for name, wordings in licenses.NOTICES.items()}
+    notices = {name: [licenses.Notice.parse(w) for w in wordings] for name, wordings in licenses.common_notices().items()}
     cases = {
         "Released under the BSD License.": "MIT",
         "Licensed under CC BY 4.0.": "CC-BY-NC-4.0",
@@ -170,6 +171,25 @@ def test_near_misses_are_not_taken_for_another_licence():
         assert wrong not in [name for name, *_ in licenses.find_notices(text, notices)], text
 
 
+def test_standard_headers_and_full_texts_are_found():
+    notices = {name: [licenses.Notice.parse(w) for w in wordings] for name, wordings in licenses.common_notices().items()}
+    gnu = "you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+    cases = {
+        "This program is free software: " + gnu.format("", 3): "GPL-3.0",
+        "This program is free software; " + gnu.format("", 2): "GPL-2.0",
+        "This library is free software; " + gnu.format("Lesser ", 2.1): "LGPL-2.1",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy": "MPL-2.0",
+        "Released under the BSD License.": "BSD",
+        "Licensed under CC BY 4.0.": "CC-BY-4.0",
+        "# SPDX-License-Identifier: Apache-2.0": "Apache-2.0",
+    }
+    for text, license in cases.items():
+        assert [name for name, *_ in licenses.find_notices(" ".join(words(50, 30)) + " " + text, notices)] == [license], text
+    for license, (file, _) in license_notices.TITLES.items():
+        text = (license_notices.TEXTS / f"{file}.txt").read_text(encoding="utf-8")
+        assert license in [name for name, *_ in licenses.find_notices(text, notices)], license
+
+
 def test_mix_meets_targets_and_repeats_no_document_too_often(spark):
     texts = [" ".join(words(1 + i % 40, i)) for i in range(3000)] + [None, ""]
     sources = [["a", "b", None][i % 3] for i in range(3000)] + ["a", None]
