@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 
 from branchmart.llm import (
     decontamination,
+    divergence,
+    exact_dedup,
     licenses,
     mixing,
     near_dedup,
     quality_ratio,
     quality_vote,
     sharding,
+    token_alignment,
     training_order,
     url_rules,
 )
@@ -111,3 +114,18 @@ def export_training_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = f"{run_folder(spark, 'training-order')}/shards"
     uri = folder if "://" in folder or folder.startswith("file:") else f"file://{folder}"
     return training_order.write_training_order(table(spark, tables_dir, "documents"), uri)
+
+
+def find_exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document, the one that stays of those with the same text."""
+    return exact_dedup.exact_copies(table(spark, tables_dir, "documents"))
+
+
+def audit_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and by which words most."""
+    return divergence.source_divergence(table(spark, tables_dir, "documents"))
+
+
+def align_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document."""
+    return token_alignment.align_tokens(table(spark, tables_dir, "documents"))
