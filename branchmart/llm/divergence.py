@@ -151,9 +151,9 @@ def _pairs(entries: DataFrame, totals: DataFrame, cells: int) -> DataFrame:
     """The divergence of every two sources of a language, summed over blocks of the vocabulary."""
     widths = totals.groupBy("lang").agg(F.count("*").alias("width"))
     blocks = F.ceil(F.coalesce("entries", F.lit(0)) * F.col("width") / cells)
-    dealt = widths.join(entries.groupBy("lang").agg(F.count("*").alias("entries")), "lang", "left").select(
-        "lang", F.greatest(blocks, F.lit(1)).cast("int").alias("blocks")
-    )
+    counted = widths.join(entries.groupBy("lang").agg(F.count("*").alias("entries")), "lang", "left")
+    # Stored, so that Spark knows how small it is and doesn't shuffle the entries by language.
+    dealt = saved(counted.select("lang", F.greatest(blocks, F.lit(1)).cast("int").alias("blocks")), "vocabulary-blocks")
     block = F.pmod(F.xxhash64("counts"), F.col("blocks")).cast("int").alias("block")
     blocked = entries.join(dealt, "lang").select("lang", block, "counts", "length")
     everywhere = totals.join(dealt, "lang").select("lang", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "source", "total")
