@@ -9,8 +9,8 @@ bytes from the other. Both are too coarse where tokens split a character, and th
 the bytes that each token decodes to refine them.
 
 No token of either vocabulary runs over a single space between two printed ASCII
-characters. Texts are therefore aligned in units between such spaces, and the most
-recent units are remembered: common words are tokenized once per worker.
+characters. A batch of texts is therefore cut into units at such spaces, and every
+different unit is tokenized once, many of them strung together in one call.
 
 How often two ids are linked in the whole corpus is counted in a first pass. The
 second looks the counts up: the most frequent pairs, a fixed number, are broadcast,
@@ -26,14 +26,16 @@ from __future__ import annotations
 
 import os
 import re
-from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import sha256
+from itertools import chain
+from operator import attrgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -41,26 +43,13 @@ from tokenizers import Tokenizer
 
 from branchmart.session import saved
 
-UNIT_SPACE = re.compile(r"(?<=[!-~]) (?=[!-~])")
+PIECE_ID, PIECE_END = attrgetter("id"), attrgetter("end")
 BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
 #: Pairs of ids whose counts are broadcast, about 16 MB.
 FREQUENT_PAIRS = 1 << 18
-#: Units that a worker remembers.
-REMEMBERED = 1 << 17
-
-
-class Unit(NamedTuple):
-    """The alignment of a piece of text; links are pairs of ids, packed by :func:`packed`."""
-
-    a: int
-    b: int
-    groups: tuple[str, ...]
-    links: tuple[int, ...]
-
-
-def packed(a: int, b: int) -> int:
-    """A pair of ids as one number."""
-    return a << 32 | b
+#: Bytes of units that are tokenized in one call, and documents that are put together at once.
+PIECE, DOCUMENTS = 1 << 18, 512
+NOTHING, SPACE, COMMA, BAR, SEMICOLON = (pa.scalar(text, pa.large_string()) for text in ("", " ", ",", "|", ";"))
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -74,19 +63,30 @@ def byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in own} | {chr(0x100 + i): b for i, b in enumerate(others)}
 
 
-def token_ends(tokens: list[bytes], spans: list[tuple[int, int]], split: list[bool]) -> list[int]:
+def token_ends(sizes: np.ndarray, stops: np.ndarray, split: np.ndarray) -> np.ndarray:
     """Byte offsets at which tokens end.
 
-    ``spans`` are the tokenizer's, in bytes. They hold unless the next token begins
-    before the span's end, so that both share a character, or ``split`` says that the
-    token is a single byte of one; then the token's own bytes count.
+    ``stops`` are the ends of the tokenizer's spans, in bytes. They hold except where
+    tokens ``split`` a character; there a token ends its own size after the one before.
     """
-    ends, at = [], 0
-    for i, (token, (_, stop)) in enumerate(zip(tokens, spans, strict=True)):
-        shared = i + 1 < len(spans) and (split[i] or spans[i + 1][0] < stop)
-        at = at + len(token) if shared else stop
-        ends.append(at)
-    return ends
+    held = np.maximum.accumulate(np.where(split, -1, np.arange(len(sizes))))
+    own = np.cumsum(sizes)
+    return own + np.where(held >= 0, stops[held] - own[held], 0)
+
+
+def _lists(offsets: np.ndarray, values: pa.Array) -> pa.LargeListArray:
+    return pa.LargeListArray.from_arrays(pa.array(np.concatenate([[0], offsets]), pa.int64()), values)
+
+
+class Side(NamedTuple):
+    """The tokens of a text in one vocabulary: ids and where they end."""
+
+    ids: np.ndarray
+    ends: np.ndarray
+
+    def listed(self, cuts: np.ndarray) -> pa.Array:
+        """The ids between every two cuts, as text."""
+        return pc.binary_join(_lists(np.searchsorted(self.ends, cuts, side="right"), pa.array(self.ids).cast(pa.large_string())), COMMA)
 
 
 class Aligner:
@@ -96,51 +96,83 @@ class Aligner:
         self.a = Tokenizer.from_buffer(byte_level)
         self.a.encode_special_tokens = True
         self.b = SentencePieceProcessor(model_proto=pieces)
-        self.alphabet = byte_alphabet()
-        self.align = lru_cache(REMEMBERED)(self._align)
-
-    def tokens_a(self, text: str) -> tuple[list[int], list[bytes], list[int]]:
-        """Ids, bytes and byte ends of the byte-level tokens of ``text``."""
+        alphabet, listed = byte_alphabet(), [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
+        single = [BYTE_PIECE.fullmatch(piece) for piece in listed]
+        self.a_bytes = [bytes(map(alphabet.__getitem__, self.a.id_to_token(i))) for i in range(self.a.get_vocab_size())]
+        self.b_bytes = [bytes([int(s[1], 16)]) if s else piece.replace("▁", " ").encode() for piece, s in zip(listed, single, strict=True)]
+        self.b_single = np.array([s is not None for s in single])
+        self.a_sizes, self.b_sizes = (np.array(list(map(len, tokens))) for tokens in (self.a_bytes, self.b_bytes))
+
+    def sides(self, data: bytes) -> tuple[Side, Side] | None:
+        """The tokens of a text that begins with a space; None if a tokenizer changes its bytes."""
+        text = data.decode()
         found = self.a.encode(text, add_special_tokens=False)
-        tokens = [bytes(map(self.alphabet.__getitem__, token)) for token in found.tokens]
-        places = np.cumsum([0, *(len(c.encode()) for c in text)]).tolist()
-        spans = [(places[start], places[stop]) for start, stop in found.offsets]
-        return found.ids, tokens, token_ends(tokens, spans, [False] * len(tokens))
-
-    def tokens_b(self, text: str) -> tuple[list[int], list[bytes], list[int]]:
-        """Ids, bytes and byte ends of the pieces of ``text``, to which the model adds a space."""
-        found = self.b.encode(text, return_type="proto").pieces
-        single = [BYTE_PIECE.fullmatch(p.piece) for p in found]
-        tokens = [bytes([int(s[1], 16)]) if s else p.piece.replace("▁", " ").encode() for p, s in zip(found, single, strict=True)]
-        spans = [(p.begin + 1, p.end + 1) for p in found]
-        return [p.id for p in found], tokens, token_ends(tokens, spans, [s is not None for s in single])
-
-    def _align(self, unit: str) -> Unit | None:
-        """The alignment of a unit and the space before it; None if a tokenizer changes its bytes."""
-        whole = " " + unit
-        (a_ids, a_bytes, a_ends), (b_ids, b_bytes, b_ends) = self.tokens_a(whole), self.tokens_b(unit)
-        if not b"".join(a_bytes) == b"".join(b_bytes) == whole.encode():
+        pieces = self.b.encode(text[1:], return_type="proto").pieces  # the model adds the space
+        ids = found.ids, list(map(PIECE_ID, pieces))
+        if any(b"".join(map(table.__getitem__, own)) != data for table, own in zip((self.a_bytes, self.b_bytes), ids, strict=True)):
             return None
-        i = j = first_a = first_b = 0
-        groups, links = [], []
-        while i < len(a_ids):
-            links.append(packed(a_ids[i], b_ids[j]))
-            a_end, b_end = a_ends[i], b_ends[j]
-            i, j = i + (a_end <= b_end), j + (b_end <= a_end)
-            if a_end == b_end:
-                groups.append(",".join(map(str, a_ids[first_a:i])) + "|" + ",".join(map(str, b_ids[first_b:j])))
-                first_a, first_b = i, j
-        return Unit(len(a_ids), len(b_ids), tuple(groups), tuple(links))
-
-    def document(self, text: str | None) -> tuple[int, int, int, int, str, list[int], list[int]]:
-        """Tokens of both kinds, groups, links, digest of the groups, and the linked pairs with their numbers."""
-        units = [self.align(unit) for unit in UNIT_SPACE.split(text)] if text else []
-        if not units or None in units:
-            return 0, 0, 0, 0, "", [], []
-        groups = [group for unit in units for group in unit.groups]
-        links = Counter([link for unit in units for link in unit.links])
-        digest = sha256(";".join(groups).encode()).hexdigest()
-        return sum(u.a for u in units), sum(u.b for u in units), len(groups), links.total(), digest, list(links), list(links.values())
+        a, b = map(np.array, ids)
+        characters = np.flatnonzero(np.frombuffer(data, dtype=np.uint8) & 0xC0 != 0x80)
+        begins, stops = np.fromiter(chain.from_iterable(found.offsets), np.int64, 2 * len(a)).reshape(-1, 2).T
+        split = np.append(begins[1:] < stops[:-1], False)
+        a_ends = token_ends(self.a_sizes[a], np.append(characters, len(data))[stops], split)
+        split = np.append(self.b_single[b[:-1]], False)
+        return Side(a, a_ends), Side(b, token_ends(self.b_sizes[b], np.array(list(map(PIECE_END, pieces))) + 1, split))
+
+    def align(self, units: pa.Array) -> list[pa.Table]:
+        """The alignment of units that may follow each other in one text.
+
+        A unit that a tokenizer changes is searched for by halving, and gets nulls.
+        """
+        sides = self.sides(b"".join(unit.as_buffer() for unit in units))
+        if sides is None and len(units) > 1:
+            return self.align(units[: len(units) // 2]) + self.align(units[len(units) // 2 :])
+        if sides is None:
+            return [pa.table({name: pa.nulls(1, kind) for name, kind in UNIT.items()})]
+        a, b = sides
+        stops = np.cumsum(pc.binary_length(units).to_numpy())
+        upto = lambda ends: np.searchsorted(ends, stops, side="right")
+        # Between two neighbouring cuts lies exactly one token of each side: a link.
+        ends = np.zeros((2, stops[-1] + 1), dtype=bool)
+        ends[0, a.ends] = ends[1, b.ends] = True
+        cuts, common = np.flatnonzero(ends.any(axis=0)), np.flatnonzero(ends.all(axis=0))
+        links = a.ids[np.searchsorted(a.ends, cuts)] << 32 | b.ids[np.searchsorted(b.ends, cuts)]
+        groups = pc.binary_join_element_wise(a.listed(common), b.listed(common), BAR)
+        counts = (np.diff(upto(ends), prepend=0) for ends in (a.ends, b.ends, common))
+        columns = [*counts, pc.binary_join(_lists(upto(common), groups), SEMICOLON), _lists(upto(cuts), pa.array(links))]
+        return [pa.table(dict(zip(UNIT, columns, strict=True)))]
+
+
+#: Per unit: tokens of both sides, groups, the groups as text, and the linked ids packed in pairs.
+UNIT = {"a": pa.int64(), "b": pa.int64(), "groups": pa.int64(), "text": pa.large_string(), "links": pa.large_list(pa.int64())}
+
+
+def cut_units(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All units of the texts, each with the space before it, and where every text's units begin and end."""
+    texts = pc.binary_join_element_wise(NOTHING, texts.cast(pa.large_string()), SPACE)
+    offsets = np.frombuffer(texts.buffers()[1], dtype=np.int64)[: len(texts) + 1]
+    data = np.frombuffer(texts.buffers()[2] or b"", dtype=np.uint8)[: offsets[-1]]
+    printed = (data > 0x20) & (data < 0x7F)
+    begins = np.zeros(len(data), dtype=bool)
+    begins[1:-1] = (data[1:-1] == 0x20) & printed[:-2] & printed[2:]
+    begins[offsets[:-1]] = True
+    starts = np.flatnonzero(begins)
+    units = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(np.append(starts, len(data))), texts.buffers()[2])
+    return units, np.searchsorted(starts, offsets)
+
+
+def align_units(both: Aligner, units: pa.Array) -> pa.Table:
+    """The alignment of every unit, in order.
+
+    Units with a printed ASCII character at both ends are strung together; others,
+    found only at the ends of texts, could merge with a neighbour and stay alone.
+    """
+    ends = pc.and_(pc.match_substring_regex(units, r"^ [!-~]"), pc.match_substring_regex(units, r"[!-~]\z")).to_numpy(zero_copy_only=False)
+    plain, alone = np.flatnonzero(ends), np.flatnonzero(~ends)
+    filled = np.cumsum(pc.binary_length(units).to_numpy()[plain]) // PIECE
+    parts = [p for p in np.split(plain, np.flatnonzero(np.diff(filled)) + 1) if len(p)] + [alone[i : i + 1] for i in range(len(alone))]
+    found = pa.concat_tables([table for part in parts for table in both.align(units.take(pa.array(part)))])
+    return found.take(pa.array(np.argsort(np.concatenate(parts), kind="stable"))).combine_chunks()
 
 
 @lru_cache(maxsize=1)
@@ -148,25 +180,52 @@ def aligner(byte_level: bytes, pieces: bytes) -> Aligner:
     return Aligner(byte_level, pieces)
 
 
-ALIGNED = pa.schema([
-    ("doc_id", pa.int64()), ("n_a", pa.int64()), ("n_b", pa.int64()), ("n_groups", pa.int64()), ("n_links", pa.int64()),
-    ("groups_sha256", pa.string()), ("pairs", pa.list_(pa.int64())), ("times", pa.list_(pa.int32())),
-])
+ALIGNED = "doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups_sha256 string, pairs array<bigint>, times array<bigint>"
+
+
+def _documents(keys: pa.Array, units: pa.Table, codes: np.ndarray, bounds: np.ndarray) -> pa.RecordBatch:
+    """Documents put together from their units; ``bounds`` has where their units begin and end in ``codes``."""
+    own = units.take(pa.array(codes[bounds[0] : bounds[-1]]))
+    bounds = bounds - bounds[0]
+    summed = lambda values: np.diff(np.concatenate([[0], np.cumsum(values)])[bounds])
+    changed = summed(own["a"].is_null().to_numpy()) > 0
+    counts = [np.where(changed, 0, summed(own[name].fill_null(0).to_numpy())) for name in ("a", "b", "groups")]
+    texts = pc.binary_join(_lists(bounds[1:], own["text"].combine_chunks()), SEMICOLON)
+    digests = ["" if not n else sha256(text.as_buffer()).hexdigest() for n, text in zip(counts[0], texts, strict=True)]
+    links = own["links"].combine_chunks()
+    row = np.repeat(np.repeat(np.arange(len(keys)), np.diff(bounds)), pc.list_value_length(links).fill_null(0).to_numpy())
+    values = links.flatten().to_numpy()
+    row, values = row[~changed[row]], values[~changed[row]]
+    order = np.lexsort((values, row))
+    row, values = row[order], values[order]
+    first = np.flatnonzero(np.append(True, (np.diff(row) != 0) | (np.diff(values) != 0))[: len(row)])
+    times = np.diff(np.append(first, len(row)))
+    places = np.searchsorted(row[first], np.arange(len(keys) + 1)).astype(np.int32)
+    pairs = [pa.ListArray.from_arrays(pa.array(places), pa.array(c, pa.int64())) for c in (values[first], times)]
+    columns = [keys, *map(pa.array, counts), pa.array(np.bincount(row, minlength=len(keys))), pa.array(digests, pa.string()), *pairs]
+    return pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "pairs", "times"])
 
 
 def _aligned(byte_level: bytes, pieces: bytes):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         both = aligner(byte_level, pieces)
         for batch in batches:
-            for low in range(0, batch.num_rows, 256):
-                part = batch.slice(low, 256)
-                columns = zip(*(both.document(text.as_py()) for text in part.column(1)), strict=True)
-                arrays = [pa.array(c, field.type) for c, field in zip(columns, list(ALIGNED)[1:], strict=True)]
-                yield pa.RecordBatch.from_arrays([part.column(0), *arrays], schema=ALIGNED)
+            texts = batch.column(1).fill_null("")
+            some = pc.greater(pc.binary_length(texts), 0)
+            units, bounds = cut_units(texts.filter(some))
+            bounds = bounds[np.concatenate([[0], np.cumsum(some.to_numpy(zero_copy_only=False))])]
+            coded = units.dictionary_encode()
+            found, codes = align_units(both, coded.dictionary) if len(units) else None, coded.indices.to_numpy()
+            for low in range(0, batch.num_rows, DOCUMENTS):
+                high = min(batch.num_rows, low + DOCUMENTS)
+                yield _documents(batch.column(0).slice(low, DOCUMENTS), found or NO_UNITS, codes, bounds[low : high + 1])
 
     return run
 
 
+NO_UNITS = pa.table({name: pa.array([], kind) for name, kind in UNIT.items()})
+
+
 def align_tokens(
     docs: DataFrame, key: str = "doc_id", text: str = "text", byte_level: str | None = None, pieces: str | None = None, frequent: int = FREQUENT_PAIRS
 ) -> DataFrame:
@@ -183,7 +242,7 @@ def align_tokens(
         with open(path or os.path.join(os.environ["TOKENIZER_DIR"], name), "rb") as file:
             contents.append(file.read())
     aligned = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text")).mapInArrow(
-        _aligned(*contents), "doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups_sha256 string, pairs array<bigint>, times array<int>"
+        _aligned(*contents), ALIGNED
     )
     aligned = saved(aligned.withColumn("row", F.monotonically_increasing_id()), "aligned-tokens", compression="zstd")
     links = aligned.select("row", F.explode(F.arrays_zip("pairs", "times")).alias("link")).select("row", F.col("link.pairs").alias("pair"), F.col("link.times").alias("times"))

@@ -12,6 +12,7 @@ from collections import Counter, defaultdict
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -156,9 +157,9 @@ def test_alignment_equals_brute_force(spark, tokenizers, frequent):
 def test_units_give_the_tokens_of_whole_texts(spark, data_root, tokenizers):
     a, b = tokenizers
     texts = [r[0] for r in spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").select("text").collect() if r[0]]
-    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), "rb") as one, open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as two:
-        aligner = token_alignment.Aligner(one.read(), two.read())
-    for text in texts:
-        units = token_alignment.UNIT_SPACE.split(text)
-        assert [i for unit in units for i in aligner.tokens_a(" " + unit)[0]] == a.encode(" " + text, add_special_tokens=False).ids
-        assert [i for unit in units for i in aligner.tokens_b(unit)[0]] == b.encode(text)
+    units, bounds = token_alignment.cut_units(pa.array(texts))
+    for text, start, stop in zip(texts, bounds, bounds[1:]):
+        own = units[start:stop].to_pylist()
+        assert "".join(own) == " " + text
+        assert [i for unit in own for i in a.encode(unit, add_special_tokens=False).ids] == a.encode(" " + text, add_special_tokens=False).ids
+        assert [i for unit in own for i in b.encode(unit[1:])] == b.encode(text)
