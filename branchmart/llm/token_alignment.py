@@ -43,12 +43,12 @@ from tokenizers import Tokenizer
 
 from branchmart.session import saved
 
-PIECE_ID, PIECE_END = attrgetter("id"), attrgetter("end")
+ID_AND_END = attrgetter("id", "end")
 BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
 #: Pairs of ids whose counts are broadcast, about 16 MB.
 FREQUENT_PAIRS = 1 << 18
 #: Bytes of units that are tokenized in one call, and documents that are put together at once.
-PIECE, DOCUMENTS = 1 << 18, 512
+PIECE, DOCUMENTS = 1 << 16, 512
 NOTHING, SPACE, COMMA, BAR, SEMICOLON = (pa.scalar(text, pa.large_string()) for text in ("", " ", ",", "|", ";"))
 
 
@@ -108,16 +108,16 @@ class Aligner:
         text = data.decode()
         found = self.a.encode(text, add_special_tokens=False)
         pieces = self.b.encode(text[1:], return_type="proto").pieces  # the model adds the space
-        ids = found.ids, list(map(PIECE_ID, pieces))
-        if any(b"".join(map(table.__getitem__, own)) != data for table, own in zip((self.a_bytes, self.b_bytes), ids, strict=True)):
+        b, b_stops = np.fromiter(chain.from_iterable(map(ID_AND_END, pieces)), np.int64, 2 * len(pieces)).reshape(-1, 2).T
+        a = np.array(found.ids)
+        if any(b"".join(map(table.__getitem__, ids)) != data for table, ids in ((self.a_bytes, found.ids), (self.b_bytes, b.tolist()))):
             return None
-        a, b = map(np.array, ids)
         characters = np.flatnonzero(np.frombuffer(data, dtype=np.uint8) & 0xC0 != 0x80)
         begins, stops = np.fromiter(chain.from_iterable(found.offsets), np.int64, 2 * len(a)).reshape(-1, 2).T
         split = np.append(begins[1:] < stops[:-1], False)
         a_ends = token_ends(self.a_sizes[a], np.append(characters, len(data))[stops], split)
         split = np.append(self.b_single[b[:-1]], False)
-        return Side(a, a_ends), Side(b, token_ends(self.b_sizes[b], np.array(list(map(PIECE_END, pieces))) + 1, split))
+        return Side(a, a_ends), Side(b, token_ends(self.b_sizes[b], b_stops + 1, split))
 
     def align(self, units: pa.Array) -> list[pa.Table]:
         """The alignment of units that may follow each other in one text.
