@@ -13,6 +13,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from branchmart.functions.columns import GENERATION
 from branchmart.jobs.common import folder_namespace, office_codes, read, tables
 from branchmart.operators.stage import consolidate as consolidate_rows
 from branchmart.operators.stage import consolidate_as_of as consolidate_rows_as_of
@@ -28,7 +29,8 @@ from branchmart.plans.views import (
 from branchmart.session import run_folder
 from branchmart.sources.catalog import table_location
 from branchmart.sources.export import export_snapshot, refresh_branches, refresh_changed_offices
-from branchmart.sources.landing import land_generation as land_batch, read_raw
+from branchmart.sources.landing import land_generation as land_batch
+from branchmart.sources.landing import read_ledger, read_raw, record
 
 log = logging.getLogger(__name__)
 
@@ -160,23 +162,34 @@ def _ledger(spark: SparkSession, raw_table: str) -> str:
     return f"{table_location(spark, raw_table).rstrip('/')}-ledger"
 
 
-def land_generation(spark: SparkSession, tables_dir: str, raw_table: str, batch_id: str = "next-extract") -> DataFrame:
-    """Land every office's next sheet extract in ``raw_table`` as one new generation; return the new rows."""
+def land_generation(spark: SparkSession, tables_dir: str, raw_table: str, batch_id: str | None = None) -> DataFrame:
+    """Land every office's next sheet extract in ``raw_table`` as one new generation; return its rows.
+
+    An extract that an office has landed last is not landed again. With a
+    ``batch_id``, whatever has that name lands once, whatever it holds.
+    """
     return land_batch(spark, raw_table, read(spark, tables_dir, LANDING), batch_id, _ledger(spark, raw_table))
 
 
 def add_branch(spark: SparkSession, tables_dir: str, raw_table: str, office: str = "C7", namespace: str = "analytics") -> DataFrame:
     """Onboard an office: land its first extract in ``raw_table``, republish the mart with it.
 
-    An office that is already loaded is refused before anything is written. The
-    views of ``namespace`` are replaced only after the union check.
+    The ledger says how far an onboarding has come. A run that was stopped is taken
+    up where it stopped; an office that is published, or was loaded in another
+    way, is refused before anything is written. The views of ``namespace`` are
+    replaced only after the union check.
     """
+    ledger, batch = _ledger(spark, raw_table), f"onboard-{office}"
+    states = {r["state"] for r in read_ledger(spark, ledger).where(F.col("batch_id") == batch).select("state").distinct().collect()}
     codes = office_codes(read_raw(spark, raw_table))
-    if office in codes:
+    if "published" in states or (office in codes and not states):
         raise ValueError(f"office {office!r} is already loaded")
     extract = read(spark, tables_dir, LANDING).where(F.col("office") == office)
-    land_batch(spark, raw_table, extract, f"onboard-{office}", _ledger(spark, raw_table))
-    add_to_views(spark, [Branch(c, raw_table, "office") for c in codes], Branch(office, raw_table, "office"), namespace=namespace)
+    landed = land_batch(spark, raw_table, extract, batch, ledger)
+    others = [Branch(c, raw_table, "office") for c in codes if c != office]
+    add_to_views(spark, others, Branch(office, raw_table, "office"), namespace=namespace)
+    newest = landed.agg(F.max(GENERATION)).first()[0]
+    record(spark, ledger, [(batch, office, newest, "published", None)])
     return spark.table(f"{namespace}.mart_capil")
 
 
@@ -189,13 +202,13 @@ def held_back_offices(extract: DataFrame, listing: DataFrame) -> DataFrame:
 
 
 def load_and_refresh(
-    spark: SparkSession, tables_dir: str, raw_table: str, export: str, batch_id: str = "next-extract", required: tuple[str, ...] = ()
+    spark: SparkSession, tables_dir: str, raw_table: str, export: str, batch_id: str | None = None, required: tuple[str, ...] = ()
 ) -> DataFrame:
     """The regular run: check column listings, land the next extracts, refresh their offices in the export.
 
     Offices whose listing cannot join the mart, or that have none, are held back
     and logged with the reason; if one of them is ``required``, the run stops
-    before it writes anything. A repeated run of a batch loads nothing twice.
+    before it writes anything. A run repeated with the same extracts loads nothing twice.
     """
     extract = read(spark, tables_dir, LANDING)
     held = {r["office"]: r["reason"] for r in held_back_offices(extract, read(spark, tables_dir, "branch_columns")).collect()}

@@ -91,11 +91,14 @@ def stage_listed_branches(spark: SparkSession, tables_dir: str, office: str = ""
     """Current valid rows of each office's own raw table, aligned by its column listing.
 
     Offices whose listing lacks the key or clashes in a type give no rows and
-    are logged with the reason.
+    are logged with the reason, as are rows whose number of cells differs from the
+    listing.
     """
     rows, columns = read(spark, tables_dir, "branch_rows"), read(spark, tables_dir, "branch_columns")
     if office:
         rows, columns = (df.where(F.col("office") == office) for df in (rows, columns))
     for refused in listed_rows.refused_offices(columns).orderBy("office").collect():
         log.warning("office %s is refused: %s", refused["office"], refused["reason"])
+    for misfit in listed_rows.misfit_rows(rows, columns).groupBy("office").count().orderBy("office").collect():
+        log.warning("office %s: %s rows do not fit its column listing and are left out", misfit["office"], misfit["count"])
     return listed_rows.stage_listed_rows(rows, columns)

@@ -82,9 +82,13 @@ def stage_listed_rows(rows: DataFrame, columns: DataFrame, key: str = "K") -> Da
     """The current valid rows of all offices that are not refused, in the mart's columns.
 
     ``rows`` has an office and its text cells. Mart columns that an office
-    lacks are null; listed columns that the mart lacks are dropped. Rows that do
-    not fit the listing are left to :func:`misfit_rows`.
+    lacks are null; listed columns that the mart lacks are dropped. The newest load is
+    found over all rows; those of it that do not fit the listing are left to
+    :func:`misfit_rows`.
     """
     cell = lambda name: F.get("cells", F.try_element_at("places", F.lit(name)))
-    placed = _placed_rows(rows, columns, key).where(F.size("cells") == F.col("listed"))
-    return consolidate(placed.select(OFFICE, *[_value(cell(f.name), f.dataType).alias(f.name) for f in FIELDS]))
+    placed = _placed_rows(rows, columns, key)
+    loads = placed.groupBy(OFFICE).agg(F.max(cell(GENERATION).try_cast("bigint")).alias(GENERATION))
+    fitting = placed.where(F.size("cells") == F.col("listed"))
+    staged = fitting.select(OFFICE, *[_value(cell(f.name), f.dataType).alias(f.name) for f in FIELDS])
+    return consolidate(staged, newest=loads.where(F.col(GENERATION).isNotNull()))

@@ -14,7 +14,8 @@ views, in the order of the branch list.
 
 For a shared raw table with many offices, :func:`publish_consolidated_view`
 publishes the mart as one statement instead: one grouped maximum and one
-broadcast semi join, which Spark also uses to prune partitions at run time.
+semi join, which Spark also uses to prune partitions at run time. How the two
+sides meet is decided at every read, by the number of offices at that time.
 """
 
 from __future__ import annotations
@@ -164,10 +165,10 @@ def consolidated_select(
     """SQL of the mart over one shared raw table, as a single statement.
 
     One grouped maximum (partial aggregation, a one-row-per-office exchange)
-    and one semi join. The per-office table is broadcast only after checking
-    now that it has at most ``broadcast_limit`` rows; offices are added
-    through :func:`add_branch`, which publishes again and so checks again.
-    Past the limit the join is left to a shuffle with skew splitting.
+    and one semi join. The statement has two arms, and every read uses one of
+    them: up to ``broadcast_limit`` offices the per-office table is broadcast,
+    beyond that the join is a shuffle, which adaptive execution splits where it is
+    skewed. The other arm finds no office within its bound and reads no file.
     """
     raw = spark.table(table)
     exact_col(raw, key)
@@ -176,25 +177,29 @@ def consolidated_select(
     payload = kept_columns([c for c in raw.columns if c != office], deny)
     if any(c.lower() == tag_column.lower() for c in payload):
         raise ColumnResolutionError(f"payload already has a column named {tag_column!r}")
-    ref = _table_ref(table)
-    gen = quote(generation)
+    ref, gen, code = _table_ref(table), quote(generation), quote(office)
     # The HAVING bound holds for every non-null generation, so it changes no
     # result; it marks the per-office table as a filter, which is what lets
-    # Spark prune a raw table partitioned by office and generation at run time
-    # (dynamic partition pruning) down to the offices' newest loads.
+    # Spark prune a raw table partitioned by office and generation at run time.
     newest = (
-        f"SELECT {quote(office)}, max({gen}) AS last_gen FROM {ref} GROUP BY {quote(office)} "
+        f"SELECT {code}, max({gen}) AS last_gen FROM {ref} GROUP BY {code} "
         f"HAVING max({gen}) >= {_LOWEST_BIGINT}"
     )
-    offices = spark.sql(newest).limit(broadcast_limit + 1).count()
-    hint = "/*+ BROADCAST(newest) */ " if offices <= broadcast_limit else ""
+    # Spark prunes by each join key for itself. Office and generation in one value
+    # leave only the partition of each office's newest load.
+    load = lambda relation, number: f"concat({relation}.{code}, '/', {relation}.{number})"
     select_list = ", ".join(f"r.{quote(c)}" for c in payload)
-    return (
-        f"SELECT {hint}{select_list}, r.{quote(office)} AS {quote(tag_column)} "
-        f"FROM {ref} r LEFT SEMI JOIN ({newest}) newest "
-        f"ON r.{quote(office)} = newest.{quote(office)} AND r.{quote(generation)} = newest.last_gen "
-        f"WHERE r.{quote(key)} IS NOT NULL"
-    )
+
+    def arm(hint: str, when: str) -> str:
+        last = f"(SELECT CASE WHEN count(*) {when} {int(broadcast_limit)} THEN max({code}) ELSE '' END FROM ({newest}))"
+        return (
+            f"SELECT {hint}{select_list}, r.{code} AS {quote(tag_column)} "
+            f"FROM {ref} r LEFT SEMI JOIN (SELECT * FROM ({newest}) WHERE {code} <= {last}) newest "
+            f"ON r.{code} = newest.{code} AND r.{gen} = newest.last_gen AND {load('r', gen)} = {load('newest', 'last_gen')} "
+            f"WHERE r.{quote(key)} IS NOT NULL AND r.{code} <= {last}"
+        )
+
+    return arm("/*+ BROADCAST(newest) */ ", "<=") + " UNION ALL " + arm("", ">")
 
 
 def publish_consolidated_view(

@@ -33,8 +33,13 @@ class SourceGroup:
         return f"{self.root.rstrip('/')}/{name}{self.suffix}"
 
     def scan(self, spark: SparkSession, name: str) -> DataFrame:
-        """Read a declared table with its declared schema, columns in declared order."""
+        """Read a declared table with its declared schema, columns in declared order.
+
+        A declared column that no file has would silently read as null, so the
+        files' own columns are checked first.
+        """
         schema = self.schemas[name]
+        require_columns(spark, self.location(name), schema)
         df = spark.read.schema(schema).parquet(self.location(name))
         return df.select(*[quote(f.name) for f in schema.fields])
 
@@ -47,6 +52,40 @@ class SourceGroup:
         return register_external_table(spark, f"{namespace}.{name}", self.location(name), self.schemas[name])
 
 
+class MissingColumnsError(ValueError):
+    """Declared columns that the files of a table do not have."""
+
+
+def require_columns(spark: SparkSession, location: str, schema: T.StructType) -> None:
+    """Stop if the Parquet files at ``location`` lack a column of ``schema``; letter case doesn't matter.
+
+    One file's footer usually settles it. Only if that file lacks a column are
+    the footers of all files read, by Spark tasks: a column that newer files have
+    is null in older ones, which is no error.
+    """
+
+    def missing(**options: str) -> list[str]:
+        held = {name.lower() for name in spark.read.options(**options).parquet(location).columns}
+        return [f.name for f in schema.fields if f.name.lower() not in held]
+
+    if missing() and (lacking := missing(mergeSchema="true")):
+        raise MissingColumnsError(f"{location} has no column {', '.join(map(repr, lacking))}")
+
+
+def read_stored(spark: SparkSession, location: str, schema: T.StructType, **options: str) -> DataFrame | None:
+    """Parquet files at ``location``, or None if there is no such folder.
+
+    Any other failure to read is an error: taking it for an empty store would make
+    a job repeat or drop what is stored there.
+    """
+    try:
+        return spark.read.schema(schema).options(**options).parquet(location)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 def register_external_table(
     spark: SparkSession,
     qualified: str,
@@ -76,9 +115,11 @@ def holds_files(spark: SparkSession, location: str) -> bool:
     """Whether ``location`` holds any visible file (a missing folder holds none)."""
     try:
         listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(location)
-        return listing.select("path").limit(1).count() > 0
-    except AnalysisException:
-        return False
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+    return listing.select("path").limit(1).count() > 0
 
 
 def table_location(spark: SparkSession, qualified: str) -> str:
@@ -94,69 +135,3 @@ def _table_details(spark: SparkSession, qualified: str) -> dict[str, str]:
     rows = [(r["col_name"], r["data_type"]) for r in spark.sql(f"DESCRIBE TABLE EXTENDED {qualified}").collect()]
     heading = max(i for i, (name, _) in enumerate(rows) if name.startswith("# Detailed"))
     return dict(rows[heading + 1 :])
-
-
-def jdbc_settings(environ: Mapping[str, str], prefix: str) -> tuple[str, dict[str, str]]:
-    """JDBC URL and connection properties taken from environment variables.
-
-    Reads ``<prefix>HOST``, ``<prefix>PORT`` (default 5432), ``<prefix>DBNAME``,
-    ``<prefix>USER`` and ``<prefix>PASSWORD``; the prefix is the caller's
-    choice, so credentials stay out of code and job arguments. Returns the
-    PostgreSQL URL and the properties for :func:`read_jdbc`.
-    """
-    missing = [f"{prefix}{n}" for n in ("HOST", "DBNAME", "USER", "PASSWORD") if not environ.get(f"{prefix}{n}")]
-    if missing:
-        raise KeyError(f"missing connection settings: {missing}")
-    port = environ.get(f"{prefix}PORT") or "5432"
-    url = f"jdbc:postgresql://{environ[prefix + 'HOST']}:{port}/{environ[prefix + 'DBNAME']}"
-    properties = {
-        "user": environ[f"{prefix}USER"],
-        "password": environ[f"{prefix}PASSWORD"],
-        "driver": "org.postgresql.Driver",
-    }
-    return url, properties
-
-
-def read_jdbc(
-    spark: SparkSession,
-    url: str,
-    table: str,
-    *,
-    partition_column: str | None = None,
-    lower_bound: int | None = None,
-    upper_bound: int | None = None,
-    num_partitions: int | None = None,
-    properties: dict[str, str] | None = None,
-) -> DataFrame:
-    """Read a raw table that lives in a relational database.
-
-    With a numeric ``partition_column`` and bounds the read is split into
-    ``num_partitions`` range queries that run in parallel; filters and column
-    pruning are pushed into each query. Credentials come from ``properties``
-    (user, password, driver), never from code.
-    """
-    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
-    for key, value in (properties or {}).items():
-        reader = reader.option(key, value)
-    if partition_column is not None:
-        if lower_bound is None or upper_bound is None or num_partitions is None:
-            raise ValueError("a partitioned JDBC read needs lower_bound, upper_bound and num_partitions")
-        reader = (
-            reader.option("partitionColumn", partition_column)
-            .option("lowerBound", str(lower_bound))
-            .option("upperBound", str(upper_bound))
-            .option("numPartitions", str(num_partitions))
-        )
-    return reader.load()
-
-
-def jdbc_max_generation(
-    spark: SparkSession, url: str, table: str, generation: str, properties: dict[str, str] | None = None
-) -> DataFrame:
-    """The newest generation computed by the database itself (one row).
-
-    Spark does not push an aggregate into a JDBC scan by default, so the
-    maximum is sent as a query and only one row travels back.
-    """
-    query = f"(SELECT MAX({generation}) AS last_gen FROM {table}) newest"
-    return read_jdbc(spark, url, query, properties=properties)

@@ -1,135 +1,172 @@
 """Sinks: the mart materialized as a table partitioned by office code.
 
-BI tools read the export instead of the live view. A full export replaces
-the previous one completely; a refresh rewrites only the partitions of the
-selected offices, so an office that has become empty loses its old rows and
-every other office stays untouched. An export made by :func:`export_snapshot`
-records which load of each office it holds, so :func:`refresh_changed_offices`
-can select by itself the offices whose newest load has changed since.
+BI tools read the export by one name, which is a view over the newest *version* of
+the export. A version is a table whose partitions, one for each office, say in
+which folder the office's rows lie. Every export and every refresh writes its rows
+to a new folder, defines a new version over it, and then replaces the view in one
+step. So a reader sees the whole export before the step or the whole one after
+it, also while a run is going on or after one that was stopped.
+
+A full export writes all offices. A refresh writes only the selected ones; the new
+version takes the others' partitions from the version before, without copying a
+row. An export made by :func:`export_snapshot` records which load of each office
+it holds, so :func:`refresh_changed_offices` can select by itself the offices
+whose newest load has changed since.
 
 The write does not repartition by office: each task writes the partitions
 its rows belong to, so one large office is spread over many tasks and files.
+
+Folders that no version uses any more are left to the storage's own clean-up;
+readers that began before the last step may still be reading them.
 """
 
 from __future__ import annotations
 
-import json
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from branchmart.functions.columns import GENERATION, TAG, exact_col, quote
 from branchmart.operators.joins import BROADCAST_ROW_LIMIT, pin_small
 from branchmart.operators.snapshot import OFFICE, max_generation, rows_at_newest
 from branchmart.operators.stage import consolidate
-from branchmart.sources.catalog import holds_files, register_external_table, table_location
+from branchmart.sources.catalog import holds_files, register_external_table
 
+#: Properties of the export's view: its folder, its version and the version before.
+ROOT, VERSION, BEFORE = "branchmart.root", "branchmart.version", "branchmart.before"
 
-def export_mart(spark: SparkSession, mart: DataFrame, table: str, location: str, tag: str = TAG) -> str:
-    """Write ``mart`` to ``table`` (at ``location``), partitioned by the office tag.
+#: What a version holds: a row per office with its folder, if it has rows, and the load it was made from, if known.
+CONTENTS = "office string, folder string, generation bigint, rows bigint"
+PARTITIONS_AT_ONCE = 500
 
-    An existing export is replaced as a whole (static overwrite); a session
-    set to dynamic partition overwrite is refused, since offices that have
-    left the mart would keep their old partitions. A first export refuses a
-    location that already holds files, so it never replaces data it did not
-    write.
-    """
-    if spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static").lower() != "static":
-        raise RuntimeError("a full export needs spark.sql.sources.partitionOverwriteMode=static")
+
+def _properties(spark: SparkSession, table: str) -> dict[str, str]:
+    """The view's properties; none if there is no export yet."""
     if not spark.catalog.tableExists(table):
-        if holds_files(spark, location):
-            raise RuntimeError(f"{location} already holds files that no export of {table} wrote; choose an empty location")
-    elif _layout(spark.table(table).schema, tag) != _layout(mart.schema, tag):
-        # The mart's columns changed: define the table anew over the same
-        # location (its files are replaced by this export anyway).
-        spark.sql(f"DROP TABLE {table}")
-    register_external_table(spark, table, location, mart.schema, partitioned_by=(tag,))
-    order = spark.table(table).columns
-    (
-        mart.select(*[quote(c) for c in order])
-        .write.insertInto(table, overwrite=True)
-    )
-    spark.sql(f"ALTER TABLE {table} UNSET TBLPROPERTIES IF EXISTS ('{LOADS_PROPERTY}')")
+        return {}
+    found = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}
+    if VERSION not in found:
+        raise RuntimeError(f"{table} exists and is not an export")
+    return found
+
+
+def _contents(spark: SparkSession, export: dict[str, str]) -> DataFrame:
+    """Offices of the export's current version."""
+    return spark.read.schema(CONTENTS).parquet(f"{export[ROOT]}/contents/{export[VERSION]}")
+
+
+def _new_version() -> str:
+    return uuid.uuid4().hex[:12]
+
+
+def _write_rows(spark: SparkSession, rows: DataFrame, root: str, version: str, tag: str) -> DataFrame:
+    """Write ``rows`` to the version's own folder; return the offices that have any, with their folders."""
+    folder = f"{root}/rows/{version}"
+    rows.write.partitionBy(tag).parquet(folder)
+    # Only partition names are read back.
+    held = spark.read.schema(T.StructType([*rows.schema.fields])).parquet(folder).select(F.col(quote(tag)).alias("office")).distinct()
+    return held.select("office", F.concat(F.lit(f"{folder}/{tag}="), "office").alias("folder"))
+
+
+def _publish(
+    spark: SparkSession, table: str, root: str, version: str, schema: T.StructType, contents: DataFrame, tag: str, limit: int
+) -> str:
+    """Define the version's table over its offices' folders, then let the view show it."""
+    before = _properties(spark, table)
+    contents.select("office", "folder", "generation", "rows").coalesce(1).write.parquet(f"{root}/contents/{version}")
+    offices = pin_small(spark.read.schema(CONTENTS).parquet(f"{root}/contents/{version}").where("folder IS NOT NULL").select("office", "folder"), limit).collect()
+    _check_codes([r["office"] for r in offices])
+    stored = T.StructType([f for f in schema.fields if f.name != tag] + [T.StructField(tag, T.StringType())])
+    target = register_external_table(spark, f"{table}_{version}", f"{root}/rows/{version}", stored, partitioned_by=(tag,))
+    specs = [f"PARTITION ({quote(tag)} = '{r['office']}') LOCATION '{r['folder']}'" for r in offices]
+    for first in range(0, len(specs), PARTITIONS_AT_ONCE):
+        spark.sql(f"ALTER TABLE {target} ADD {' '.join(specs[first : first + PARTITIONS_AT_ONCE])}")
+    properties = {ROOT: root, VERSION: version, BEFORE: before.get(VERSION, "")}
+    listed = ", ".join(f"'{k}' = '{v}'" for k, v in properties.items())
+    columns = ", ".join(quote(f.name) for f in schema.fields)
+    spark.sql(f"CREATE OR REPLACE VIEW {table} TBLPROPERTIES ({listed}) AS SELECT {columns} FROM {target}")
+    if before.get(BEFORE):  # two steps old; its folders stay
+        spark.sql(f"DROP TABLE IF EXISTS {table}_{before[BEFORE]}")
     return table
 
 
+def export_mart(
+    spark: SparkSession,
+    mart: DataFrame,
+    table: str,
+    location: str,
+    tag: str = TAG,
+    loads: DataFrame | None = None,
+    limit: int = BROADCAST_ROW_LIMIT,
+) -> str:
+    """Write ``mart`` as the new version of the export ``table``, partitioned by the office tag.
+
+    ``location`` is the folder under which a first export and all that follow keep
+    their rows; one that holds other files is refused. ``loads`` (office,
+    generation and rows) says which loads the mart was made from.
+    """
+    known = _properties(spark, table)
+    if not known and holds_files(spark, location):
+        raise RuntimeError(f"{location} already holds files that no export of {table} wrote; choose an empty location")
+    root, version = location.rstrip("/"), _new_version()
+    namespace = table.rpartition(".")[0]
+    if namespace:
+        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quote(namespace)}")
+    written = _write_rows(spark, mart, root, version, tag)
+    contents = _with_loads(written, loads)
+    return _publish(spark, table, root, version, mart.schema, contents, tag, limit)
+
+
+def _with_loads(written: DataFrame, loads: DataFrame | None) -> DataFrame:
+    """Offices with folder, generation and rows; offices of ``loads`` without a row in the mart have no folder."""
+    if loads is None:
+        return written.select("office", "folder", F.lit(None).cast("long").alias("generation"), F.lit(None).cast("long").alias("rows"))
+    return written.join(loads, ["office"], "full")
+
+
 def _check_codes(codes: Sequence[str]) -> None:
     for code in codes:
         if not code.replace("_", "").isalnum():
             raise ValueError(f"office code {code!r} must be letters, digits or _")
 
 
-def _layout(schema, tag: str) -> list[tuple[str, str]]:
-    """Data columns then the tag, as (name, type) pairs: the order a partitioned table stores."""
-    fields = [f for f in schema.fields if f.name != tag] + [f for f in schema.fields if f.name == tag]
-    return [(f.name, f.dataType.simpleString()) for f in fields]
-
-
 def refresh_branches(
     spark: SparkSession,
     table: str,
     mart: DataFrame,
     offices: Sequence[str],
     tag: str = TAG,
+    loads: DataFrame | None = None,
     limit: int = BROADCAST_ROW_LIMIT,
 ) -> str:
-    """Rewrite the export's partitions of ``offices`` from ``mart``; others stay as they are.
-
-    ``mart`` is the current mart (or any superset of the selected offices'
-    rows); its rows must not change while the refresh runs. Columns the mart
-    has and the export lacks are added to the export first, so a column added
-    to the raw rows appears with the refresh (NULL in offices not refreshed).
-
-    Three steps, whatever the number of offices: a count per selected office
-    that reads only the columns the filters need; one write of all selected
-    rows with dynamic partition overwrite, which replaces exactly the
-    partitions that receive rows; and, for each selected office that now has
-    no row, a static overwrite of its partition with nothing, so its old rows
-    go too.
+    """Replace the rows of ``offices`` in the export by those of ``mart``; others stay as they are.
+
+    ``mart`` is the current mart (or any superset of the selected offices' rows).
+    Columns the mart has and the export lacks are added, so a column added to the
+    raw rows appears with the refresh (NULL in offices not refreshed). A selected
+    office without any row leaves the export.
+
+    All selected offices change together, when the refresh has succeeded.
     """
+    export = _properties(spark, table)
+    if not export:
+        raise ValueError(f"there is no export {table}")
     codes = list(dict.fromkeys(offices))
     _check_codes(codes)
-    _add_new_columns(spark, table, mart, tag)
-    fields = [f for f in spark.table(table).schema.fields if f.name != tag]
-    have = set(mart.columns)
+    held = [f for f in spark.table(table).schema.fields if f.name != tag]
+    have = {f.name for f in held}
+    new = [f for f in mart.schema.fields if f.name not in {*have, tag}]
     columns = [
-        mart[quote(f.name)] if f.name in have else F.lit(None).cast(f.dataType).alias(f.name) for f in fields
+        mart[quote(f.name)] if f.name in mart.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in [*held, *new]
     ]
-    selected = mart.where(F.col(quote(tag)).isin(codes))
-    counts = pin_small(selected.groupBy(F.col(quote(tag)).alias(tag)).agg(F.count(F.lit(1)).alias("_rows")), limit)
-    present = sorted(r[tag] for r in counts.collect())
-    if present:
-        (
-            selected.select(*columns, F.col(quote(tag)))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(tag)
-            .parquet(table_location(spark, table))
-        )
-        specs = " ".join(f"PARTITION ({quote(tag)} = '{code}')" for code in present)
-        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {specs}")
-        spark.catalog.refreshTable(table)
-    select_list = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS {quote(f.name)}" for f in fields)
-    for code in [c for c in codes if c not in present]:
-        spark.sql(
-            f"INSERT OVERWRITE TABLE {table} PARTITION ({quote(tag)} = '{code}') "
-            f"SELECT {select_list} WHERE FALSE"
-        )
-    return table
-
-
-def _add_new_columns(spark: SparkSession, table: str, mart: DataFrame, tag: str) -> None:
-    """Add to the export the mart columns it does not have yet, in mart order."""
-    existing = set(spark.table(table).columns)
-    new = [f for f in mart.schema.fields if f.name not in existing and f.name != tag]
-    if new:
-        spec = ", ".join(f"{quote(f.name)} {f.dataType.simpleString()}" for f in new)
-        spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({spec})")
-
-
-# Table property holding, per office, the generation and row count an export holds.
-LOADS_PROPERTY = "branchmart.loads"
+    selected = mart.where(F.col(quote(tag)).isin(codes)).select(*columns, F.col(quote(tag)))
+    version = _new_version()
+    contents = _with_loads(_write_rows(spark, selected, export[ROOT], version, tag), loads)
+    others = _contents(spark, export).where(~F.col("office").isin(codes))
+    return _publish(spark, table, export[ROOT], version, selected.schema, others.unionByName(contents), tag, limit)
 
 
 def newest_loads(
@@ -149,18 +186,13 @@ def newest_loads(
     return pin_small(loads, limit)
 
 
-def _record_loads(spark: SparkSession, table: str, loads: DataFrame, office: str, generation: str) -> None:
-    held = {r[office]: [r[generation], r["rows"]] for r in loads.collect()}
-    text = json.dumps(held, sort_keys=True, separators=(",", ":"))
-    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{LOADS_PROPERTY}' = '{text}')")
+def recorded_loads(spark: SparkSession, table: str) -> dict[str, tuple[int | None, int | None]]:
+    """The loads an export holds: office -> (generation, rows), or (None, None) where it doesn't know."""
+    return {r["office"]: (r["generation"], r["rows"]) for r in _contents(spark, _properties(spark, table)).collect()}
 
 
-def recorded_loads(spark: SparkSession, table: str) -> dict[str, tuple[int, int]]:
-    """The loads an export says it holds: office -> (generation, rows); empty if it says nothing."""
-    for row in spark.sql(f"SHOW TBLPROPERTIES {table}").collect():
-        if row["key"] == LOADS_PROPERTY:
-            return {o: (g, n) for o, (g, n) in json.loads(row["value"]).items()}
-    return {}
+def _named(loads: DataFrame, office: str, generation: str) -> DataFrame:
+    return loads.select(F.col(office).alias("office"), F.col(generation).alias("generation"), "rows")
 
 
 def export_snapshot(
@@ -178,11 +210,8 @@ def export_snapshot(
     unrecorded.
     """
     loads = newest_loads(raw, office, generation)
-    _check_codes([r[office] for r in loads.select(office).collect()])
     mart = consolidate(raw, office=office, generation=generation, newest=loads.select(office, generation))
-    export_mart(spark, mart, table, location)
-    _record_loads(spark, table, loads, office, generation)
-    return table
+    return export_mart(spark, mart, table, location, loads=_named(loads, office, generation))
 
 
 def refresh_changed_offices(
@@ -195,21 +224,18 @@ def refresh_changed_offices(
     """Refresh only the offices whose newest load differs from what the export holds.
 
     An office changes when its newest generation or that load's row count
-    differs from the record, when it is new, or when it has no load any more
-    (its partition is then emptied). Raw loads are taken as append-only: a
+    differs from the record, when the record doesn't know its load, when it is new,
+    or when it has no load any more. Raw loads are taken as append-only: a
     load's rows may grow by late re-deliveries but are never edited in place.
     Returns the refreshed office codes.
     """
     held = recorded_loads(spark, table)
-    if not held:
-        # An export of unknown loads: every office it holds counts as changed.
-        held = {r[0]: (None, None) for r in spark.table(table).select(TAG).distinct().collect()}
     loads = newest_loads(raw, office, generation)
     current = {r[office]: (r[generation], r["rows"]) for r in loads.collect()}
     changed = sorted({o for o, load in current.items() if held.get(o) != load} | (set(held) - set(current)))
     if changed:
-        scoped = loads.where(F.col(office).isin(changed)).select(office, generation)
-        mart = consolidate(raw.where(exact_col(raw, office).isin(changed)), office=office, generation=generation, newest=scoped)
-        refresh_branches(spark, table, mart, changed)
-    _record_loads(spark, table, loads, office, generation)
+        scoped = pin_small(loads.where(F.col(office).isin(changed)))
+        pairs = scoped.select(office, generation)
+        mart = consolidate(raw.where(exact_col(raw, office).isin(changed)), office=office, generation=generation, newest=pairs)
+        refresh_branches(spark, table, mart, changed, loads=_named(scoped, office, generation))
     return changed

@@ -40,12 +40,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from branchmart.functions.columns import GENERATION, LOADER_COLUMNS, TAG, exact_col, kept_columns, quote
 from branchmart.operators.joins import BROADCAST_ROW_LIMIT, pin_small
 from branchmart.operators.snapshot import OFFICE, literal_filter
-from branchmart.sources.catalog import holds_files
+from branchmart.sources.catalog import holds_files, read_stored
 from branchmart.sources.schemas import REGISTRY_RAW
 
 _BATCH = "batch_id"
@@ -92,11 +91,9 @@ class StreamingMart:
             raise ValueError(f"{output_dir} holds files but {state_dir} has no stream state; choose an empty output")
 
     def _read(self, path: str, schema: T.StructType) -> DataFrame:
-        try:
-            root = self.rows_dir if path.startswith(self.rows_dir) else path
-            return self.spark.read.schema(schema).option("basePath", root).parquet(path)
-        except AnalysisException:
-            return self.spark.createDataFrame([], schema)
+        root = self.rows_dir if path.startswith(self.rows_dir) else path
+        stored = read_stored(self.spark, path, schema, basePath=root)
+        return self.spark.createDataFrame([], schema) if stored is None else stored
 
     def _pin(self, per_office: DataFrame) -> DataFrame:
         return pin_small(per_office.where(F.col("last_gen").isNotNull()), self.limit)
@@ -104,11 +101,11 @@ class StreamingMart:
     def _maxima_before(self, batch_id: int) -> DataFrame:
         """Each office's newest generation over the batches before ``batch_id``."""
         fields = [f for f in self.maxima_schema.fields if f.name != _BATCH]
-        try:
-            return self.spark.read.schema(T.StructType(fields)).parquet(f"{self.maxima_dir}/{_BATCH}={batch_id - 1}")
-        except AnalysisException:
-            earlier = self._read(self.maxima_dir, self.maxima_schema).where(F.col(_BATCH) < batch_id)
-            return earlier.groupBy(self.office).agg(F.max("last_gen").alias("last_gen"))
+        last = read_stored(self.spark, f"{self.maxima_dir}/{_BATCH}={batch_id - 1}", T.StructType(fields))
+        if last is not None:
+            return last
+        earlier = self._read(self.maxima_dir, self.maxima_schema).where(F.col(_BATCH) < batch_id)
+        return earlier.groupBy(self.office).agg(F.max("last_gen").alias("last_gen"))
 
     def newest(self) -> DataFrame:
         """Each office's newest generation through the last batch, size-checked and local."""
@@ -135,9 +132,7 @@ class StreamingMart:
             .partitionBy(_BATCH)
             .parquet(self.maxima_dir)
         )
-        keep = valid.where(exact_col(batch, self.key).isNotNull()).join(
-            F.broadcast(newest), [self.office], "inner"
-        )
+        keep = valid.where(exact_col(batch, self.key).isNotNull()).join(newest, [self.office], "inner")
         (
             keep.where(F.col(quote(self.generation)) >= F.col("last_gen"))
             .select(
@@ -174,7 +169,7 @@ class StreamingMart:
             return self.spark.createDataFrame([], self.mart_schema)
         stored = self._stored(tuples)
         pairs = newest.select(self.office, F.col("last_gen").alias(self.generation))
-        rows = stored.where(literal_filter(stored, keys, tuples)).join(F.broadcast(pairs), keys, "left_semi")
+        rows = stored.where(literal_filter(stored, keys, tuples)).join(pairs, keys, "left_semi")
         return rows.select(*[quote(c) for c in self.payload], F.col(quote(self.office)).alias(self.tag))
 
     def write_mart(self, newest: DataFrame | None = None) -> None:

@@ -74,6 +74,16 @@ def test_landing_appends_one_new_generation_per_office(spark, tables_dir, scratc
     assert all(r["_airbyte_extracted_at"] > latest_at.replace(tzinfo=None) for r in landed)
     assert all(isinstance(json.loads(r["_airbyte_meta"]), dict) for r in landed)
 
+    # The same extracts again add nothing; next month's, with one row less, land in full.
+    total = spark.table(table).count()
+    assert mart.land_generation(spark, tables_dir, table).count() == len(landed)
+    assert spark.table(table).count() == total
+    next_month = f"{scratch}/next"
+    read(spark, tables_dir, "registry_landing").where("NOT (office = 'A1' AND no_ = 1)").write.parquet(f"{next_month}/registry_landing.parquet")
+    later = mart.land_generation(spark, next_month, table).where("office = 'A1'")
+    assert 0 < later.count() < sum(r["office"] == "A1" for r in landed)
+    assert later.first()["_airbyte_generation_id"] > max(r["_airbyte_generation_id"] for r in landed if r["office"] == "A1")
+
 
 def test_listing_statuses_on_the_registry(spark, data_root):
     got = {r["office"]: r["status"] for r in schema.validate_branch_schemas(spark, os.path.join(data_root, "sf0.01")).collect()}

@@ -102,3 +102,25 @@ def test_onboarding_lands_in_the_existing_raw_table(spark, duck, tables_dir, scr
     with pytest.raises(ValueError, match="already loaded"):
         mart.add_branch(spark, tables_dir, table, office="A1", namespace=name)
     assert spark.table(table).where("office != 'C7'").count() == rows
+
+
+@pytest.mark.parametrize("stop", ["land_batch", "add_to_views", "record"])
+def test_a_stopped_onboarding_is_finished_by_the_next_run(spark, tables_dir, scratch, monkeypatch, stop):
+    name = f"t_{uuid.uuid4().hex[:8]}"
+    table = create_raw_table(spark, f"{name}.raw", f"{scratch}/raw", initial=read(spark, tables_dir, "registry_raw"))
+    done = getattr(mart, stop)
+
+    def stopped(*args, **options):  # made up: the run ends right after this step has begun or finished
+        if stop == "land_batch":
+            done(*args, **options)
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:
+        patch.setattr(mart, stop, stopped)
+        with pytest.raises(KeyboardInterrupt):
+            mart.add_branch(spark, tables_dir, table, namespace=name)
+    rows = mart.add_branch(spark, tables_dir, table, namespace=name).where("kantor_id = 'C7'").count()
+    landed = spark.table(table).where("office = 'C7'")
+    assert rows == landed.where("k IS NOT NULL").count() and landed.select("_airbyte_generation_id").distinct().count() == 1
+    with pytest.raises(ValueError, match="already loaded"):
+        mart.add_branch(spark, tables_dir, table, namespace=name)

@@ -24,6 +24,7 @@ from branchmart.sources.landing import (
     LEDGER,
     create_raw_table,
     expire_generations,
+    extract_fingerprints,
     gained_rows,
     land_generation,
     read_ledger,
@@ -150,6 +151,37 @@ def test_rerun_keeps_what_another_batch_landed_meanwhile(spark, scratch):
     assert bag(new.select("k", "_airbyte_generation_id").collect()) == bag([("second", 3), ("first", 4)])
 
 
+def test_extracts_are_known_by_their_content(spark, scratch):
+    raw = raw_rows(spark, BASE)
+    table, ledger = create_raw_table(spark, f"{namespace()}.raw", f"{scratch}/raw", initial=raw), f"{scratch}/ledger"
+    first, second = [("A1", 1, "x"), ("A1", 1, "x"), ("A2", 1, "y")], [("A1", 2, "z"), ("A2", 1, "y")]
+    land = lambda rows: bag(land_generation(spark, table, landing_rows(spark, rows), None, ledger).select("k", "_airbyte_generation_id").collect())
+    one = bag([("x", 3), ("x", 3), ("y", 4)])
+    assert land(first) == land(first[::-1]) == one
+    # The next extract lands where it differs; A2's sheet is still the one landed last.
+    assert land(second) == land(second) == bag([("z", 4), ("y", 4)])
+    # A1's sheet is put back to its earlier state: a new load again.
+    assert land(first) == land(first) == bag([("x", 5), ("x", 5), ("y", 4)])
+    assert read_raw(spark, table).count() == len(BASE) + 2 + 1 + 1 + 2
+
+
+def test_a_value_that_moves_to_another_column_changes_the_fingerprint(spark):
+    rows = [("A", "x", None), ("B", None, "x"), ("C", "x", None), ("C", "x", None)]
+    found = extract_fingerprints(spark.createDataFrame(rows, "office string, a string, b string").withColumn("office_", F.lit(1)))
+    assert len({r["fingerprint"] for r in found.collect()}) == 3
+
+
+def test_an_unreadable_ledger_stops_the_landing(spark, scratch):
+    table = create_raw_table(spark, f"{namespace()}.raw", f"{scratch}/raw", initial=raw_rows(spark, BASE))
+    os.makedirs(f"{scratch}/ledger/state=1")
+    os.makedirs(f"{scratch}/ledger/other=1")
+    for folder in ("state=1", "other=1"):  # folders whose partition columns conflict
+        spark.createDataFrame([(1,)], "x int").write.parquet(f"{scratch}/ledger/{folder}/part")
+    with pytest.raises(Exception):
+        land_generation(spark, table, landing_rows(spark, [("A1", 1, "x")]), None, f"{scratch}/ledger")
+    assert read_raw(spark, table).count() == len(BASE)
+
+
 def test_snapshot_is_fixed_when_built_at_every_size(spark, scratch):
     ns = namespace()
     table = create_raw_table(spark, f"{ns}.raw", f"{scratch}/raw", initial=raw_rows(spark, BASE))
@@ -167,6 +199,9 @@ def test_expiry_keeps_the_newest_loads_and_the_mart(spark, scratch):
         left = expire_generations(spark, table, keep=2)
         assert bag(left.select("office", "k").collect()) == bag([("A1", "e"), ("A1", "b"), ("A2", "c"), ("B4", "d"), ("B4", None)])
     assert bag(consolidate(left).select("k").collect()) == mart
+    # The folder itself no longer holds the expired rows.
+    stored = spark.read.schema(REGISTRY_RAW).parquet(f"{scratch}/raw")
+    assert bag(stored.select("k").collect()) == bag(left.select("k").collect())
 
 
 def test_refresh_after_a_plain_export_leaves_no_stale_office(spark, scratch):
@@ -186,13 +221,41 @@ def test_export_replaces_and_refresh_rewrites_only_selected_offices(spark, scrat
     assert bag(spark.table(table).select("k", "kantor_id").collect()) == bag([("a", "A1"), ("d", "B4"), ("e", "C5")])
     export_mart(spark, consolidate(old.where("office != 'C5'")), f"{ns}.mart", f"{scratch}/export")
     assert bag(spark.table(table).select("k", "kantor_id").collect()) == bag([("a", "A1"), ("d", "B4")])
-    assert sorted(os.listdir(f"{scratch}/export")) == ["_SUCCESS", "kantor_id=A1", "kantor_id=B4"] or "kantor_id=C5" not in os.listdir(f"{scratch}/export")
+    assert not any("kantor_id=C5" in file for file in spark.table(table).inputFiles())
     now = raw_rows(spark, [("A1", 1, "a", 1), ("A1", 2, "a2", 3), ("B4", 1, "d", 1), ("B4", 2, None, 4), ("C5", 3, "e3", 2)])
     refresh_branches(spark, table, consolidate(now.where(F.col("office").isin("B4", "C5"))), ["B4", "C5"])
     got = bag(spark.table(table).select("k", "kantor_id").collect())
     assert got == bag([("a", "A1"), ("e3", "C5")])
 
 
+STOP = "raise_error('stopped')"  # made up: the rows that fail stand for a run that is stopped
+
+
+def test_readers_see_the_whole_export_before_or_after_a_run(spark, scratch):
+    raw = raw_rows(spark, [("A1", 1, "a", 1), ("B4", 1, "d", 1), ("C5", 1, "e", 1)])
+    table = export_snapshot(spark, raw, f"{namespace()}.mart", f"{scratch}/export")
+    reader, whole = spark.table(table), bag(consolidate(raw).collect())
+    later = consolidate(raw_rows(spark, [("A1", 2, "a2", 2), ("B4", 2, None, 2), ("C5", 2, "bad", 2)]))
+    stopped = later.repartition(3).withColumn("k", F.expr(f"CASE WHEN k = 'bad' THEN {STOP} ELSE k END"))
+    for run in (lambda: export_mart(spark, stopped, table, f"{scratch}/export"), lambda: refresh_branches(spark, table, stopped, ["A1", "B4", "C5"])):
+        with pytest.raises(Exception, match="stopped"):
+            run()
+        assert bag(spark.table(table).collect()) == whole
+    refresh_branches(spark, table, later, ["A1", "B4"])
+    assert bag(spark.table(table).select("k").collect()) == bag([("a2",), ("e",)])
+    # A reader that began before the refresh still gets the export it began with.
+    assert bag(reader.collect()) == whole
+    refresh_branches(spark, table, later, ["B4"])
+    assert bag(spark.table(table).select("k").collect()) == bag([("a2",), ("e",)])
+
+
+def test_an_export_never_replaces_another_table(spark, scratch):
+    name = f"{namespace()}.mart"
+    register_external_table(spark, name, f"{scratch}/own", consolidate(raw_rows(spark, BASE)).schema)
+    with pytest.raises(RuntimeError, match="not an export"):
+        export_mart(spark, consolidate(raw_rows(spark, BASE)), name, f"{scratch}/export")
+
+
 def test_first_export_refuses_a_folder_holding_other_files(spark, scratch):
     spark.createDataFrame([(1,)], "x int").write.parquet(f"{scratch}/taken")
     with pytest.raises(RuntimeError, match="already holds files"):
@@ -287,9 +350,10 @@ def test_refresh_rewrites_only_offices_whose_newest_load_changed(spark, scratch)
     # A1 gets a new load, C5 a late re-delivery into its newest load, C7 its first load.
     later = first + [("A1", 2, "a2", 5), ("C5", 1, "e-late", 6), ("C7", 0, "n", 6)]
     raw = raw_rows(spark, later)
-    untouched = sorted(os.listdir(f"{scratch}/export/kantor_id=B4"))
+    files = lambda: [f for f in spark.table(table).inputFiles() if "kantor_id=B4" in f]
+    untouched = files()
     assert refresh_changed_offices(spark, raw, table) == ["A1", "C5", "C7"]
-    assert sorted(os.listdir(f"{scratch}/export/kantor_id=B4")) == untouched
+    assert untouched and files() == untouched
     got = bag(spark.table(table).select("k", "kantor_id").collect())
     assert got == bag(consolidate(raw).select("k", "kantor_id").collect())
     assert recorded_loads(spark, table)["A1"] == (2, 1)

@@ -18,6 +18,7 @@ from branchmart.plans.views import Branch, publish_consolidated_view, publish_st
 from branchmart.sources.catalog import register_external_table
 from branchmart.sources.landing import create_raw_table
 from branchmart.sources.schemas import REGISTRY_RAW
+from row_bags import bag
 
 
 def plan(df, mode="formatted"):
@@ -66,14 +67,55 @@ def test_staging_view_reads_only_its_office(spark, tables_dir):
     assert "Subquery" in text
 
 
-def test_live_view_prunes_partitions_at_run_time(spark, tables_dir, scratch):
+def files_read(df):
+    """Files that the wide scans of an executed plan have read."""
+
+    def walk(node):
+        name = node.nodeName()
+        if "AdaptiveSparkPlan" in name:
+            return walk(node.executedPlan())
+        if "QueryStage" in name:
+            return walk(node.plan())
+        own = node.metrics().apply("numFiles").value() if "Scan parquet" in name and node.output().size() > 2 else 0
+        return own + sum(walk(node.children().apply(i)) for i in range(node.children().size()))
+
+    df.collect()
+    return walk(df._jdf.queryExecution().executedPlan())
+
+
+@pytest.mark.parametrize("limit", [100_000, 1])
+def test_live_view_reads_only_the_newest_load_of_each_office(spark, tables_dir, scratch, limit):
     ns = f"plans_{uuid.uuid4().hex[:8]}"
     table = create_raw_table(spark, f"{ns}.raw", f"{scratch}/raw", initial=read(spark, tables_dir, "registry_raw"))
-    view = publish_consolidated_view(spark, table, namespace=ns)
-    text = plan(spark.table(view))
-    assert "dynamicpruningexpression(office" in text
-    assert "dynamicpruningexpression(_airbyte_generation_id" in text
-    assert "BroadcastHashJoin LeftSemi" in text
+    view = publish_consolidated_view(spark, table, namespace=ns, broadcast_limit=limit)
+    offices = spark.table(table).where("_airbyte_generation_id IS NOT NULL").select("office").distinct().count()
+    assert files_read(spark.table(view)) == offices
+    assert bag(spark.table(view).collect()) == bag(consolidate(read(spark, tables_dir, "registry_raw")).collect())
+
+
+def test_live_view_stops_broadcasting_when_offices_grow_past_the_limit(spark, tables_dir, scratch):
+    ns = f"plans_{uuid.uuid4().hex[:8]}"
+    raw = read(spark, tables_dir, "registry_raw")
+    table = create_raw_table(spark, f"{ns}.raw", f"{scratch}/raw", initial=raw.where("office IN ('A1', 'A2')"))
+    view = publish_consolidated_view(spark, table, namespace=ns, broadcast_limit=2)
+
+    def executed():
+        """The view's rows, and the plan as it ran."""
+        df = spark.table(view)
+        rows = bag(df.collect())
+        return rows, df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # leaves the broadcasts that the view asks for
+    try:
+        rows, text = executed()
+        assert rows == bag(consolidate(raw.where("office IN ('A1', 'A2')")).collect()) and "BroadcastHashJoin" in text
+        raw.where("office NOT IN ('A1', 'A2')").select(*spark.table(table).columns).write.insertInto(table)
+        rows, text = executed()
+        assert rows == bag(consolidate(raw).collect())
+        assert "SortMergeJoin" in text and "BroadcastHashJoin" not in text
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
 
 
 def test_copy_search_shuffles_only_candidates(spark, tables_dir):

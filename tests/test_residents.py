@@ -51,6 +51,7 @@ def test_listed_rows_are_aligned_by_name(spark):
         "B1": [("notes", "text"), ("Date of Birth ", "text"), ("K", "text"), ("household_size", "bigint"), generation],
         "C1": [generation, ("k", "text")],
         "C3": [generation, ("K", "bigint")],
+        "C4": [generation, ("K", "text")],
     }
     columns = [(o, i + 1, n, t, True) for o, listed in listings.items() for i, (n, t) in enumerate(listed)]
     cells = [
@@ -59,6 +60,8 @@ def test_listed_rows_are_aligned_by_name(spark):
         ("A1", ["10", None, "P", None, None, None]), ("A1", ["10", "too short"]),
         ("B1", ["x", "1-1-1990", "b", "5000000000", "1"]), ("B1", ["x", "1-1-1990", "b", "5000000000", "1"]),
         ("C1", ["1", "c"]), ("C3", ["1", "7"]), ("D1", ["1"]),
+        # The newest load doesn't fit the listing; the older one must not take its place.
+        ("C4", ["9", "old"]), ("C4", ["10", "new", "one too many"]),
     ]
     listing = spark.createDataFrame(columns, "office string, ordinal int, column_name string, data_type string, is_nullable boolean")
     rows = spark.createDataFrame(cells, "office string, cells array<string>")
@@ -70,7 +73,7 @@ def test_listed_rows_are_aligned_by_name(spark):
     assert {r["office"]: r["reason"] for r in refused_offices(listing).collect()} == {
         "C1": "no column named exactly 'K'", "C3": "column 'K' has type bigint",
     }
-    assert [r["cells"] for r in misfit_rows(rows, listing).collect()] == [["10", "too short"]]
+    assert sorted(r["cells"] for r in misfit_rows(rows, listing).collect()) == [["10", "new", "one too many"], ["10", "too short"]]
 
 
 def test_dropped_rows_and_past_marts_equal_brute_force(spark):
