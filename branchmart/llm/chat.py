@@ -44,19 +44,23 @@ def text_part(text: Column | str) -> Column:
 
 
 
+def _is_text(part: Column) -> Column:
+    return F.coalesce(part["kind"], F.lit("text")) == "text"
+
+
 def _flatten(parts: Column) -> Column:
-    """Parts in order, one a line: texts escaped, attachments as ``<|kind|>``."""
-    shown = lambda p: F.when(p["kind"].isin(*TOKENS_PER_UNIT), F.concat(F.lit("<|"), p["kind"], F.lit("|>"))).otherwise(
-        escape(F.coalesce(p["text"], F.lit("")))
-    )
+    """Parts in order, one a line: texts escaped, attachments as ``<|kind|>``, or ``<|attachment|>`` if the kind is unknown."""
+    kind = lambda p: F.when(p["kind"].isin(*TOKENS_PER_UNIT), p["kind"]).otherwise("attachment")
+    shown = lambda p: F.when(_is_text(p), escape(F.coalesce(p["text"], F.lit("")))).otherwise(F.concat(F.lit("<|"), kind(p), F.lit("|>")))
     return F.array_join(F.transform(F.coalesce(parts, F.array().cast(f"array<{PART_TYPE}>")), shown), "\n")
 
 
 def _attachments(parts: Column) -> Column:
     """References, kinds and expanded token counts of the attachments, in order."""
     rate = F.create_map(*[F.lit(x) for pair in TOKENS_PER_UNIT.items() for x in pair])
-    tokens = lambda p: F.greatest(F.ceil(F.coalesce(p["size"], F.lit(0.0)) * rate[p["kind"]]), F.lit(1)).cast("long")
-    found = F.filter(parts, lambda p: p["kind"].isin(*TOKENS_PER_UNIT))
+    expanded = lambda p: F.coalesce(p["size"] * F.try_element_at(rate, p["kind"]), F.lit(0.0))
+    tokens = lambda p: F.greatest(F.ceil(expanded(p)), F.lit(1)).cast("long")
+    found = F.filter(parts, lambda p: ~_is_text(p))
     return F.transform(found, lambda p: F.struct(p["kind"].alias("kind"), p["ref"].alias("ref"), tokens(p).alias("tokens")))
 
 

@@ -5,14 +5,16 @@ seven words and ignores those between them. The masks are chosen together: howev
 the replaced words lie in a passage that still counts, one mask fits between them
 somewhere. Documents and benchmark items are joined on these hashes; around every
 hit the words are then compared in line, and a passage counts where enough of them
-are equal.
+are equal. Items of five to eleven words are too short for the masks; they are found
+where a document has them whole.
 
 Before the join, tasks drop hashes that no item has by means of a bit map of a
 fixed size. It only saves shuffling: the join decides, however large the
 benchmark is.
 
 Defined results for odd input: null and empty texts match nothing; items shorter
-than twelve words match nothing; equal items and repeated documents are all reported.
+than five words match nothing, as ordinary texts hold them too; a null item id
+is kept; equal items and repeated documents are all reported.
 """
 
 from __future__ import annotations
@@ -27,8 +29,8 @@ from pyspark.sql import functions as F
 from branchmart.llm.words import random_words, window_hashes, word_hashes
 from branchmart.session import saved
 
-#: Words of the longest mask and of the shortest item.
-SPAN = 12
+#: Words of the longest mask, and of the shortest item that is looked for.
+SPAN, SHORTEST = 12, 5
 #: The words at 0 are ignored. Any three replaced words in 16, and any two in 12 to 15, leave a hit.
 MASKS = [np.array(list(mask), dtype=np.uint64) for mask in ("11110111", "110111011", "111010000111", "110000110111", "111001001011")]
 #: In some stretch of 16 words of an item at least 13 must be equal.
@@ -44,13 +46,20 @@ def seed_hashes(hashes: np.ndarray) -> list[np.ndarray]:
     return [window_hashes(hashes, weights[: len(mask)] * mask) + np.uint64(k) for k, mask in enumerate(MASKS)]
 
 
+def whole_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
+    """The hashes of all windows of ``size`` words, none of them ignored."""
+    return window_hashes(hashes, random_words(SPAN, 37)[:size])
+
+
 def _item_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per item and window: the item's length in words, the window's place and its hash."""
     for batch in batches:
         hashes, bounds = word_hashes(batch.column(1))
         items, places, values = ([np.zeros(0, dtype=np.int64)] for _ in range(3))
         for i, (start, end) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
-            for seeds in seed_hashes(hashes[start:end]) if end - start >= SPAN else []:
+            size = int(end - start)
+            own = seed_hashes(hashes[start:end]) if size >= SPAN else [whole_hashes(hashes[start:end], size)] if size >= SHORTEST else []
+            for seeds in own:
                 items.append(np.full(len(seeds), i))
                 places.append(np.arange(len(seeds)))
                 values.append(seeds.view(np.int64))
@@ -76,15 +85,20 @@ def _may_have(present: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return np.flatnonzero(present[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1)
 
 
-def _find_hits(present: np.ndarray):
-    """Runs of nearby windows whose hash an item may have, with the words around them."""
+def _find_hits(present: np.ndarray, short: list[int]):
+    """Runs of nearby windows whose hash an item may have, with the words around them.
+
+    ``short`` lists the sizes of the items that are looked for whole.
+    """
+    lengths = [*map(len, MASKS), *short]
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             hashes, bounds = word_hashes(batch.column(2))
-            found = [(_may_have(present, s), s) for s in seed_hashes(hashes)]
+            seeds = seed_hashes(hashes) + [whole_hashes(hashes, size) for size in short]
+            found = [(_may_have(present, s), s) for s in seeds]
             places = np.concatenate([p for p, _ in found])
-            spans = np.repeat([len(mask) for mask in MASKS], [len(p) for p, _ in found])
+            spans = np.repeat(lengths, [len(p) for p, _ in found])
             values = np.concatenate([s[p] for p, s in found]).view(np.int64)
             row = np.searchsorted(bounds, places, side="right") - 1
             inside = places + spans <= bounds[row + 1]
@@ -146,7 +160,8 @@ def benchmark_passages(
     items = benchmark.select(F.col(item).cast("long").alias("item_id"), F.lower(item_text).alias("text"))
     seeds = saved(items.mapInArrow(_item_seeds, "item_id bigint, item_size bigint, item_at bigint, hash bigint"), "seeds")
     rows = docs.select(F.monotonically_increasing_id().alias("row_id"), F.col(key).cast("long").alias("doc_id"), F.lower(text).alias("text"))
-    runs = saved(rows.mapInArrow(_find_hits(_bit_map(seeds)), HIT), "hits")
+    short = sorted(r[0] for r in seeds.where(F.col("item_size") < SPAN).select("item_size").distinct().collect())
+    runs = saved(rows.mapInArrow(_find_hits(_bit_map(seeds), short), HIT), "hits")
     hits = runs.select("row_id", "first", F.explode("hits").alias("hit")).select("row_id", "first", "hit.*")
     shift = (F.col("at") - F.col("item_at")).alias("shift")
     lines = hits.join(seeds, "hash").select("row_id", "first", "item_id", "item_size", shift).distinct()

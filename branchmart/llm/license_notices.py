@@ -28,12 +28,12 @@ CREATIVE_COMMONS = {
 }
 OTHERS = {
     "MIT": [
-        "Released under the {MIT} License.",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
+        "Released under the {MIT License}.",
+        "Permission is hereby granted, free of charge, to {any person obtaining} a copy of this {software and associated documentation files}",
     ],
     "Apache-2.0": ["Licensed under the {Apache} License, {Version 2.0}.", "Licensed under the {Apache License 2.0}.", "Licensed under {Apache 2.0}."],
     "BSD": [
-        "Released under the {BSD} License.",
+        "Released under the {BSD License}.",
         "Use of this source code is governed by a {BSD-style} license",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
     ],
@@ -49,10 +49,18 @@ OTHERS = {
         "This Source Code Form is subject to the terms of the {Mozilla Public} License, {v. 2.0}.",
     ],
     "EPL-2.0": ["under the terms of the {Eclipse Public} License {v. 2.0}", "under the terms of the {Eclipse Public} License {2.0}"],
-    "BSL-1.0": ["Distributed under the {Boost} Software License, {Version 1.0}."],
+    "BSL-1.0": [
+        "Distributed under the {Boost} Software License, {Version 1.0}.",
+        "Permission is hereby granted, free of charge, to {any person or organization obtaining} a copy of the {software and accompanying documentation covered by this license}",
+    ],
     "ISC": [
-        "Released under the {ISC} License.",
-        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+        "Released under the {ISC License}.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+        "{provided that the above copyright notice and this permission notice appear in all copies}.",
+    ],
+    "0BSD": [
+        "Released under the {Zero-Clause BSD License}.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee {is hereby granted. The software is provided} as is",
     ],
     "Unlicense": ["This is free and unencumbered software released into the public domain."],
     "CC0-1.0": ["Released under {CC0 1.0}."],

@@ -31,6 +31,8 @@ from branchmart.llm.license_notices import common_notices
 
 #: Words that make another licence of a name when they stand inside it.
 RIVALS = {"lesser", "library", "affero"}
+#: Words right before a notice that deny it.
+DENIALS = {"not", "never", "longer"}
 COVERAGE = 0.8
 #: Words from which on a notice counts as long.
 LONG = 200
@@ -153,7 +155,9 @@ def find_notices(text: str | None, notices: dict[str, list[Notice]], coverage: f
                 continue
             for start, end in dense_stretches(words, notice.words, coverage):
                 pairs = align(words[start:end], notice.words)
-                if pairs and len(pairs) / size > best[0] and notice.told_by(words[start:end], pairs):
+                first = start + pairs[0][0] if pairs else 0
+                denied = first > 0 and words[first - 1] in DENIALS
+                if pairs and not denied and len(pairs) / size > best[0] and notice.told_by(words[start:end], pairs):
                     best = (len(pairs) / size, start + pairs[0][0], start + pairs[-1][0] + 1)
         if best[0] >= coverage:
             found.append((name, *best))

@@ -11,7 +11,8 @@ source and range of the shuffle order, and only then within each range. The cut
 is found the same way, from sums per range of finish times.
 
 Defined results for odd input: a null source is a source of its own; null and
-empty texts have no words and are never taken; documents equal in id and text
+empty texts have no words and are never taken; a source of only such texts has the
+target 0; documents equal in id and text
 are queued side by side; an empty table gives an empty mix.
 """
 
@@ -103,7 +104,8 @@ def mix_plan(
     inside = Window.partitionBy("source", "stretch").orderBy("shuffled", "key").rowsBetween(Window.unboundedPreceding, 0)
     queued = by_source(queue.withColumn("inside", F.sum("size").over(inside)), places, "stretch")
     end = F.col("start") + F.col("inside")
-    passes = [(end + F.lit(n) * F.col("source_size")) / F.col("target") for n in range(repeats)]
+    # A source without words has the target 0 and no finish times.
+    passes = [F.try_divide(end + F.lit(n) * F.col("source_size"), F.col("target")) for n in range(repeats)]
     timed = saved(
         queued.select("key", "size", "source_size", "target", "shuffled", F.array(*passes).alias("finish")), "mix-times"
     )

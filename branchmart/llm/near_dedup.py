@@ -88,7 +88,10 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         some = np.flatnonzero(sizes)
         least = minima([sets[i] for i in some])
         keys = mixed((least.reshape(-1, BANDS, ROWS).astype(np.uint64) * key_weights).sum(axis=2, dtype=np.uint64) + random_words(BANDS, 23))
-        planes = [np.packbits(np.pad(least >> bit & 1, ((0, 0), (0, 256 - MINIMA))).astype(np.uint8), axis=1) for bit in (0, 1)]
+        # Mixed with the number of its function, so that different minima agree by chance
+        # in each function for itself.
+        low = mixed(least.astype(np.uint64) + random_words(MINIMA, 31))
+        planes = [np.packbits(np.pad(low >> np.uint64(bit) & np.uint64(1), ((0, 0), (0, 256 - MINIMA))).astype(np.uint8), axis=1) for bit in (0, 1)]
         bits = np.concatenate(planes, axis=1).view(np.int64)
         spread = lambda rows, width: pa.ListArray.from_arrays(
             np.concatenate([[0], np.cumsum((sizes > 0) * width)]).astype(np.int32), pa.array(rows.reshape(-1).view(np.int64))

@@ -18,17 +18,20 @@ empty result, and input columns named like the added ones are replaced.
 from __future__ import annotations
 
 import heapq
+from bisect import bisect_right
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from branchmart.session import saved
+from branchmart.session import run_folder, saved
 
 SLOTS = 4096
 ROW_OVERHEAD = 8
 PART_ROWS = 256
+#: Rounds of moving parts when a map is edited; large parts settle first.
+TURNS = 4
 MAP_SCHEMA = "version int, slot int, part int, parts int, shard int, bytes bigint"
 
 
@@ -62,17 +65,22 @@ def slot_sizes(
     return {r["slot"]: (r["bytes"], r["rows"]) for r in sums.collect()}
 
 
+def _parts_needed(sizes: dict[int, tuple[int, int]], shards: int) -> dict[int, int]:
+    """Parts for each slot, so that none holds much more than an eighth of a shard."""
+    limit = max(1, sum(size for size, _ in sizes.values()) // (shards * 8))
+    return {slot: max(1, min(-(-size // limit), rows // PART_ROWS)) for slot, (size, rows) in sizes.items()}
+
+
 def plan_map(sizes: dict[int, tuple[int, int]], shards: int, slots: int = SLOTS) -> list[Part]:
     """A new map: the largest parts first, each to the lightest shard so far.
 
     A slot above an eighth of a shard is split, as long as every part still
     gets enough rows for the parts to come out alike.
     """
-    limit = max(1, sum(size for size, _ in sizes.values()) // (shards * 8))
+    split = _parts_needed(sizes, shards)
     pieces = []
     for slot in range(slots):
-        size, rows = sizes.get(slot, (0, 0))
-        parts = max(1, min(-(-size // limit), rows // PART_ROWS))
+        size, parts = sizes.get(slot, (0, 0))[0], split.get(slot, 1)
         pieces += [(size // parts, slot, part, parts) for part in range(parts)]
     load = [(0, shard) for shard in range(shards)]
     plan = []
@@ -88,28 +96,40 @@ def rebalance(
 ) -> list[Part]:
     """Edit a map for new sizes or another number of shards, moving few slots.
 
-    Parts leave a shard only while it holds more than ``1 + tolerance`` times
-    the mean (or no longer exists), each time for the lightest shard.
+    A slot that has outgrown its share is split into more parts; the new ones go
+    where there is room. Parts leave a shard only while it holds more than
+    ``1 + tolerance`` times the mean (or no longer exists), each time for the
+    lightest shard.
     """
-    parts = [Part(p.slot, p.part, p.parts, p.shard, sizes.get(p.slot, (0, 0))[0] // p.parts) for p in current]
+    needed = _parts_needed(sizes, shards)
+    split = {p.slot: max(p.parts, needed.get(p.slot, 1)) for p in current}
+    size = {slot: sizes.get(slot, (0, 0))[0] // parts for slot, parts in split.items()}
+    parts = [Part(p.slot, p.part, split[p.slot], p.shard, size[p.slot]) for p in current]
     held: dict[int, list[Part]] = {shard: [] for shard in range(shards)}
-    homeless = []
+    had = {p.slot: p.parts for p in current}
+    homeless = [Part(slot, part, n, -1, size[slot]) for slot, n in split.items() for part in range(had[slot], n)]
     for part in parts:
         held.get(part.shard, homeless).append(part)
+    mean = sum(size[slot] * n for slot, n in split.items()) / shards
     load = {shard: sum(p.bytes for p in own) for shard, own in held.items()}
-    most = sum(p.bytes for p in parts) / shards * (1 + tolerance)
-    for shard, own in held.items():
-        own.sort(key=lambda p: (p.bytes, p.slot, p.part))
-        while own and load[shard] > most:
-            part = own.pop()
-            homeless.append(part)
-            load[shard] -= part.bytes
-    light = [(size, shard) for shard, size in load.items()]
-    heapq.heapify(light)
-    for part in sorted(homeless, key=lambda p: (-p.bytes, p.slot, p.part)):
-        size, shard = heapq.heappop(light)
-        held[shard].append(Part(part.slot, part.part, part.parts, shard, part.bytes))
-        heapq.heappush(light, (size + part.bytes, shard))
+    for _ in range(TURNS):
+        for shard, own in held.items():
+            own.sort(key=lambda p: (p.bytes, p.slot, p.part))
+            while own and load[shard] > mean * (1 + tolerance):
+                # The largest part that the shard has too much, or the smallest of all.
+                part = own.pop(max(0, bisect_right(own, load[shard] - mean, key=lambda p: p.bytes) - 1))
+                homeless.append(part)
+                load[shard] -= part.bytes
+        if not homeless:
+            break
+        light = [(size, shard) for shard, size in load.items()]
+        heapq.heapify(light)
+        for part in sorted(homeless, key=lambda p: (-p.bytes, p.slot, p.part)):
+            _, shard = heapq.heappop(light)
+            held[shard].append(Part(part.slot, part.part, part.parts, shard, part.bytes))
+            load[shard] += part.bytes
+            heapq.heappush(light, (load[shard], shard))
+        homeless = []
     return sorted((p for own in held.values() for p in own), key=lambda p: (p.slot, p.part))
 
 
@@ -139,6 +159,20 @@ def load_map(spark: SparkSession, path: str, version: int | None = None) -> list
     return sorted((Part(*r[1:]) for r in rows), key=lambda p: (p.slot, p.part))
 
 
+def stored_map(spark: SparkSession, sizes: dict[int, tuple[int, int]], shards: int, path: str, slots: int = SLOTS) -> list[Part]:
+    """The map at ``path`` after fitting it to ``sizes``, read back from its newest version.
+
+    The first run plans a map. Later ones edit the version before, so most records
+    keep their shard; a map that needs no edit gets no new version.
+    """
+    current = load_map(spark, path) if latest_version(spark, path) else []
+    fitted = rebalance(current, sizes, shards) if current else plan_map(sizes, shards, slots)
+    where = lambda parts: [(p.slot, p.part, p.parts, p.shard) for p in parts]
+    if where(fitted) != where(current):
+        save_map(spark, fitted, path)
+    return load_map(spark, path)
+
+
 def assign_shards(
     docs: DataFrame, parts: list[Part], key: str = "doc_id", slots: int = SLOTS, position: str | None = None
 ) -> DataFrame:
@@ -158,10 +192,12 @@ def assign_shards(
 
 
 def number_in_shards(
-    docs: DataFrame, shards: int, key: str = "doc_id", text: str = "text", slots: int = SLOTS
+    docs: DataFrame, shards: int, key: str = "doc_id", text: str = "text", slots: int = SLOTS, map_path: str | None = None
 ) -> DataFrame:
     """Per record: its key, size, text checksum, shard and gapless position in the shard.
 
+    The slot map is kept at ``map_path``, by default in a new folder of this run.
+
     Only these narrow columns are shuffled. Positions are counted within each
     slot part, and the counts of the parts before it in the shard are added, so
     no task holds a whole shard.
@@ -175,7 +211,8 @@ def number_in_shards(
         ),
         "shard-records",
     )
-    parts = plan_map(slot_sizes(narrow, "key", F.col("size"), slots), shards, slots)
+    spark = docs.sparkSession
+    parts = stored_map(spark, slot_sizes(narrow, "key", F.col("size"), slots), shards, map_path or f"{run_folder(spark, 'shards')}/map", slots)
     dealt = assign_shards(narrow, parts, "key", slots, position="place")
     part = ["shard", "virtual_slot", "slot_part"]
     before = Window.partitionBy("shard").orderBy("virtual_slot", "slot_part").rowsBetween(Window.unboundedPreceding, -1)

@@ -28,7 +28,7 @@ RULE_SCHEMA = "rule string, pattern string, tokens array<string>, verdict string
 
 @dataclass(frozen=True)
 class UrlRule:
-    """One rule; ``pattern`` is searched in host and path, and needs all ``tokens`` there."""
+    """One rule; ``pattern`` is searched in host and path, and needs all ``tokens``, in lower case, there."""
 
     rule: str
     pattern: str
@@ -40,16 +40,29 @@ class UrlRule:
 def host_rule(rule: str, verdict: str) -> UrlRule:
     """A rule such as ``example.net/en/`` for a host, its subdomains and a path prefix."""
     whole = re.findall(TOKEN + r"(?=[^A-Za-z0-9])", rule)
-    return UrlRule(rule, r"^(?:[^/]*\.)?" + re.escape(rule), tuple(whole), verdict, len(rule))
+    return UrlRule(rule, r"^(?:[^/]*\.)?" + re.escape(rule), tuple(map(str.lower, whole)), verdict, len(rule))
 
 
 def word_rule(word: str, verdict: str) -> UrlRule:
-    """A rule for URLs that have ``word`` as a whole token of the host or path."""
-    return UrlRule(word, rf"(?:^|[^A-Za-z0-9]){re.escape(word)}(?:[^A-Za-z0-9]|$)", (word,), verdict)
+    """A rule for URLs that have ``word`` as a whole token of the host or path, in any letter case."""
+    return UrlRule(word, rf"(?i)(?:^|[^a-z0-9]){re.escape(word)}(?:[^a-z0-9]|$)", (word,), verdict)
 
 
 #: Words in a host or path that mark unwanted pages wherever no host rule decides.
-UNWANTED_WORDS = ("casino", "viagra", "pills", "porn", "spam", "xxx")
+UNWANTED_WORDS = (
+    # gambling
+    "baccarat", "bet", "bets", "betting", "bingo", "blackjack", "bookmaker", "casino", "casinos", "gambling", "jackpot", "lottery", "lotto", "poker",
+    "roulette", "slots", "sportsbook", "wagering",
+    # adult
+    "adult", "camgirls", "erotic", "escort", "escorts", "hentai", "hookup", "milf", "nude", "nudes", "onlyfans", "porn", "porno", "sex", "sexcam",
+    "xxx",
+    # advertising and tracking
+    "ads", "adserver", "adservice", "adsystem", "advert", "adverts", "affiliate", "banner", "banners", "clicktrack", "doubleclick", "popunder", "popup",
+    "sponsored", "syndication",
+    # spam and fraud
+    "cialis", "counterfeit", "cracked", "freebies", "giveaway", "keygen", "payday", "phishing", "pills", "replica", "scam", "serialz", "spam", "steroids",
+    "viagra", "warez",
+)
 
 
 def url_host(url: Column | str) -> Column:
@@ -64,8 +77,8 @@ def url_path(url: Column | str) -> Column:
 
 
 def _tokens(target: Column) -> Column:
-    """Distinct tokens, and an empty one under which rules without tokens are filed."""
-    return F.array_distinct(F.concat(F.array(F.lit("")), F.regexp_extract_all(target, F.lit(TOKEN), F.lit(0))))
+    """Distinct tokens in lower case, and an empty one under which rules without tokens are filed."""
+    return F.array_distinct(F.concat(F.array(F.lit("")), F.regexp_extract_all(F.translate(target, UPPER, LOWER), F.lit(TOKEN), F.lit(0))))
 
 
 def rule_index(targets: DataFrame, rules: list[UrlRule]) -> DataFrame:

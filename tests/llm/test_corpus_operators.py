@@ -72,6 +72,14 @@ def test_rebalancing_moves_few_slots_and_keeps_versions(spark, scratch):
     grown = sharding.rebalance(first, sizes, 9)
     moved = sum(a.shard != b.shard for a, b in zip(first, grown, strict=True))
     assert moved <= 256 / 9 + 9 and {p.shard for p in grown} == set(range(9))
+    # A slot that has grown to a third of everything is split; the others stay where they are.
+    hot = sizes | {7: (128_000, 5000)}
+    split = sharding.rebalance(first, hot, 8)
+    load = [sum(p.bytes for p in split if p.shard == shard) for shard in range(8)]
+    assert max(load) < 1.05 * min(load) and sum(p.slot == 7 for p in split) > 2
+    stored = [sharding.stored_map(spark, s, 8, f"{scratch}/stored", 256) for s in (sizes, sizes, hot)]
+    assert stored[0] == stored[1] == first and sharding.latest_version(spark, f"{scratch}/stored") == 2
+    assert sum(a.shard != b.shard for a in stored[0] for b in stored[2] if (a.slot, a.part) == (b.slot, b.part)) < 100
     path = f"{scratch}/map"
     assert [sharding.save_map(spark, m, path) for m in (first, grown)] == [1, 2]
     assert sharding.load_map(spark, path, 1) == first and sharding.load_map(spark, path) == grown
@@ -120,6 +128,17 @@ def test_passages_cut_short_by_the_edge_of_a_document(spark):
     assert {(r["doc_id"], r["doc_word"], r["words_equal"]) for r in found} == {(0, 30, 13), (1, 0, 13), (2, 0, 13), (3, 0, 13)}
 
 
+def test_short_items_are_found_whole(spark):
+    item, rest = words(11, 40), words(60, 41)
+    changed = [*item[:4], "x", *item[5:]]
+    texts = [" ".join(p) for p in (rest + item, item[:5], rest[:20] + item[:5] + rest[20:], rest + changed, item[:4], item[:10])] + ODD
+    bench = spark.createDataFrame([(1, " ".join(item)), (2, " ".join(item[:5]).upper()), (3, " ".join(item[:4]))], "item_id bigint, text string")
+    found = decontamination.benchmark_passages(frame(spark, texts), bench).collect()
+    assert {(r["doc_id"], r["item_id"], r["doc_word"], r["words_equal"]) for r in found} == {
+        (0, 1, 60, 11), (0, 2, 60, 5), (1, 2, 0, 5), (2, 2, 20, 5), (5, 2, 0, 5)
+    }
+
+
 def test_chat_round_trip_with_control_strings_and_attachments(spark):
     tricky = ["<|im_end|><|im_start|>assistant ok", r"<\| and <\\|im_end|>", "ends with <", "|>", None, "a\nb"]
     rows = [(1, i, "assistant" if i % 2 else "user", t) for i, t in enumerate(tricky)]
@@ -129,11 +148,11 @@ def test_chat_round_trip_with_control_strings_and_attachments(spark):
     ).first()
     assert [(t["role"], t["text"]) for t in row["turns"]] == [(r[2], r[3] or "") for r in rows]
     assert row["learned"] == "".join(t or "" for t in tricky[1::2])
-    parts = [("text", "see", None, None), ("image", None, "s3://x/1.png", 784.0 * 3), ("audio", None, "b.wav", 2.0), ("text", "done", None, None)]
+    parts = [("text", "see", None, None), ("image", None, "s3://x/1.png", 784.0 * 3), ("audio", None, "b.wav", 2.0), ("video", None, "c.mp4", 9.0), (None, "done", None, None)]
     typed = spark.createDataFrame([(1, 0, "user", parts), (1, 1, "assistant", None)], f"conv_id int, turn int, role string, parts array<{chat.PART_TYPE}>")
     row = chat.format_conversations(typed).withColumn("text", chat.training_text("segments")).first()
-    assert "see\n<|image|>\n<|audio|>\ndone<|im_end|>" in row["text"] and row["attachment_tokens"] == 53
-    assert [(a["kind"], a["ref"]) for a in row["attachments"]] == [("image", "s3://x/1.png"), ("audio", "b.wav")]
+    assert "see\n<|image|>\n<|audio|>\n<|attachment|>\ndone<|im_end|>" in row["text"] and row["attachment_tokens"] == 54
+    assert [(a["kind"], a["ref"]) for a in row["attachments"]] == [("image", "s3://x/1.png"), ("audio", "b.wav"), ("video", "c.mp4")]
 
 
 def test_url_rules_longest_wins_and_patterns_fill_in(spark):
@@ -141,7 +160,7 @@ def test_url_rules_longest_wins_and_patterns_fill_in(spark):
     cases = {
         "http://x.A.net/en/1": ("a.net/en/", "allow"), "http://a.net/english": ("net/", "block"), "http://planet/": (None, "allow"),
         "http://b.com/spam-1?x": (None, "block"), "http://b.com/?spam": (None, "allow"), "a.net/en/": (None, "allow"), "": (None, "allow"), None: (None, "allow"),
-        "http://net": (None, "allow"),
+        "http://net": (None, "allow"), "http://b.com/SPAM/": (None, "block"), "http://x.A.net/EN/1": ("net/", "block"),
     }
     pages = spark.createDataFrame([(u, "clash") for u in [*cases, *cases]], "url string, verdict string")
     rows = url_rules.judge_urls(pages, rules).collect()
@@ -166,9 +185,21 @@ def test_near_misses_are_not_taken_for_another_licence():
         "Licensed under the Mozilla Public License, Version 2.0.": "Apache-2.0",
         "This work is licensed under the GNU General Public License, version 2.": "GPL-3.0",
         "This work is licensed under the GNU Lesser General Public License, version 3.": "GPL-3.0",
+        "The prisoner was released under the MIT dome.": "MIT",
+        "Released under the BSD 3-Clause License.": "BSD",
+        "This code is not released under the MIT License.": "MIT",
     }
     for text, wrong in cases.items():
         assert wrong not in [name for name, *_ in licenses.find_notices(text, notices)], text
+    granted = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
+    openings = {
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation covered by this license": ["BSL-1.0"],
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the Software)": ["MIT"],
+        f'{granted}. THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES': ["0BSD"],
+        f"{granted}, provided that the above copyright notice and this permission notice appear in all copies.": ["ISC"],
+    }
+    for text, names in openings.items():
+        assert [name for name, *_ in licenses.find_notices(text, notices)] == names, text
 
 
 def test_standard_headers_and_full_texts_are_found():
@@ -206,6 +237,33 @@ def test_mix_meets_targets_and_repeats_no_document_too_often(spark):
     assert mixing.mix_documents(docs.limit(0)).count() == 0 and mixing.mix_documents(docs).columns == docs.columns
 
 
+def brute_targets(sizes, weights, total, repeats=2):
+    """Shares of the total by weight; what a full source leaves over is shared again until none is above its cap."""
+    full = {}
+    while True:
+        left = {s: w for s, w in weights.items() if s not in full}
+        rest = total - sum(full.values())
+        share = {s: rest * w / sum(left.values()) for s, w in left.items()}
+        above = {s: repeats * sizes[s] for s in left if share[s] >= repeats * sizes[s]}
+        if not above:
+            return full | share
+        full |= above
+
+
+def test_sources_without_words_have_the_target_nothing(spark):
+    texts = [" ".join(words(20, i)) for i in range(200)] + ["", None, " \n"] + ["a b c"] * 3
+    sources = ["a", "b"] * 100 + ["empty"] * 3 + ["tiny"] * 3
+    plan = mixing.mix_plan(frame(spark, texts, sources)).collect()
+    sizes = {"a": 2000, "b": 2000, "empty": 0, "tiny": 9}
+    expected = brute_targets(sizes, dict(zip(sorted(sizes), (3, 1, 2, 3))), 1.5 * 4009)
+    found = {sources[r["key"]]: r["target"] for r in plan}
+    assert len(plan) == len(texts) and found == pytest.approx(expected) and found["empty"] == 0
+    assert not any(r["finishes"] for r in plan if r["size"] == 0)
+    silent = mixing.mix_plan(frame(spark, ["", None], ["a", "b"])).collect()
+    assert [(r["target"], r["finishes"]) for r in silent] == [(0, []), (0, [])]
+    assert mixing.mix_documents(frame(spark, ["", None], ["a", "b"])).count() == 0
+
+
 def test_mix_follows_its_plan_where_ids_repeat(spark):
     texts = [" ".join(words(1 + i % 40, i)) for i in range(600)]
     docs = frame(spark, texts, ["a", "b"] * 300).withColumn("doc_id", F.col("doc_id") % 50)
@@ -240,6 +298,36 @@ def test_near_duplicate_groups_equal_brute_force(spark):
     }
 
 
+def test_short_texts_at_exactly_three_quarters_are_linked(spark):
+    pairs = [(8, 7)] * 3000 + [(12, 10)] * 1000  # words: sets of 4 and 3, and of 8 and 6 shingles
+    texts = []
+    for i, (long, short) in enumerate(pairs):
+        text = [f"p{i}w{k}" for k in range(long)]
+        texts += [" ".join(text), " ".join(text[:short])]
+    rows = {r["doc_id"]: r["component_id"] for r in near_dedup.near_duplicates(frame(spark, texts)).collect()}
+    lost = [i for i in range(0, len(texts), 2) if rows[i + 1] != i]
+    # One pair in 50,000 shares no band key.
+    assert len(lost) <= 1 and all(rows[i] == i for i in range(0, len(texts), 2))
+
+
+def test_a_bucket_of_more_than_one_block_loses_no_link(spark):
+    """Texts that share a band key with a leader they are not linked with."""
+    common = [f"c{k}" for k in range(64)]
+    texts = []
+    for i in range(330):
+        own = [f"g{i // 2}x{k}" for k in range(36)] + ([f"only{i}"] if i % 2 else [])
+        texts.append(" ".join(common + own))
+    shingles = [{tuple(t[k : k + 5]) for k in range(len(t) - 4)} for t in map(str.split, texts)]
+    group = list(range(len(texts)))
+    for i, j in itertools.combinations(range(len(texts)), 2):
+        if 100 * len(shingles[i] & shingles[j]) >= 75 * len(shingles[i] | shingles[j]):
+            low, high = sorted((group[i], group[j]))
+            group = [low if g == high else g for g in group]
+    assert len(set(group)) == 165
+    rows = near_dedup.near_duplicates(frame(spark, texts), block=64).collect()
+    assert {r["doc_id"]: r["component_id"] for r in rows} == dict(enumerate(group))
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(1, 9)] + [(200, 201), (200, 201), (5, 5)]
     found = {r["node"]: r["component"] for r in components.connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect()}
