@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from branchmart.llm import decontamination, mixing, near_dedup, quality_ratio, sharding
 from branchmart.llm.queries import table, trusted_documents
-from branchmart.session import saved
+from branchmart.session import run_folder, saved
 
 SHARDS = 24
 
@@ -23,7 +23,9 @@ SHARDS = 24
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that pass the plain rules and read like the trusted ones."""
     ratios = quality_ratio.log_ratios(docs, trusted_documents(docs, table(spark, tables_dir, "labels")))
-    return quality_ratio.judge_documents(docs, ratios).where("kept").select(*docs.columns)
+    # The documents' own columns travel in one, out of the way of those that the rules add.
+    packed = docs.select("text", F.struct(*docs.columns).alias("document"))
+    return quality_ratio.judge_documents(packed, ratios).where("kept").select("document.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -44,8 +46,12 @@ def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents with the shard that holds them; shards are nearly equal in bytes."""
-    return sharding.assign_shards(docs, sharding.plan_map(sharding.slot_sizes(docs), SHARDS))
+    """Documents with the shard that holds them; shards are nearly equal in bytes.
+
+    The slot map is stored beside the stage's result, for runs that add to it.
+    """
+    slot_map = sharding.stored_map(spark, sharding.slot_sizes(docs), SHARDS, f"{run_folder(spark, 'shards')}/map")
+    return sharding.assign_shards(docs, slot_map)
 
 
 STAGES = [
