@@ -49,6 +49,7 @@ BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
 FREQUENT_PAIRS = 1 << 18
 #: Bytes of units that are tokenized in one call, and documents that are put together at once.
 PIECE, DOCUMENTS = 1 << 16, 512
+TEXT_BYTES = 1 << 24
 NOTHING, SPACE, COMMA, BAR, SEMICOLON = (pa.scalar(text, pa.large_string()) for text in ("", " ", ",", "|", ";"))
 
 
@@ -206,10 +207,17 @@ def _documents(keys: pa.Array, units: pa.Table, codes: np.ndarray, bounds: np.nd
     return pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "pairs", "times"])
 
 
+def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The batch in parts of about ``TEXT_BYTES``, which bounds the memory that units take."""
+    filled = np.cumsum(pc.binary_length(batch.column(1).fill_null("")).to_numpy().astype(np.int64)) // TEXT_BYTES
+    cuts = [0, *(np.flatnonzero(np.diff(filled)) + 1).tolist(), batch.num_rows]
+    return (batch.slice(low, high - low) for low, high in zip(cuts, cuts[1:]) if high > low)
+
+
 def _aligned(byte_level: bytes, pieces: bytes):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         both = aligner(byte_level, pieces)
-        for batch in batches:
+        for batch in (part for batch in batches for part in _parts(batch)):
             texts = batch.column(1).fill_null("")
             some = pc.greater(pc.binary_length(texts), 0)
             units, bounds = cut_units(texts.filter(some))
