@@ -7,10 +7,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from branchmart.jobs.common import read
+from branchmart.jobs.common import read, run_namespace
 from branchmart.jobs.mart import CONSOLIDATED_MART_SQL, RAW, consolidate_frame
-from branchmart.operators import listed_rows
+from branchmart.operators import branch_migration, identity, listed_rows, movements
 from branchmart.operators import residents as ops
+from branchmart.session import run_folder
+from branchmart.sources.landing import create_raw_table, read_raw
 
 log = logging.getLogger(__name__)
 
@@ -67,6 +69,56 @@ FROM runs GROUP BY {_PAYLOAD}, kantor_id, run
 """
 
 
+_NUMBER = r"""nullif(nullif(regexp_extract(translate(k, '０１２３４５６７８９', '0123456789'), '^[\s\p{Z}]*([0-9]{16})[\s\p{Z}]*\z', 1), ''), '0000000000000000')"""
+
+POPULATION_MOVEMENTS_SQL = f"""
+WITH months AS (
+  SELECT CAST(unnest(generate_series(date_trunc('month', min(_airbyte_extracted_at)), date_trunc('month', max(_airbyte_extracted_at)), INTERVAL 1 MONTH)) AS DATE) AS month
+  FROM registry_raw
+), seen AS (
+  SELECT month, office, {_NUMBER} AS number FROM months JOIN registry_raw ON _airbyte_extracted_at < month + INTERVAL 1 MONTH
+  WHERE _airbyte_generation_id IS NOT NULL
+  QUALIFY _airbyte_generation_id = max(_airbyte_generation_id) OVER (PARTITION BY month, office)
+), held AS (
+  SELECT DISTINCT month, office, number FROM seen WHERE number IS NOT NULL
+), departed AS (
+  SELECT month, office, number FROM (SELECT CAST(month + INTERVAL 1 MONTH AS DATE) AS month, office, number FROM held) before
+  WHERE month IN (SELECT month FROM months) EXCEPT SELECT month, office, number FROM held
+), arrived AS (
+  SELECT month, office, number FROM held EXCEPT SELECT CAST(month + INTERVAL 1 MONTH AS DATE), office, number FROM held
+), moved AS (
+  SELECT DISTINCT a.month, a.office, a.number FROM arrived a JOIN departed d ON a.month = d.month AND a.number = d.number AND a.office <> d.office
+), events AS (
+  SELECT month, office, 1 AS r, 0 AS a, 0 AS d, 0 AS m FROM held UNION ALL SELECT month, office, 0, 1, 0, 0 FROM arrived
+  UNION ALL SELECT month, office, 0, 0, 1, 0 FROM departed UNION ALL SELECT month, office, 0, 0, 0, 1 FROM moved
+  UNION ALL SELECT month, office, 0, 0, 0, 0 FROM months, (SELECT DISTINCT office FROM registry_raw) offices
+)
+SELECT month, office, CAST(sum(r) AS BIGINT) AS residents, CAST(sum(a) AS BIGINT) AS arrived, CAST(sum(d) AS BIGINT) AS departed, CAST(sum(m) AS BIGINT) AS moved_in
+FROM events GROUP BY month, office
+"""
+
+RECOVERED_IDENTITY_NUMBERS_SQL = rf"""
+WITH dated AS (
+  SELECT *, {_NUMBER} AS number, regexp_replace(strip_accents(lower(full_name)), '[\s\p{{Z}}]', '', 'g') AS name, CAST(CASE
+    WHEN regexp_matches(date_of_birth, '^([0-9]{{1,2}}-[0-9]{{1,2}}-[0-9]{{4}})\z') THEN try_strptime(date_of_birth, '%d-%m-%Y')
+    WHEN regexp_matches(date_of_birth, '^([0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}})\z') THEN try_strptime(date_of_birth, '%d/%m/%Y')
+    WHEN regexp_matches(date_of_birth, '^([0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}})\z') THEN try_strptime(date_of_birth, '%Y-%m-%d')
+    WHEN regexp_matches(date_of_birth, '^([0-9]{{1,2}} [A-Za-z]{{3}} [0-9]{{4}})\z') THEN try_strptime(date_of_birth, '%d %b %Y')
+  END AS DATE) AS born
+  FROM registry_raw
+), witnesses AS (
+  SELECT name, born, family_card, count(DISTINCT number) AS found, min(number) AS number FROM dated
+  WHERE number IS NOT NULL AND name <> '' AND born <= DATE '2026-12-31' AND trim(family_card) <> '' GROUP BY ALL
+), lost AS (
+  SELECT DISTINCT _airbyte_raw_id, office, k, name, born, family_card, number, _airbyte_generation_id AS g,
+         max(_airbyte_generation_id) OVER (PARTITION BY office) AS newest FROM dated
+)
+SELECT _airbyte_raw_id, office, k, CASE WHEN found = 1 THEN w.number END AS identity_number, coalesce(found, 0) AS numbers_found
+FROM lost l LEFT JOIN witnesses w ON l.name = w.name AND l.born = w.born AND l.family_card = w.family_card
+WHERE g = newest AND l.number IS NULL
+"""
+
+
 def population_profile(spark: SparkSession, tables_dir: str, day: str = "2026-12-31") -> DataFrame:
     """Residents and average income by office, village, sex and age band on ``day``."""
     return ops.population_profile(consolidate_frame(spark, tables_dir), day)
@@ -102,3 +154,28 @@ def stage_listed_branches(spark: SparkSession, tables_dir: str, office: str = ""
     for misfit in listed_rows.misfit_rows(rows, columns).groupBy("office").count().orderBy("office").collect():
         log.warning("office %s: %s rows do not fit its column listing and are left out", misfit["office"], misfit["count"])
     return listed_rows.stage_listed_rows(rows, columns)
+
+
+def population_movements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly trend per office: residents, arrivals, departures and moves from other offices."""
+    return movements.population_movements(read(spark, tables_dir, RAW))
+
+
+def recover_identity_numbers(spark: SparkSession, tables_dir: str, day: str = "2026-12-31") -> DataFrame:
+    """Identity numbers that current rows lack, restored from the same person's other rows."""
+    return identity.recover_identity_numbers(read(spark, tables_dir, RAW), day)
+
+
+def migrate_branch_tables(spark: SparkSession, tables_dir: str, namespace: str | None = None) -> DataFrame:
+    """Move all loads of the offices' own raw tables into one shared raw table; return it.
+
+    ``namespace`` gets the tables ``registry_raw`` and ``held_rows``. The second keeps
+    the rows that could not move, with office, cells and reason.
+    """
+    space, folder = namespace or run_namespace("migration"), run_folder(spark, "migration")
+    aligned = branch_migration.aligned_rows(read(spark, tables_dir, "branch_rows"), read(spark, tables_dir, "branch_columns"))
+    shared = create_raw_table(
+        spark, f"{space}.registry_raw", f"{folder}/registry_raw", branch_migration.SHARED_RAW, branch_migration.movable_rows(aligned)
+    )
+    branch_migration.held_rows(aligned).write.option("path", f"{folder}/held_rows").saveAsTable(f"{space}.held_rows")
+    return read_raw(spark, shared, branch_migration.SHARED_RAW)

@@ -29,7 +29,7 @@ def _family(data_type: T.DataType) -> str:
     return names[type(data_type)]
 
 
-def matched_columns(columns: DataFrame, key: str = "K") -> DataFrame:
+def matched_columns(columns: DataFrame, key: str = "K", fields: list[T.StructField] = FIELDS) -> DataFrame:
     """Per listed column: the place of its cell, the mart column it fills, and whether its type fits.
 
     Names match ignoring case and blanks around them; the key column only as
@@ -40,7 +40,7 @@ def matched_columns(columns: DataFrame, key: str = "K") -> DataFrame:
     name = F.lower(F.regexp_replace("column_name", r"(?U)^\s+|\s+$", ""))
     name = F.coalesce(*[F.when(name == k, F.lit(v)) for k, v in SPELLINGS.items()], name)
     name = F.when((name != key.lower()) | (F.col("column_name") == key), name)
-    families = F.create_map(*[F.lit(x) for f in FIELDS for x in (f.name, _family(f.dataType))])
+    families = F.create_map(*[F.lit(x) for f in fields for x in (f.name, _family(f.dataType))])
     family = F.try_element_at(families, F.coalesce(name, F.lit("")))
     return listed.select(
         OFFICE, "column_name", "data_type", place.alias("place"), F.when(family.isNotNull(), name).alias("fills"),

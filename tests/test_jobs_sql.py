@@ -29,6 +29,8 @@ CASES = {
     "export_mart": (mart.export_mart, mart.CONSOLIDATED_MART_SQL),
     "population_profile": (residents.population_profile, residents.POPULATION_PROFILE_SQL),
     "resident_map_tiles": (residents.resident_map_tiles, residents.RESIDENT_MAP_TILES_SQL),
+    "population_movements": (residents.population_movements, residents.POPULATION_MOVEMENTS_SQL),
+    "recover_identity_numbers": (residents.recover_identity_numbers, residents.RECOVERED_IDENTITY_NUMBERS_SQL),
     "resident_history": (residents.resident_history, residents.RESIDENT_HISTORY_SQL),
     "source_scan": (snapshots.source_scan, snapshots.RAW_ROWS_SQL),
     "max_generation": (snapshots.max_generation, snapshots.NEWEST_GENERATION_PER_OFFICE_SQL),
