@@ -48,7 +48,7 @@ BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
 #: Pairs of ids whose counts are broadcast, about 16 MB.
 FREQUENT_PAIRS = 1 << 18
 #: Bytes of units that are tokenized in one call, and documents that are put together at once.
-PIECE, DOCUMENTS = 1 << 16, 512
+PIECE, DOCUMENTS = 1 << 12, 512
 TEXT_BYTES = 1 << 24
 NOTHING, SPACE, COMMA, BAR, SEMICOLON = (pa.scalar(text, pa.large_string()) for text in ("", " ", ",", "|", ";"))
 
