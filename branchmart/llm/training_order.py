@@ -26,6 +26,7 @@ from base64 import b64decode
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import lru_cache, reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -44,20 +45,41 @@ ROUNDS = 4
 #: Shards are written in so many groups, which bounds the disk that shuffling takes.
 GROUPS = 3
 PATTERN = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
+#: Splits like PATTERN where single blanks part the words. Without look-ahead it is faster.
+SINGLE_BLANKS = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"""
+#: White space as the patterns know it, which leaves out the separators that Python counts in.
+BLANK_RUN = re.compile(r"[^\S\x1c-\x1f][^\S\x1c-\x1f]+")
+#: With a run of white space in fewer characters than these, cutting a text there costs more than it saves.
+RUN_DISTANCE = 64
 BLANKS = 10_000
 LONG_BLANK = re.compile(rf"(\s{{{BLANKS}}})")
 TOKEN = np.dtype("<u2")
 
 
+def ranked_tokens(ranks: bytes) -> dict[bytes, int]:
+    """The tokens of a rank file's content with their ids."""
+    return {b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+
+
 @lru_cache(maxsize=1)
 def vocabulary_encoding(ranks: bytes) -> tiktoken.Encoding:
     """The tokenizer of a rank file's content."""
-    tokens = {b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+    tokens = ranked_tokens(ranks)
     if len(tokens) >= 1 << 16:
         raise ValueError(f"a vocabulary of {len(tokens)} tokens does not fit two bytes")
     return tiktoken.Encoding("vocabulary", pat_str=PATTERN, mergeable_ranks=tokens, special_tokens={})
 
 
+@lru_cache(maxsize=1)
+def single_blank_encoding(ranks: bytes) -> tiktoken.Encoding:
+    """The tokenizer for texts without runs of white space before a word.
+
+    It names the end mark, as tiktoken looks for special tokens at every character if there are none.
+    """
+    tokens = ranked_tokens(ranks)
+    return tiktoken.Encoding("single-blanks", pat_str=SINGLE_BLANKS, mergeable_ranks=tokens, special_tokens={"<|end|>": len(tokens)})
+
+
 def token_ids(encoding: tiktoken.Encoding, text: str) -> list[int]:
     """Token ids of a text; very long white space, which overruns the pattern's stack, is cut."""
     if len(text) < BLANKS:
@@ -65,6 +87,23 @@ def token_ids(encoding: tiktoken.Encoding, text: str) -> list[int]:
     return [i for part in LONG_BLANK.split(text) for i in encoding.encode_ordinary(part)]
 
 
+def token_bytes(encoding: tiktoken.Encoding, quick: tiktoken.Encoding, text: str) -> bytes:
+    """The ids of ``token_ids``, two bytes each.
+
+    ``quick`` is the single-blank encoding. A run of white space gives its last character to
+    the next word. The text is cut there, so that both encodings split each part in the same way.
+    """
+    found = []
+    for part in [text] if len(text) < BLANKS else LONG_BLANK.split(text):
+        cuts = [run.end() - 1 for run in BLANK_RUN.finditer(part) if run.end() < len(part)]
+        if len(cuts) * RUN_DISTANCE > len(part):
+            found.append(array("H", encoding.encode_ordinary(part)))
+        else:
+            pieces = (part[low:high] for low, high in pairwise([0, *cuts, len(part)]))
+            found += [quick.encode_to_numpy(piece, disallowed_special=()).astype(TOKEN) for piece in pieces]
+    return b"".join(found)
+
+
 def feistel_slots(numbers: np.ndarray, n: int, key: int) -> np.ndarray:
     """The slots of ``numbers`` under a keyed permutation of 0 to n - 1.
 
@@ -103,7 +142,7 @@ def _sequences(ranks: bytes, length: int):
     """Tokenize a partition's texts and cut them into numbered sequences."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding, size = vocabulary_encoding(ranks), length * TOKEN.itemsize
+        encoding, quick, size = vocabulary_encoding(ranks), single_blank_encoding(ranks), length * TOKEN.itemsize
         end = array("H", [encoding.n_vocab]).tobytes()
         partition, done, rest = TaskContext.get().partitionId(), 0, b""
 
@@ -120,7 +159,7 @@ def _sequences(ranks: bytes, length: int):
         for batch in batches:
             for low in range(0, batch.num_rows, 256):
                 texts = batch.column(0).slice(low, 256).fill_null("")
-                data = rest + b"".join(array("H", token_ids(encoding, t.as_py())).tobytes() + end for t in texts)
+                data = rest + b"".join(token_bytes(encoding, quick, t.as_py()) + end for t in texts)
                 whole = len(data) - len(data) % size
                 rest = data[whole:]
                 yield emit(data[:whole])

@@ -391,3 +391,12 @@ def test_training_order_reads_back_every_token_once(spark, scratch):
     for run in (" ", "a", "^", "\n"):
         assert encoding.decode(training_order.token_ids(encoding, "x" + run * 1_000_000 + "y")) == "x" + run * 1_000_000 + "y"
     assert (training_order.feistel_slots(np.arange(1000), 1000, 5) != np.arange(1000)).sum() > 900
+
+
+def test_tokens_do_not_depend_on_how_white_space_is_cut():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
+        ranks = file.read()
+    encoding, quick, rng = training_order.vocabulary_encoding(ranks), training_order.single_blank_encoding(ranks), random.Random(1)
+    signs = [*" \n\t\v\r\x1c\x85\xa0\u2003\u3000" * 2, *"aBé1٣!\x00の、😀", "слово", "'s", "<|end|>", " plain words", "  ", "\n\n", "x" * 200]
+    for text in ["", *("".join(rng.choices(signs, k=rng.randrange(1, 30))) for _ in range(20_000)), "a" + " " * 9_999, "a" + "\n" * 25_000 + "b"]:
+        assert np.frombuffer(training_order.token_bytes(encoding, quick, text), "<u2").tolist() == training_order.token_ids(encoding, text), repr(text)
