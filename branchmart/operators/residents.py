resident_history: shuffle each row once

Symptom: The history of a 0.07 GB raw table shuffled 280 MB, four times what it read, and 3.0 GB for a table of 0.99 GB.
Evidence: Spark estimated the small table of loads from the size of the history, found it too large to broadcast and shuffled every row for that join. A second shuffle then brought equal rows together, and collecting their load numbers sorted whole rows in each task.
Fix: The loads are numbered and fixed first, checked for size and broadcast. The loads that hold a version are kept as bits of numbers, which Spark combines in place.
Effect: at 1 GB of input CPU 361 -> 296 s, shuffle 2.91 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 34 -> 302 MB; at 6 GB of input CPU 1358 -> 898 s, shuffle 17.00 -> 7.85 GB, spill 0.00 -> 0.00 GB, read 3.17 -> 3.17 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 34 -> 470 MB; with hot keys, at 1 GB of input CPU 432 -> 329 s, shuffle 2.96 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 34 -> 336 MB.

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from branchmart.functions.columns import GENERATION, LOADER_COLUMNS, TAG, kept_columns, quote
 from branchmart.operators.components import connected_components
+from branchmart.operators.joins import pin_small
 from branchmart.operators.snapshot import OFFICE
 from branchmart.session import saved
 
@@ -97,27 +98,33 @@ def linked_households(mart: DataFrame) -> DataFrame:
 def resident_history(raw: DataFrame, key: str = "k") -> DataFrame:
     """Every version of every row, with the first and last load of each unbroken run that holds it.
 
-    One shuffle brings the copies of a version together; what is collected per
-    version is its load numbers, of which there are at most as many as loads.
+    One shuffle brings the copies of a version together. Each office's loads are
+    numbered and fixed first, so that rows meet them in a broadcast join. Left to
+    Spark's size estimate, which follows the size of the history, that join would
+    shuffle every row once more.
+
+    The loads that hold a version are bits of a few numbers. Spark combines
+    numbers in place; to collect a list, it would first sort each task's rows.
     """
-    loads = raw.where(F.col(GENERATION).isNotNull()).select(OFFICE, GENERATION).distinct()
-    office = Window.partitionBy(OFFICE)
-    numbered = loads.select(
-        F.col(OFFICE).alias("_office"), F.col(GENERATION).alias("_generation"),
-        F.row_number().over(office.orderBy(GENERATION)).alias("n"), F.max(GENERATION).over(office).alias("newest"),
-    )
+    loads = raw.where(F.col(GENERATION).isNotNull()).select(F.col(OFFICE).alias(TAG), GENERATION).distinct()
+    number = F.row_number().over(Window.partitionBy(TAG).orderBy(GENERATION))
+    numbered = pin_small(loads.withColumn("load", number))
+    most = numbered.agg(F.max("load")).first()[0] or 0
     payload = [quote(c) for c in kept_columns([c for c in raw.columns if c != OFFICE], LOADER_COLUMNS)]
-    rows = raw.where(F.col(key).isNotNull()).join(
-        numbered, (F.col(OFFICE) == F.col("_office")) & (F.col(GENERATION) == F.col("_generation"))
+    keyed = raw.where(F.col(key).isNotNull()).select(*payload, F.col(OFFICE).alias(TAG), GENERATION)
+    word = lambda load: F.floor(load / 64).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("load") % 64)
+    words = {f"loads_{i}": F.bit_or(F.when(word(F.col("load")) == i, bit)) for i in range(most // 64 + 1)}
+    versions = keyed.join(numbered, [TAG, GENERATION]).groupBy(*payload, TAG).agg(
+        F.min("load").alias("first"), F.max("load").alias("last"), *[bits.alias(name) for name, bits in words.items()]
     )
-    held = F.sort_array(F.collect_set(F.struct("n", "_generation"))).alias("held")
-    versions = rows.groupBy(*payload, F.col(OFFICE).alias(TAG), "newest").agg(held)
-    apart = lambda x, y: F.coalesce(y["n"] - x["n"] != 1, F.lit(True))
-    first = F.filter("held", lambda x, i: apart(F.get("held", i - 1), x))
-    last = F.filter("held", lambda x, i: apart(x, F.get("held", i + 1)))
-    runs = versions.withColumn("run", F.explode(F.arrays_zip(first.alias("first"), last.alias("last"))))
-    end = F.col("run.last._generation")
-    return runs.select(
-        *payload, TAG, F.col("run.first._generation").alias("first_generation"), end.alias("last_generation"),
-        (end == F.col("newest")).alias("is_current"),
+    held = lambda load: F.coalesce(F.getbit(F.get(F.array(*words), word(load)), load % 64) == 1, F.lit(False))
+    span = F.sequence("first", "last")
+    starts, ends = F.filter(span, lambda n: held(n) & ~held(n - 1)), F.filter(span, lambda n: held(n) & ~held(n + 1))
+    runs = versions.select(*payload, TAG, F.inline(F.arrays_zip(starts.alias("start"), ends.alias("end"))))
+    generations = numbered.groupBy(TAG).agg(F.sort_array(F.collect_list(GENERATION)).alias("generations"))
+    return runs.join(generations, TAG).select(
+        *payload, TAG, F.get("generations", F.col("start") - 1).alias("first_generation"),
+        F.get("generations", F.col("end") - 1).alias("last_generation"),
+        (F.col("end") == F.size("generations")).alias("is_current"),
     )

@@ -12,6 +12,7 @@ import pytest
 
 from branchmart.jobs.common import read
 from branchmart.operators import profile
+from branchmart.operators.residents import resident_history
 from branchmart.operators.snapshot import max_generation
 from branchmart.operators.stage import consolidate
 from branchmart.plans.views import Branch, publish_consolidated_view, publish_staging_view
@@ -125,3 +126,14 @@ def test_copy_search_shuffles_only_candidates(spark, tables_dir):
     below = text.split("Exchange hashpartitioning")[1]
     assert "BroadcastHashJoin [_row_hash" in below and "LeftSemi" in below
     assert no_python(text)
+
+
+def test_history_shuffles_rows_once_however_large_it_is(spark, tables_dir):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if every table was estimated to be too large
+    try:
+        text = plan(resident_history(read(spark, tables_dir, "registry_raw")), "simple")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "SortMergeJoin" not in text
+    assert len(re.findall(r"Exchange hashpartitioning\(.*full_name", text)) == 1

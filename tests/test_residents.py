@@ -8,7 +8,7 @@ import random
 from pyspark.sql import functions as F
 
 from branchmart.operators.listed_rows import misfit_rows, refused_offices, stage_listed_rows
-from branchmart.operators.residents import birth_date, linked_households
+from branchmart.operators.residents import birth_date, linked_households, resident_history
 from branchmart.operators.snapshot import newest_rows_with_null_key
 from branchmart.operators.stage import consolidate_as_of
 from row_bags import bag
@@ -99,3 +99,25 @@ def test_dropped_rows_and_past_marts_equal_brute_force(spark):
         seen = [r for r in rows if r[2] < cutoff]
         got = consolidate_as_of(raw, str(cutoff)).select("kantor_id", "k").collect()
         assert bag(got) == bag((r[0], r[5]) for r in newest(seen) if r[5] is not None)
+
+
+def test_history_over_many_loads_equals_brute_force(spark):
+    rng = random.Random(5)
+    versions = [("", None), ("", "y"), ("x", None), ("x", "y"), (None, "y")]
+    rows = [(o, g * 3, *v) for o, most in (("A", 150), ("B", 64), ("C", 1)) for g in range(most) for v in versions if rng.random() < 0.8]
+    rows += [("A", g * 3, "all", None) for g in range(150)] + [("A", 0, "ends", None), ("A", 447, "ends", None)]
+    rows += [("A", 450, None, "a load without keys"), ("A", None, "x", "y"), ("D", None, "x", "y"), (None, 3, "x", "y")]
+    rows += rows[::7] + rows[:1] * 50
+    schema = "office string, _airbyte_generation_id bigint, k string, full_name string"
+    expected, stored = [], set(rows)
+    for office in "ABC":
+        loads = sorted({g for o, g, *_ in rows if o == office and g is not None})
+        for version in {(k, name) for o, g, k, name in rows if o == office and k is not None}:
+            held = [(office, g, *version) in stored for g in loads]
+            starts = [g for i, g in enumerate(loads) if held[i] and not (i and held[i - 1])]
+            ends = [g for i, g in enumerate(loads) if held[i] and not any(held[i + 1 : i + 2])]
+            expected += [(*version, office, a, b, b == loads[-1]) for a, b in zip(starts, ends)]
+    history = resident_history(spark.createDataFrame(rows, schema))
+    assert history.columns == ["k", "full_name", "kantor_id", "first_generation", "last_generation", "is_current"]
+    assert bag(history.collect()) == bag(expected)
+    assert resident_history(spark.createDataFrame([], schema)).collect() == []
